@@ -110,7 +110,10 @@ def parse_points(df: DataFrame, line_col: str = "line", strict: bool = False) ->
     valid = (F.size("_p") == 5) & (F.get("_p", 4) != "")
     for n in nums:
         valid = valid & n.rlike(DECIMAL_TEXT)
-    parsed = [F.array(*[n.cast("double") for n in nums]).alias("features"), F.get("_p", 4).alias("label")]
+    # Never null, even on rows the validity filter drops: the optimizer may push predicates that
+    # evaluate model functions of ``features`` ahead of that filter.
+    safe = [F.coalesce(n.try_cast("double"), F.lit(float("nan"))) for n in nums]
+    parsed = [F.array(*safe).alias("features"), F.get("_p", 4).alias("label")]
     return _split(valid, p, parsed, line_col, strict)
 
 
