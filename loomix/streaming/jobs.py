@@ -52,6 +52,15 @@ def running_word_count(records: DataFrame, out_root: str, checkpoint: str, as_te
                   .option("checkpointLocation", checkpoint))
 
 
+def folder_word_count(lines: DataFrame, out_root: str, checkpoint: str) -> DataStreamWriter:
+    """Running word totals over text lines (column ``value``) of files landing in a folder.
+
+    The file source records which files it has read in the checkpoint, so a
+    restart neither rereads nor skips a file.
+    """
+    return running_word_count(lines, out_root, checkpoint, text_col="value")
+
+
 def _touched(changes_root: str, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Current counts of every window that the batch changed, read back from the changelog."""
     spark = batch.sparkSession
