@@ -16,13 +16,15 @@ from pyspark.sql import functions as F
 
 from loomix.functions.text import space_hyphen_tokens
 from loomix.operators.offsets import start_positions
-from loomix.session import new_folder
+from loomix.session import new_folder, prefer_disk_backed_state
 from loomix.sources.tables import read_table, stream_table
 from loomix.streaming import jobs
 from loomix.streaming.sinks import compact_changelog, read_batches, read_last_batch
+from loomix.streaming.transforms import panes_to_windows
 
 
 def _records(spark: SparkSession, folder: str) -> DataFrame:
+    prefer_disk_backed_state(spark)
     return stream_table(spark, folder, "stream_records")
 
 
@@ -67,9 +69,14 @@ def stream_tumbling_word_count(spark: SparkSession, folder: str, size: str = "5
 
 def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120 seconds",
                               slide: str = "10 seconds") -> DataFrame:
-    """Word counts over 2-minute event-time windows starting every 10 seconds."""
-    changes, _, _ = _windowed(spark, folder, "sliding-words", size, slide)
-    return compact_changelog(read_batches(spark, changes), jobs.WINDOW_KEY)
+    """Word counts over 2-minute event-time windows starting every 10 seconds.
+
+    The stream keeps state per 10-second pane only; each 2-minute window is
+    the sum of its twelve panes, assembled when the result is read.
+    """
+    changes, _, _ = _windowed(spark, folder, "sliding-words", slide)
+    panes = compact_changelog(read_batches(spark, changes), jobs.WINDOW_KEY)
+    return panes_to_windows(panes, size, slide)
 
 
 def stream_window_top5(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:

@@ -17,11 +17,17 @@ JOB_DEFAULTS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loomix") -> SparkSession:
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loomix",
+                  driver_memory: str = "8g") -> SparkSession:
     """A session for local runs and tests; clusters pass their own session instead."""
     builder = (
         SparkSession.builder.master(master)
         .appName(app)
+        .config("spark.driver.memory", driver_memory)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -34,6 +40,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
+def prefer_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (spills to local disk, checkpoints changes incrementally)
+    unless the session already names a state store; takes effect for queries started afterwards."""
+    current = spark.conf.get(STATE_STORE_KEY, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE)
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+
+
 def use_utc(spark: SparkSession) -> None:
     """Day boundaries and event-time windows are computed in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")

@@ -50,3 +50,30 @@ def offset_ranges(batch: DataFrame) -> DataFrame:
 def offset_buckets(batch: DataFrame, modulus: int = 10) -> DataFrame:
     """(bucket, n): records per ``offset % modulus`` bucket."""
     return batch.groupBy(F.pmod(F.col("offset"), F.lit(modulus)).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def _seconds(duration: str) -> int:
+    amount, unit = duration.split()
+    scale = {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+    return int(float(amount) * scale)
+
+
+def panes_to_windows(pane_counts: DataFrame, size: str, slide: str, keys: tuple[str, ...] = ("word",),
+                     value: str = "cnt") -> DataFrame:
+    """Sliding-window counts assembled from tumbling pane counts (pane length = slide).
+
+    Each pane belongs to size / slide consecutive windows, so a pane row is
+    copied that many times and summed per (window, key); the copies are made
+    on pre-aggregated pane rows, not on raw records.
+    """
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    k = size_s // slide_s
+    start = F.col("window_start").cast("long")
+    shifted = pane_counts.select(
+        *keys, value, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"), start.alias("_p"))
+    ws = (F.col("_p") - F.col("_i") * F.lit(slide_s))
+    return (shifted.groupBy(ws.alias("_ws"), *keys).agg(F.sum(value).alias(value))
+                   .select(F.timestamp_seconds("_ws").alias("window_start"),
+                           F.timestamp_seconds(F.col("_ws") + F.lit(size_s)).alias("window_end"), *keys, value))
