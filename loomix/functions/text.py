@@ -18,9 +18,12 @@ def _col(c: Column | str) -> Column:
 
 
 def split_nonempty(c: Column | str, pattern: str) -> Column:
-    """Split at every match of ``pattern`` and drop empty pieces; null input gives an empty list."""
+    """Split at every match of ``pattern`` and drop empty pieces; null input gives an empty list.
+
+    ``array_remove`` is code-generated, unlike a lambda filter.
+    """
     parts = F.split(F.coalesce(_col(c), F.lit("")), pattern)
-    return F.filter(parts, lambda t: t != F.lit(""))
+    return F.array_remove(parts, "")
 
 
 def space_tokens(c: Column | str) -> Column:

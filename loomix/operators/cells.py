@@ -54,14 +54,16 @@ def apply_deletes(store: DataFrame, requests: DataFrame) -> DataFrame:
     A request with family and qualifier removes the cell's newest remaining
     version (k such requests remove the k newest); a family alone removes that
     family of the row; no family removes the row.  Row and family deletes wipe
-    whole cells, so the outcome does not depend on request order.
+    whole cells, so the outcome does not depend on request order.  A store
+    that already carries ``_rank`` (1 = newest, from ``retain_versions``) is
+    not ranked again.
     """
     d = requests.where(F.col("op") == "delete")
     rows = d.where(F.col("family").isNull()).select("row_key").distinct()
     fams = d.where(F.col("family").isNotNull() & F.col("qualifier").isNull()).select("row_key", "family").distinct()
     cols = (d.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull())
               .groupBy(*CELL).agg(F.count(F.lit(1)).alias("_k")))
-    ranked = retain_versions(store, n=1 << 30, rank_col="_rank")
+    ranked = store if "_rank" in store.columns else retain_versions(store, n=1 << 30, rank_col="_rank")
     left = ranked.join(rows, "row_key", "left_anti").join(fams, ["row_key", "family"], "left_anti")
     return (left.join(cols, CELL, "left").where(F.col("_k").isNull() | (F.col("_rank") > F.col("_k")))
                 .select(*CELL_COLUMNS))

@@ -47,7 +47,8 @@ def cell_store(spark: SparkSession, folder: str, max_versions: int = 3) -> DataF
 
 def cell_store_sync(spark: SparkSession, folder: str, max_versions: int = 3) -> DataFrame:
     """Whole job: apply put batches, keep three versions per cell, then apply delete requests."""
-    return apply_deletes(cell_store(spark, folder, max_versions), read_table(spark, folder, "cell_requests"))
+    kept = retain_versions(apply_puts(read_table(spark, folder, "cell_puts")), max_versions, rank_col="_rank")
+    return apply_deletes(kept, read_table(spark, folder, "cell_requests"))
 
 
 CELL_STORE_SYNC_SQL = "WITH" + STORE_CTE + """,

@@ -61,11 +61,19 @@ def folder_word_count(lines: DataFrame, out_root: str, checkpoint: str) -> DataS
     return running_word_count(lines, out_root, checkpoint, text_col="value")
 
 
+def _with_day(df: DataFrame) -> DataFrame:
+    return df.withColumn("day", F.to_date("window_start"))
+
+
 def _touched(changes_root: str, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Current counts of every window that the batch changed, read back from the changelog."""
+    """Current counts of every window that the batch changed, read back from the changelog.
+
+    The changelog is partitioned by window day and the touched windows are a
+    small table, so the semi join prunes the changelog to the touched days.
+    """
     spark = batch.sparkSession
-    windows = batch.select("window_start").distinct()
-    history = read_batches(spark, changes_root).join(windows, "window_start", "left_semi")
+    windows = _with_day(batch.select("window_start").distinct())
+    history = read_batches(spark, changes_root).join(windows, ["day", "window_start"], "left_semi")
     return compact_changelog(history, keys)
 
 
@@ -83,7 +91,10 @@ def windowed_word_count(records: DataFrame, changes_root: str, checkpoint: str,
     """
     kwargs = {"tokenizer": tokenizer} if tokenizer else {}
     counts = windowed_word_counts(records, size, slide, watermark=watermark, **kwargs)
-    write_changes = parquet_batches(changes_root)
+    # partitioned by window day only when batches read the changelog back (to prune to touched days)
+    reads_back = bool(top_root or message_root)
+    write_changes = (parquet_batches(changes_root, _with_day, partition_by=["day"]) if reads_back
+                     else parquet_batches(changes_root))
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_changes(batch, batch_id)
