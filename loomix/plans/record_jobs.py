@@ -68,3 +68,43 @@ def records_even_offsets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RECORDS_EVEN_OFFSETS_SQL = 'SELECT * FROM stream_records WHERE "offset" % 2 = 0'
+
+
+def redelivered_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Records delivered more than once, with the number of copies: an at-least-once delivery audit.
+
+    A record is named by (topic, partition, offset); copies are identical rows.
+    """
+    r = records(spark, folder).select("topic", "partition", "offset")
+    copies = r.groupBy("topic", "partition", "offset").agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where(F.col("copies") > 1)
+
+
+REDELIVERED_RECORDS_SQL = """
+SELECT topic, partition, "offset", count(*)::BIGINT AS copies FROM stream_records
+GROUP BY ALL HAVING count(*) > 1
+"""
+
+# Application log values start with ``LEVEL-uN``; the level is the part before the hyphen.
+LOG_TOPIC = "app-log"
+
+
+def hourly_level_counts(spark: SparkSession, folder: str, topic: str = LOG_TOPIC) -> DataFrame:
+    """Application log records per UTC hour of producer time and log level (every copy counted).
+
+    Records without a value, or whose first word has no ``LEVEL-`` prefix, count under a null level.
+    """
+    r = records(spark, folder).where(F.col("topic") == topic).select("ts", "value")
+    first = F.split(F.col("value"), " ").getItem(0)
+    level = F.when(first.rlike(r"^[A-Z]+-u[0-9]+$"), F.split(first, "-").getItem(0))
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("ts") / F.lit(3_600_000_000)) * 3600)
+    return r.groupBy(hour.alias("hour"), level.alias("level")).agg(F.count(F.lit(1)).alias("n"))
+
+
+HOURLY_LEVEL_COUNTS_SQL = """
+SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour,
+       CASE WHEN regexp_full_match(split_part(value, ' ', 1), '[A-Z]+-u[0-9]+')
+            THEN split_part(split_part(value, ' ', 1), '-', 1) END AS level,
+       count(*)::BIGINT AS n
+FROM stream_records WHERE topic = 'app-log' GROUP BY ALL
+"""

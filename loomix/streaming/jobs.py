@@ -62,7 +62,8 @@ def folder_word_count(lines: DataFrame, out_root: str, checkpoint: str) -> DataS
 
 
 def _with_day(df: DataFrame) -> DataFrame:
-    return df.withColumn("day", F.to_date("window_start"))
+    # UTC day by integer division: the same on every restart, whatever the session time zone
+    return df.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int")))
 
 
 def _touched(changes_root: str, batch: DataFrame, keys: list[str]) -> DataFrame:

@@ -16,6 +16,8 @@ CASES = [
     ("offset_start_positions", rj.offset_start_positions, rj.OFFSET_START_POSITIONS_SQL, False),
     ("latest_records_page", rj.latest_records_page, rj.LATEST_RECORDS_PAGE_SQL, False),
     ("records_even_offsets", rj.records_even_offsets, rj.RECORDS_EVEN_OFFSETS_SQL, False),
+    ("redelivered_records", rj.redelivered_records, rj.REDELIVERED_RECORDS_SQL, False),
+    ("hourly_level_counts", rj.hourly_level_counts, rj.HOURLY_LEVEL_COUNTS_SQL, False),
     ("access_host_count", aj.access_host_count, aj.ACCESS_HOST_COUNT_SQL, False),
     ("access_json_schema", aj.access_json_schema, aj.ACCESS_JSON_SCHEMA_SQL, False),
     ("daily_access_report", aj.daily_access_report, aj.DAILY_ACCESS_REPORT_SQL, False),
@@ -38,3 +40,12 @@ def test_call_chain_hand_made(spark):
         "trace_id string, src_host string, dst_host string, kind string, node string, time bigint")
     assert call_chain(df).collect()[0]["chain"] == ["A:n1", "B:n2"]
     assert call_chain_with_targets(df).collect()[0]["chain"] == ["C:", "B:n2", "A:n3"]  # "11" < "9" as text
+
+
+def test_daily_report_ignores_session_time_zone(spark, sf001):
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = rows(aj.daily_access_report(spark, sf001))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert_same(got, duck(sf001, aj.DAILY_ACCESS_REPORT_SQL))
