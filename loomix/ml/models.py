@@ -33,10 +33,14 @@ def als_test_rmse(spark: SparkSession, train: DataFrame, test: DataFrame, seed:
     checkpointing into the shared work folder.
     """
     work_dir(spark)
+    # Spark's default is 10 user and 10 item blocks whatever the cluster size; one block per
+    # available core keeps every executor busy in each iteration.
+    blocks = max(2, spark.sparkContext.defaultParallelism)
     out = None
     for name, implicit in (("explicit", False), ("implicit", True)):
         als = ALS(userCol="user_id", itemCol="movie_id", ratingCol="rating", maxIter=max_iter, regParam=reg,
-                  implicitPrefs=implicit, coldStartStrategy="drop", seed=seed)
+                  implicitPrefs=implicit, coldStartStrategy="drop", seed=seed,
+                  numUserBlocks=blocks, numItemBlocks=blocks)
         model = als.fit(train)
         scored = rmse(model.transform(test), "rating", "prediction")
         row = scored.select(F.lit(name).alias("model"), "rmse", F.col("n").alias("n_test"))

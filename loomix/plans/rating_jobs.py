@@ -4,6 +4,7 @@ train/test split, a per-movie baseline and matrix-factorisation models."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,8 +62,11 @@ def secondary_sort_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Lines sorted by their first two integer fields, both descending (a range-partitioned sort)."""
     f = integer_prefix_fields(read_table(spark, folder, "rating_lines").select("line"), 2)
     kept = f.where(F.col("_f0").isNotNull() & F.col("_f1").isNotNull())
-    return (kept.select("line", F.col("_f0").alias("first"), F.col("_f1").alias("second"))
-                .orderBy(F.col("first").desc(), F.col("second").desc()))
+    # A row id as last sort key lets the range partitioner split a very frequent (first, second)
+    # pair over several partitions; equal pairs may come out in any order anyway.
+    return (kept.select("line", F.col("_f0").alias("first"), F.col("_f1").alias("second"),
+                        F.monotonically_increasing_id().alias("_id"))
+                .orderBy(F.col("first").desc(), F.col("second").desc(), "_id").drop("_id"))
 
 
 SECONDARY_SORT_RATINGS_SQL = """
@@ -119,7 +123,11 @@ FROM (SELECT rating::DOUBLE AS rating, avg(rating::DOUBLE) OVER (PARTITION BY mo
 
 def movie_ratings_als(spark: SparkSession, folder: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
     """Whole job: split ratings, fit explicit and implicit factorisation models, report test RMSE of each."""
-    split = with_split(ratings(spark, folder), test_share, seed)
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").drop("split")
-    return als_test_rmse(spark, train, test, seed=seed)
+    split = with_split(ratings(spark, folder), test_share, seed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        train = split.where(F.col("split") == "train").drop("split")
+        test = split.where(F.col("split") == "test").drop("split")
+        # the two-row result is checkpointed to the shared folder so the cached input can be released
+        return als_test_rmse(spark, train, test, seed=seed).checkpoint(eager=True)
+    finally:
+        split.unpersist()
