@@ -54,9 +54,9 @@ def _windowed(spark: SparkSession, folder: str, label: str, size: str, slide: st
               tokenizer=None, top: bool = False, messages: bool = False) -> tuple[str, str, str]:
     root = new_folder(spark, label)
     changes, top_root, msg_root = (os.path.join(root, n) for n in ("changes", "top", "messages"))
-    writer = jobs.windowed_word_count(_records(spark, folder), changes, os.path.join(root, "checkpoint"), size, slide,
-                                      tokenizer=tokenizer, top_root=top_root if top else None,
-                                      message_root=msg_root if messages else None)
+    writer = jobs.windowed_word_count(_records(spark, folder), None if (top or messages) else changes,
+                                      os.path.join(root, "checkpoint"), size, slide, tokenizer=tokenizer,
+                                      top_root=top_root if top else None, message_root=msg_root if messages else None)
     jobs.run(writer)
     return changes, top_root, msg_root
 
@@ -82,13 +82,13 @@ def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120
 def stream_window_top5(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """The five most frequent tokens of each 5-second window, as last published for that window."""
     _, top_root, _ = _windowed(spark, folder, "window-top5", size, tokenizer=space_hyphen_tokens, top=True)
-    return jobs.latest_per_window(read_batches(spark, top_root))
+    return jobs.latest_per_window(read_batches(spark, top_root)).drop("day")
 
 
 def stream_window_json_messages(spark: SparkSession, folder: str, size: str = "1 second") -> DataFrame:
     """One JSON message (null key) per non-empty 1-second window: its word counts, as last published."""
     _, _, msg_root = _windowed(spark, folder, "window-messages", size, messages=True)
-    return jobs.latest_per_window(read_batches(spark, msg_root))
+    return jobs.latest_per_window(read_batches(spark, msg_root)).drop("day")
 
 
 def stream_window_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loomix.operators.counting import word_counts
 from loomix.operators.offsets import records_from
 from loomix.operators.ranking import top_k_per_group
-from loomix.streaming.sinks import compact_changelog, parquet_batches, read_batches, text_batches
+from loomix.streaming.sinks import batch_ids, parquet_batches, read_batches, text_batches
 from loomix.streaming.transforms import (
     offset_buckets, offset_ranges, running_word_counts, window_records, windowed_word_counts,
 )
@@ -66,46 +66,69 @@ def _with_day(df: DataFrame) -> DataFrame:
     return df.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int")))
 
 
-def _touched(changes_root: str, batch: DataFrame, keys: list[str]) -> DataFrame:
-    """Current counts of every window that the batch changed, read back from the changelog.
+def _previous(root: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+    """Rows last published for the windows this batch touches, by batches before this one.
 
-    The changelog is partitioned by window day and the touched windows are a
-    small table, so the semi join prunes the changelog to the touched days.
+    Published outputs are partitioned by window day, so the read prunes to
+    the touched days; rows of this batch id (a partial earlier attempt of a
+    retried batch) are never read.
     """
     spark = batch.sparkSession
-    windows = _with_day(batch.select("window_start").distinct())
-    history = read_batches(spark, changes_root).join(windows, ["day", "window_start"], "left_semi")
-    return compact_changelog(history, keys)
+    earlier = [i for i in batch_ids(spark, root) if i < batch_id]
+    if not earlier:
+        return None
+    touched = _with_day(batch.select("window_start").distinct())
+    published = (read_batches(spark, root).where(F.col("batch_id") < batch_id)
+                 .join(touched, ["day", "window_start"], "left_semi"))
+    return latest_per_window(published).drop("day")
 
 
-def windowed_word_count(records: DataFrame, changes_root: str, checkpoint: str, size: str,
+def _merge_counts(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
+    """Current counts of touched windows: previous counts overridden by the batch's new totals."""
+    rows = batch.select(*WINDOW_KEY, "cnt")
+    if previous is None:
+        return rows
+    return rows.unionByName(previous.select(*WINDOW_KEY, "cnt")).groupBy(*WINDOW_KEY).agg(F.max("cnt").alias("cnt"))
+
+
+def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint: str, size: str,
                         slide: str | None = None, tokenizer=None, watermark: str | None = None,
                         top_root: str | None = None, top_k: int = 5,
                         message_root: str | None = None) -> DataStreamWriter:
     """Event-time windowed word counts in update mode.
 
-    Each batch appends the rows it changed to a changelog (folder per batch);
-    the current counts are the newest row per (window, word).  Optionally,
-    for every window the batch touched, it also publishes that window's top
-    k words (``top_root``) or its whole count table as one JSON message with
-    a null key (``message_root``).
+    Each batch appends the rows it changed to a changelog (folder per batch,
+    if ``changes_root`` is given); the current counts are the newest row per
+    (window, word).  Optionally, for every window the batch touched, it also
+    publishes that window's top k words (``top_root``) or its whole count
+    table as one JSON message with a null key (``message_root``).
+
+    Counts never decrease, so a window's new top k lies within its previous
+    top k plus the words the batch changed, and its new message is its
+    previous message updated by those words: both are maintained from their
+    own last publication, never from the full changelog.
     """
     kwargs = {"tokenizer": tokenizer} if tokenizer else {}
     counts = windowed_word_counts(records, size, slide, watermark=watermark, **kwargs)
-    # partitioned by window day only when batches read the changelog back (to prune to touched days)
-    reads_back = bool(top_root or message_root)
-    write_changes = (parquet_batches(changes_root, _with_day, partition_by=["day"]) if reads_back
-                     else parquet_batches(changes_root))
+    write_changes = parquet_batches(changes_root) if changes_root else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_changes(batch, batch_id)
-        if top_root or message_root:
-            current = _touched(changes_root, batch, WINDOW_KEY).persist()
-            if top_root:
-                parquet_batches(top_root, lambda d: window_top_k(d, top_k))(current, batch_id)
-            if message_root:
-                parquet_batches(message_root, window_messages)(current, batch_id)
-            current.unpersist()
+        batch = batch.persist()
+        if write_changes:
+            write_changes(batch, batch_id)
+        if top_root:
+            previous = _previous(top_root, batch, batch_id)
+            board = window_top_k(_merge_counts(batch, previous), top_k)
+            parquet_batches(top_root, _with_day, partition_by=["day"])(board, batch_id)
+        if message_root:
+            previous = _previous(message_root, batch, batch_id)
+            if previous is not None:
+                previous = (previous.select("window_start", "window_end", F.explode(
+                    F.from_json("payload", "array<map<string,bigint>>")).alias("m"))
+                    .select("window_start", "window_end", F.explode("m").alias("word", "cnt")))
+            messages = window_messages(_merge_counts(batch, previous))
+            parquet_batches(message_root, _with_day, partition_by=["day"])(messages, batch_id)
+        batch.unpersist()
 
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
                   .option("checkpointLocation", checkpoint))

@@ -41,7 +41,7 @@ def test_secondary_sort_order(spark, odd):
 
 
 def _murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Reference MurmurHash3 x86 32-bit, written out for the test."""
+    """Plain MurmurHash3 x86 32-bit, written out in Python for the test."""
     c1, c2 = 0xCC9E2D51, 0x1B873593
     h = seed & 0xFFFFFFFF
     n = len(data) // 4 * 4

@@ -103,3 +103,33 @@ def test_late_record_updates_its_window(spark):
     jobs.run(jobs.windowed_word_count(stream(), changes, ck, "5 seconds", tokenizer=space_hyphen_tokens))
     got = {(r.window_start, r.word): r.cnt for r in compact_changelog(read_batches(spark, changes), jobs.WINDOW_KEY).collect()}
     assert got == {(t0, "a"): 2, (t0, "b"): 1, (t0 + dt.timedelta(days=2), "a"): 1}
+
+
+def test_top_k_and_messages_stay_exact_across_batches(spark):
+    """A later batch lifts a word into a window's top 2 and changes its message; both match a recount."""
+    import datetime as dt
+    import json
+    t0 = dt.datetime(2026, 3, 1, 0, 0, 0)
+    work = tempfile.mkdtemp(prefix="board-")
+    src, top, msg, ck1, ck2 = (os.path.join(work, n) for n in ("src", "top", "msg", "ck1", "ck2"))
+    os.makedirs(src)
+    first = [("t", 0, 1, None, "a a a b b c", t0), ("t", 0, 2, None, "d", t0 + dt.timedelta(seconds=7))]
+    second = [("t", 0, 3, None, "c c c", t0 + dt.timedelta(seconds=1)), ("t", 0, 4, None, "e", t0)]
+    _drop(spark, src, first, "f1")
+    schema = spark.read.parquet(os.path.join(src, "f1")).schema
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+
+    def run_both():
+        jobs.run(jobs.windowed_word_count(stream(), None, ck1, "5 seconds", top_root=top, top_k=2))
+        jobs.run(jobs.windowed_word_count(stream(), None, ck2, "5 seconds", message_root=msg))
+
+    run_both()
+    _drop(spark, src, second, "f2")
+    run_both()
+    board = jobs.latest_per_window(read_batches(spark, top)).drop("day")
+    got = sorted((r.window_start, r.rank, r.word, r.cnt) for r in board.collect())
+    assert got == [(t0, 1, "c", 4), (t0, 2, "a", 3), (t0 + dt.timedelta(seconds=5), 1, "d", 1)]
+    messages = jobs.latest_per_window(read_batches(spark, msg)).drop("day").collect()
+    by_window = {r.window_start: {k: v for m in json.loads(r.payload) for k, v in m.items()} for r in messages}
+    assert by_window == {t0: {"a": 3, "b": 2, "c": 4, "e": 1}, t0 + dt.timedelta(seconds=5): {"d": 1}}
+    assert all(r.key is None for r in messages)
