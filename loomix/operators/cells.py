@@ -42,6 +42,14 @@ def apply_puts(puts: DataFrame) -> DataFrame:
     return puts.groupBy(*CELL, "version").agg(w).select(*CELL, "version", F.col("_w.value").alias("value"))
 
 
+def upsert(store: DataFrame, puts: DataFrame) -> DataFrame:
+    """Apply one batch of puts to an existing store: a put of an existing cell version replaces it,
+    new versions are added.  Within the batch the greatest value wins for one cell version."""
+    batch = puts.groupBy(*CELL, "version").agg(F.max("value").alias("value"))
+    kept = store.select(*CELL_COLUMNS).join(batch.select(*CELL, "version"), CELL + ["version"], "left_anti")
+    return kept.unionByName(batch.select(*CELL_COLUMNS))
+
+
 def retain_versions(store: DataFrame, n: int = 3, rank_col: str | None = None) -> DataFrame:
     """Keep the n highest versions of every cell (optionally keeping their rank, 1 = newest)."""
     kept = top_k_per_group(store, CELL, n, [F.col("version").desc()], rank_col or "_rank")

@@ -61,6 +61,21 @@ def folder_word_count(lines: DataFrame, out_root: str, checkpoint: str) -> DataS
     return running_word_count(lines, out_root, checkpoint, text_col="value")
 
 
+def running_word_count_to_jdbc(records: DataFrame, url: str, table: str, checkpoint: str,
+                               properties: dict | None = None, connections: int = 3) -> DataStreamWriter:
+    """Running word totals; after every batch the full snapshot is appended to a database table
+    as (batch_id, word, cnt), words trimmed.  Write errors fail the batch; a retried batch may
+    insert twice, so readers take distinct (batch_id, word) rows."""
+    from loomix.sources.files import append_jdbc
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), F.trim("word").alias("word"), "cnt")
+        append_jdbc(rows, url, table, connections, properties)
+
+    return (running_word_counts(records).writeStream.outputMode("complete").foreachBatch(sink)
+            .option("checkpointLocation", checkpoint))
+
+
 def _with_day(df: DataFrame) -> DataFrame:
     # UTC day by integer division: the same on every restart, whatever the session time zone
     return df.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int")))

@@ -44,3 +44,18 @@ def test_row_and_family_deletes(spark):
         [(1, "delete", "r1", "a", None), (2, "delete", "r2", None, "x"), (3, "delete", "nope", None, None)], REQS)
     left = apply_deletes(retain_versions(apply_puts(puts)), reqs).collect()
     assert [(r.row_key, r.family) for r in left] == [("r1", "b")]
+
+
+def test_upsert_replaces_existing_versions_and_adds_new_ones(spark):
+    from loomix.operators.cells import upsert
+    store = spark.createDataFrame([("r", "f", "q", 1, "old"), ("r", "f", "q", 2, "keep")],
+                                  "row_key string, family string, qualifier string, version bigint, value string")
+    puts = spark.createDataFrame([("r", "f", "q", 1, "new", 1), ("r", "f", "q", 3, "a", 1), ("r", "f", "q", 3, "b", 1)], PUTS)
+    got = sorted((r.version, r.value) for r in upsert(store, puts).collect())
+    assert got == [(1, "new"), (2, "keep"), (3, "b")]
+
+
+def test_number_range_is_inclusive(spark):
+    from loomix.sources.collections import number_range
+    got = number_range(spark, 1, 100).agg({"n": "sum"}).first()[0]
+    assert got == 5050
