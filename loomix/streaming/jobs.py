@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from loomix.operators.counting import word_counts
 from loomix.operators.offsets import records_from
 from loomix.operators.ranking import top_k_per_group
-from loomix.streaming.sinks import batch_ids, parquet_batches, read_batches, text_batches
+from loomix.streaming.sinks import parquet_batches, read_batches, text_batches
 from loomix.streaming.transforms import (
     offset_buckets, offset_ranges, running_word_counts, window_records, windowed_word_counts,
 )
@@ -86,16 +86,21 @@ def _previous(root: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
 
     Published outputs are partitioned by window day, so the read prunes to
     the touched days; rows of this batch id (a partial earlier attempt of a
-    retried batch) are never read.
+    retried batch) are never read.  A long-running deployment compacts old
+    batch folders so the folder listing stays short.
     """
-    spark = batch.sparkSession
-    earlier = [i for i in batch_ids(spark, root) if i < batch_id]
-    if not earlier:
+    if batch_id == 0:
         return None
+    spark = batch.sparkSession
+    try:
+        published = read_batches(spark, root)
+    except Exception as exc:  # nothing published yet: no folder to read
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
     touched = _with_day(batch.select("window_start").distinct())
-    published = (read_batches(spark, root).where(F.col("batch_id") < batch_id)
-                 .join(touched, ["day", "window_start"], "left_semi"))
-    return latest_per_window(published).drop("day")
+    earlier = published.where(F.col("batch_id") < batch_id).join(touched, ["day", "window_start"], "left_semi")
+    return latest_per_window(earlier).drop("day")
 
 
 def _merge_counts(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
