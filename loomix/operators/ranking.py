@@ -29,14 +29,33 @@ def top_k_per_group(df: DataFrame, group: list[str], k: int, order: list[Column]
     return df.withColumn(rank_col, fn.over(w).cast("int")).where(F.col(rank_col) <= k)
 
 
+def global_row_number(df: DataFrame, order: list[Column], out: str = "row_number", partitions: int | None = None) -> DataFrame:
+    """Number rows 1..n in ``order`` without moving them all through one task.
+
+    Rows are range-partitioned by the order, each partition's row count is
+    taken (a table of one row per partition), the counts are turned into
+    starting offsets, and rows are numbered inside their own partition.
+    The order should be total (end it with a unique column), so the
+    numbering is repeatable.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    local = F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    return (ranged.join(F.broadcast(offsets), "_pid")  # one row per partition
+                  .withColumn(out, F.col("_off") + local).drop("_pid", "_off"))
+
+
 def index_by_frequency(df: DataFrame, value_col: str, idx_col: str = "idx", count_col: str = "n") -> DataFrame:
     """(value, n, idx): idx 0 for the most frequent value, ties by value ascending.
 
-    The counting is a distributed partial aggregate; the numbering then runs
-    over the distinct values only, which for a categorical column (labels,
-    cities, segments) is a small table, just as Spark's own StringIndexer
-    requires.
+    Counting is a partial aggregate; numbering the distinct values is a
+    distributed global row number, so even a column with very many distinct
+    values is never numbered in a single task.
     """
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias(count_col))
-    w = Window.orderBy(F.col(count_col).desc(), F.col(value_col).asc())
-    return counts.withColumn(idx_col, (F.row_number().over(w) - 1).cast("double"))
+    numbered = global_row_number(counts, [F.col(count_col).desc(), F.col(value_col).asc()], "_rn")
+    return numbered.withColumn(idx_col, (F.col("_rn") - 1).cast("double")).drop("_rn")

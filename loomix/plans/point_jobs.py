@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.ml.stat import ChiSquareTest
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.functions.vectors import to_vector
@@ -75,13 +75,12 @@ def one_hot_point_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid line's label index as an indicator list of k-1 values; the last index is all zeros."""
     p = points(spark, folder).select("label")
     index = index_by_frequency(p, "label")
-    # k rides along on the (small) index table, since a subquery cannot sit inside the list expression
-    index = index.withColumn("k", F.count(F.lit(1)).over(Window.rowsBetween(Window.unboundedPreceding,
-                                                                             Window.unboundedFollowing)))
-    k = F.col("k")
-    onehot = F.transform(F.sequence(F.lit(0), k - 2), lambda i: F.when(i == F.col("idx"), 1.0).otherwise(0.0))
-    onehot = F.when(k >= 2, onehot).otherwise(F.array().cast("array<double>"))
-    return p.join(index.select("label", "idx", "k"), "label").select("label", "idx", onehot.alias("onehot"))
+    k = index.select(F.count(F.lit(1)).cast("int")).scalar()  # number of labels, as a scalar subquery
+    idx = F.col("idx").cast("int")
+    onehot = F.when(idx < k - 1, F.concat(F.array_repeat(F.lit(0.0), idx), F.array(F.lit(1.0)),
+                                          F.array_repeat(F.lit(0.0), k - 2 - idx)))
+    onehot = onehot.otherwise(F.array_repeat(F.lit(0.0), F.greatest(k - 1, F.lit(0))))
+    return p.join(index.select("label", "idx"), "label").select("label", "idx", onehot.alias("onehot"))
 
 
 ONE_HOT_POINT_LABELS_SQL = "WITH" + POINTS_CTE + """,

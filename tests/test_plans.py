@@ -69,3 +69,14 @@ def test_registered_functions_are_vectorised(spark, sf001):
     from loomix.plans import output_jobs
     text = plan(output_jobs.word_length_count(spark, sf001))
     assert "ArrowEvalPython" in text and "BatchEvalPython" not in text
+
+
+def test_global_row_number_matches_a_single_task_numbering(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from loomix.operators.ranking import global_row_number
+    df = spark.range(0, 5000).select((F.col("id") * 7919 % 5000).alias("v"), (F.col("id") % 13).alias("g"))
+    order = [F.col("g").desc(), F.col("v").asc()]
+    got = {(r.g, r.v): r.rn for r in global_row_number(df, order, "rn", partitions=7).collect()}
+    want = {(r.g, r.v): r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
+    assert got == want
