@@ -75,7 +75,7 @@ def one_hot_point_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid line's label index as an indicator list of k-1 values; the last index is all zeros."""
     p = points(spark, folder).select("label")
     index = index_by_frequency(p, "label")
-    k = index.select(F.count(F.lit(1)).cast("int")).scalar()  # number of labels, as a scalar subquery
+    k = p.select(F.count_distinct("label").cast("int")).scalar()  # number of labels, as a scalar subquery
     idx = F.col("idx").cast("int")
     onehot = F.when(idx < k - 1, F.concat(F.array_repeat(F.lit(0.0), idx), F.array(F.lit(1.0)),
                                           F.array_repeat(F.lit(0.0), k - 2 - idx)))
