@@ -100,12 +100,15 @@ def link_table_refresh(spark: SparkSession, folder: str, db: str | None = None,
     if db is None:
         db = "loomix_" + os.path.basename(new_folder(spark, "links")).replace("-", "_")
         ensure_database(spark, db, new_folder(spark, "links-db"))
+    previous = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(db)
-    links = read_table(spark, folder, "link_log")
-    qualified = f"{db}.{table}"
-    recreate_table(spark, qualified, schema_ddl(links))
-    insert_by_name(spark, qualified, links)
-    return spark.table(qualified)
+    try:
+        links = read_table(spark, folder, "link_log")
+        recreate_table(spark, table, schema_ddl(links))
+        insert_by_name(spark, table, links)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)  # the caller's session keeps its own current database
+    return spark.table(f"{db}.{table}")
 
 
 LINK_TABLE_REFRESH_SQL = "SELECT * FROM link_log"

@@ -168,3 +168,39 @@ def test_chi_square_selects_one_slot(spark, sf001):
     assert sorted(r.slot for r in res) == [0, 1, 2, 3]
     sel = [r for r in res if r.selected]
     assert len(sel) == 1 and sel[0].p_value == min(r.p_value for r in res)
+
+
+def _chi2_survival(x: float, dof: int) -> float:
+    """Upper tail of the chi-square distribution for integer dof, from its closed forms."""
+    if dof % 2 == 0:
+        term, total = 1.0, 1.0
+        for i in range(1, dof // 2):
+            term *= (x / 2) / i
+            total += term
+        return math.exp(-x / 2) * total
+    total = math.erfc(math.sqrt(x / 2))
+    term = math.sqrt(2 * x / math.pi) * math.exp(-x / 2)
+    for i in range(1, (dof + 1) // 2):
+        total += term
+        term *= x / (2 * i + 1)
+    return total
+
+
+def test_chi_square_against_brute_force(spark, sf001):
+    pts = [(tuple(r.features), r.label) for r in ptj.points(spark, sf001).collect()]
+    labels = sorted({lab for _, lab in pts})
+    got = {r.slot: r for r in ptj.chi_square_top_feature(spark, sf001).collect()}
+    for slot in range(4):
+        values = sorted({f[slot] for f, _ in pts})
+        table = {(v, lab): 0 for v in values for lab in labels}
+        for f, lab in pts:
+            table[(f[slot], lab)] += 1
+        n = len(pts)
+        row = {v: sum(table[(v, lab)] for lab in labels) for v in values}
+        col = {lab: sum(table[(v, lab)] for v in values) for lab in labels}
+        chi2 = sum((table[(v, lab)] - row[v] * col[lab] / n) ** 2 / (row[v] * col[lab] / n)
+                   for v in values for lab in labels)
+        dof = (len(values) - 1) * (len(labels) - 1)
+        assert got[slot].dof == dof
+        assert abs(got[slot].chi2 - chi2) <= 1e-6 * max(1.0, chi2)
+        assert abs(got[slot].p_value - _chi2_survival(chi2, dof)) <= 1e-9 + 1e-6 * _chi2_survival(chi2, dof)
