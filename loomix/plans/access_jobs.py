@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.operators.access import daily_report, split_request
-from loomix.sources.lines import is_json_object, parse_access
+from loomix.sources.lines import parse_access
 from loomix.sources.tables import read_table
 
 VALID = "json_valid(line) AND json_type(line) = 'OBJECT'"
@@ -39,9 +39,10 @@ def access_json_schema(spark: SparkSession, folder: str) -> DataFrame:
     a partial step; only (field, type) pairs are shuffled.
     """
     raw = read_table(spark, folder, "access_raw").select("line")
-    parsed = raw.where(is_json_object(F.col("line"))).select(F.try_parse_json("line").alias("v"))
-    fields = spark.sql("SELECT e.key AS field, e.value AS value FROM {t} AS t, LATERAL variant_explode(t.v) AS e",
-                       t=parsed)
+    parsed = raw.select(F.try_parse_json("line").alias("v")).where(F.col("v").isNotNull())
+    # exploding a variant yields keyed entries only for an object (array elements have no key)
+    fields = spark.sql("SELECT e.key AS field, e.value AS value FROM {t} AS t, LATERAL variant_explode(t.v) AS e "
+                       "WHERE e.key IS NOT NULL", t=parsed)
     merged = fields.groupBy("field").agg(F.schema_of_variant_agg("value").alias("vt"))
     vt = F.col("vt")
     decimal_scale = F.regexp_extract(vt, r"^DECIMAL\(\d+,(\d+)\)$", 1)
