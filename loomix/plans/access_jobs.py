@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.operators.access import daily_report, split_request
+from loomix.operators.ranking import top_k_per_group
 from loomix.sources.lines import parse_access
 from loomix.sources.tables import read_table
 
@@ -130,3 +131,30 @@ SELECT received, p[1] AS method,
                               ELSE target END, '/static/'), false) AS is_static
 FROM t
 """
+
+
+def daily_top_paths(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Per UTC day, the k most requested paths (query strings removed), ties by path.
+
+    Counting is a partial aggregate per (day, path); the per-day top k is a
+    group-limited window, so a busy day never ships all its paths to one task.
+    """
+    a = access(spark, folder).where(F.col("timestamp").isNotNull() & F.col("request").isNotNull())
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    path = F.substring_index(F.get(F.split(F.col("request"), " "), 1), "?", 1)
+    counts = (a.select(day.alias("day"), path.alias("path")).where(F.col("path").isNotNull())
+               .groupBy("day", "path").agg(F.count(F.lit(1)).alias("requests")))
+    return top_k_per_group(counts, ["day"], k, [F.col("requests").desc(), F.col("path").asc()]).select(
+        "day", "rank", "path", "requests")
+
+
+DAILY_TOP_PATHS_SQL = f"""
+WITH a AS (
+  SELECT CAST(to_timestamp(TRY_CAST(line->>'$.timestamp' AS BIGINT)) AT TIME ZONE 'UTC' AS DATE) AS day,
+         split_part(string_split(line->>'$.request', ' ')[2], '?', 1) AS path
+  FROM access_raw WHERE {VALID} AND TRY_CAST(line->>'$.timestamp' AS BIGINT) IS NOT NULL
+    AND line->>'$.request' IS NOT NULL
+), c AS (SELECT day, path, count(*)::BIGINT AS requests FROM a WHERE path IS NOT NULL GROUP BY ALL)
+SELECT day, rank::INTEGER AS rank, path, requests FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, path) AS rank FROM c) WHERE rank <= 10
+"""

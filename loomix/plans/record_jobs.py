@@ -108,3 +108,21 @@ SELECT to_timestamp(floor(epoch_us(ts) / 3600000000) * 3600) AS hour,
        count(*)::BIGINT AS n
 FROM stream_records WHERE topic = 'app-log' GROUP BY ALL
 """
+
+
+def consumer_lag(spark: SparkSession, folder: str, default: str = "latest") -> DataFrame:
+    """Per partition: where a restarted consumer would begin, and how many offsets lie between
+    that start and the next offset to be written (the consumer's lag)."""
+    starts = offset_start_positions(spark, folder, default)
+    return starts.select("topic", "partition", "start", "latest", (F.col("latest") - F.col("start")).alias("lag"))
+
+
+CONSUMER_LAG_SQL = """
+WITH b AS (SELECT topic, partition, min("offset") AS earliest, max("offset") + 1 AS latest
+           FROM stream_records GROUP BY topic, partition),
+s AS (SELECT topic, partition, max("offset") AS saved FROM saved_offsets GROUP BY topic, partition),
+st AS (SELECT b.topic, b.partition, latest,
+              CASE WHEN saved IS NULL THEN latest ELSE least(greatest(saved, earliest), latest) END AS start
+       FROM b LEFT JOIN s ON b.topic = s.topic AND b.partition = s.partition)
+SELECT topic, partition, start, latest, latest - start AS lag FROM st
+"""

@@ -18,6 +18,8 @@ CASES = [
     ("records_even_offsets", rj.records_even_offsets, rj.RECORDS_EVEN_OFFSETS_SQL, False),
     ("redelivered_records", rj.redelivered_records, rj.REDELIVERED_RECORDS_SQL, False),
     ("hourly_level_counts", rj.hourly_level_counts, rj.HOURLY_LEVEL_COUNTS_SQL, False),
+    ("consumer_lag", rj.consumer_lag, rj.CONSUMER_LAG_SQL, False),
+    ("daily_top_paths", aj.daily_top_paths, aj.DAILY_TOP_PATHS_SQL, False),
     ("access_host_count", aj.access_host_count, aj.ACCESS_HOST_COUNT_SQL, False),
     ("access_json_schema", aj.access_json_schema, aj.ACCESS_JSON_SCHEMA_SQL, False),
     ("daily_access_report", aj.daily_access_report, aj.DAILY_ACCESS_REPORT_SQL, False),
