@@ -216,11 +216,28 @@ def per_batch(records: DataFrame, out_root: str, checkpoint: str, what: str, pre
     return records.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
 
 
+def fixed_starts(starts: DataFrame, path: str) -> DataFrame:
+    """Start positions as decided at the first start, kept in ``path`` for every restart.
+
+    Recomputing them on a restart would move a partition without a saved
+    offset to the new end of the log and skip what arrived in between; after
+    the first start, progress belongs to the checkpoint.
+    """
+    spark = starts.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:  # first start: nothing written yet
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+    starts.select("topic", "partition", "start").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def resumed_consumer(records: DataFrame, starts: DataFrame, out_root: str, checkpoint: str,
                      size: str = "10 seconds", slide: str = "5 seconds") -> DataStreamWriter:
     """Consume each partition from its start offset; per batch write the consumed records, their
     sliding windows, the consumed offset ranges and the next offsets to resume from."""
-    consumed = records_from(records, starts)
+    consumed = records_from(records, fixed_starts(starts, os.path.join(out_root, "_starts")))
     roots = {name: os.path.join(out_root, name) for name in ("records", "windows", "ledger", "saved_offsets")}
 
     def sink(batch: DataFrame, batch_id: int) -> None:

@@ -1,7 +1,6 @@
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from loomix.plans import doc_jobs as dj
 from loomix.plans import point_jobs as ptj

@@ -133,3 +133,33 @@ def test_top_k_and_messages_stay_exact_across_batches(spark):
     by_window = {r.window_start: {k: v for m in json.loads(r.payload) for k, v in m.items()} for r in messages}
     assert by_window == {t0: {"a": 3, "b": 2, "c": 4, "e": 1}, t0 + dt.timedelta(seconds=5): {"d": 1}}
     assert all(r.key is None for r in messages)
+
+
+def test_consumer_resumes_without_gaps_and_saves_next_offsets(spark):
+    import datetime as dt
+    from loomix.operators.offsets import start_positions
+    t0 = dt.datetime(2026, 3, 1)
+    work = tempfile.mkdtemp(prefix="consumer-")
+    src, out, ck = (os.path.join(work, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    # partition 0 has a saved offset (5); partition 1 has none, so it starts at the end of the log
+    first = [("t", p, o, None, f"v{o}", t0 + dt.timedelta(seconds=o)) for p in (0, 1) for o in range(0, 10)]
+    second = [("t", p, o, None, f"v{o}", t0 + dt.timedelta(seconds=o)) for p in (0, 1) for o in range(10, 20)]
+    _drop(spark, src, first, "f1")
+    saved = spark.createDataFrame([("t", 0, 5)], "topic string, partition int, offset bigint")
+    # start positions come from the records present at the first start
+    starts = start_positions(spark.read.option("recursiveFileLookup", "true").parquet(src), saved)
+    schema = spark.read.parquet(os.path.join(src, "f1")).schema
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    jobs.run(jobs.resumed_consumer(stream(), starts, out, ck))
+    _drop(spark, src, second, "f2")
+    jobs.run(jobs.resumed_consumer(stream(), starts, out, ck))
+    got = read_batches(spark, os.path.join(out, "records")).collect()
+    consumed = sorted(r.offset for r in got if r.partition == 0)
+    assert consumed == list(range(5, 20))
+    assert sorted(r.offset for r in got if r.partition == 1) == list(range(10, 20))
+    saved_now = sorted(tuple(r) for r in jobs.saved_offsets(spark, os.path.join(out, "saved_offsets")).collect())
+    assert saved_now == [("t", 0, 20), ("t", 1, 20)]
+    consumed = [r for r in got]
+    windows = read_batches(spark, os.path.join(out, "windows"))
+    assert windows.count() == 2 * len(consumed)
