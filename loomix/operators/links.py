@@ -37,20 +37,34 @@ def call_chain(links: DataFrame) -> DataFrame:
 
 def call_chain_with_targets(links: DataFrame) -> DataFrame:
     """Chain variant: destination-only hosts first (by host, as ``host:``), then callers ordered
-    by the decimal text of their first time, then host."""
+    by the decimal text of their first time, then host.
+
+    Each record is stacked as its two ends, and one aggregation per (trace,
+    host) yields both the host's first call (if it ever calls) and whether it
+    is only a destination: one scan and one shuffle before the per-trace list.
+    """
     timed = links.where(F.col("time").isNotNull())
-    firsts = first_seen(timed, ["trace_id", "src_host"], F.col("time").cast("string"))
-    callers = firsts.select("trace_id", F.col("src_host").alias("host"))
-    targets = (timed.select("trace_id", F.col("dst_host").alias("host")).distinct()
-                    .join(callers, ["trace_id", "host"], "left_anti"))
-    parts = targets.select("trace_id", F.lit(0).alias("g"), F.lit("").alias("k"), "host",
-                           F.concat(F.col("host"), F.lit(":")).alias("e")).unionByName(
-        firsts.select("trace_id", F.lit(1).alias("g"), "k", F.col("src_host").alias("host"),
-                      _entry(F.col("src_host"), F.col("node")).alias("e")))
-    packed = parts.groupBy("trace_id").agg(F.sort_array(F.collect_list(F.struct("g", "k", "host", "e"))).alias("_c"))
+    call = F.struct(F.col("time").cast("string").alias("k"), F.col("node").isNull().alias("nn"), F.col("node").alias("node"))
+    ends = timed.select("trace_id", F.explode(F.array(
+        F.struct(F.col("src_host").alias("host"), call.alias("first")),
+        F.struct(F.col("dst_host").alias("host"), F.lit(None).cast(call_type(timed)).alias("first")))).alias("e"))
+    per_host = ends.groupBy("trace_id", F.col("e.host").alias("host")).agg(F.min("e.first").alias("f"))
+    is_caller = F.col("f").isNotNull()
+    entry = F.struct(
+        F.when(is_caller, 1).otherwise(0).alias("g"),
+        F.coalesce(F.col("f.k"), F.lit("")).alias("k"),
+        F.col("host").alias("host"),
+        F.when(is_caller, _entry(F.col("host"), F.col("f.node"))).otherwise(F.concat(F.col("host"), F.lit(":"))).alias("e"))
+    packed = per_host.groupBy("trace_id").agg(F.sort_array(F.collect_list(entry)).alias("_c"))
     return packed.select("trace_id", F.transform("_c", lambda s: s["e"]).alias("chain"))
 
 
+def call_type(links: DataFrame) -> str:
+    """Type of the first-call struct used by ``call_chain_with_targets``."""
+    node_type = links.schema["node"].dataType.simpleString()
+    return f"struct<k:string,nn:boolean,node:{node_type}>"
+
+
 def link_ends(links: DataFrame) -> DataFrame:
     """Both ends of every record, stacked: (trace_id, host, role, node, time)."""
     src = links.select("trace_id", F.col("src_host").alias("host"), F.lit("src").alias("role"), "node", "time")
