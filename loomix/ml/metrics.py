@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomix.session import work_dir
+
 
 def rmse(predictions: DataFrame, label: str, prediction: str) -> DataFrame:
     """One row: (rmse, n) over rows with a finite prediction."""
@@ -61,6 +63,10 @@ def auc_and_best_f1(df: DataFrame, score: str, positive, bucket_width: float = 1
     """
     per_score = df.groupBy(F.col(score).alias("s")).agg(
         F.sum(positive.cast("long")).alias("pos"), F.sum((~positive).cast("long")).alias("neg"))
+    # one row per distinct score, read by several branches below: checkpoint it once into the
+    # shared folder instead of rescanning the input for each branch
+    work_dir(df.sparkSession)
+    per_score = per_score.checkpoint(eager=True)
     t = _tail_sums(per_score, "s", bucket_width)
     # totals enter as scalar subqueries: one value each, no join
     j = t.withColumn("P", per_score.select(F.sum("pos")).scalar()).withColumn("N", per_score.select(F.sum("neg")).scalar())
