@@ -87,17 +87,25 @@ def latest_cells(store: DataFrame) -> DataFrame:
 def lookup(latest: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer get requests against the newest cells.
 
-    Requests are split by their shape and each part is joined on its full
-    key (row; row and family; whole cell), so a cell request never pairs with
-    every cell of its row.  A qualifier without a family is ignored.
+    Requests come in three shapes (whole row; one family; one cell) and a
+    qualifier without a family is ignored.  Each cell is offered under the
+    three match keys it can answer, (row), (row, family) and (row, family,
+    qualifier), so a single equi-join serves every shape: the newest-cell
+    table is computed once, and a cell request never pairs with the other
+    cells of its row.
     """
-    g = requests.where(F.col("op") == "get").select("request_id", "row_key", "family", "qualifier")
-    by_row = g.where(F.col("family").isNull()).select("request_id", "row_key").join(latest, "row_key")
-    by_fam = (g.where(F.col("family").isNotNull() & F.col("qualifier").isNull())
-               .select("request_id", "row_key", "family").join(latest, ["row_key", "family"]))
-    by_cell = g.where(F.col("family").isNotNull() & F.col("qualifier").isNotNull()).join(latest, CELL)
-    cols = ["request_id"] + CELL_COLUMNS
-    return by_row.select(*cols).unionByName(by_fam.select(*cols)).unionByName(by_cell.select(*cols))
+    g = requests.where(F.col("op") == "get")
+    level = (F.when(F.col("family").isNull(), 0).when(F.col("qualifier").isNull(), 1).otherwise(2))
+    asks = g.select("request_id", "row_key", level.alias("_lvl"),
+                    F.when(level >= 1, F.col("family")).otherwise(F.lit("")).alias("_f"),
+                    F.when(level == 2, F.col("qualifier")).otherwise(F.lit("")).alias("_q"))
+    offers = latest.select(*CELL_COLUMNS, F.explode(F.array(
+        F.struct(F.lit(0).alias("l"), F.lit("").alias("f"), F.lit("").alias("q")),
+        F.struct(F.lit(1).alias("l"), F.col("family").alias("f"), F.lit("").alias("q")),
+        F.struct(F.lit(2).alias("l"), F.col("family").alias("f"), F.col("qualifier").alias("q")))).alias("_k"))
+    offers = offers.select(*CELL_COLUMNS, F.col("_k.l").alias("_lvl"), F.col("_k.f").alias("_f"), F.col("_k.q").alias("_q"))
+    matched = asks.join(offers, ["row_key", "_lvl", "_f", "_q"])
+    return matched.select("request_id", *CELL_COLUMNS)
 
 
 def rows_of(store: DataFrame, family: str, text_fields: list[str], int_fields: list[str]) -> DataFrame:

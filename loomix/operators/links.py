@@ -66,7 +66,8 @@ def call_type(links: DataFrame) -> str:
 
 
 def link_ends(links: DataFrame) -> DataFrame:
-    """Both ends of every record, stacked: (trace_id, host, role, node, time)."""
-    src = links.select("trace_id", F.col("src_host").alias("host"), F.lit("src").alias("role"), "node", "time")
-    dst = links.select("trace_id", F.col("dst_host").alias("host"), F.lit("dst").alias("role"), "node", "time")
-    return src.unionByName(dst)
+    """Both ends of every record, stacked: (trace_id, host, role, node, time); one scan."""
+    ends = F.array(F.struct(F.col("src_host").alias("host"), F.lit("src").alias("role")),
+                   F.struct(F.col("dst_host").alias("host"), F.lit("dst").alias("role")))
+    return (links.select("trace_id", "node", "time", F.explode(ends).alias("_e"))
+                 .select("trace_id", F.col("_e.host").alias("host"), F.col("_e.role").alias("role"), "node", "time"))

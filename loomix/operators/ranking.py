@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from loomix.session import work_dir
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str | None = "rank") -> DataFrame:
     """The first k rows in ``order``; optionally numbered 1..k (numbering runs on k rows only)."""
@@ -54,8 +56,13 @@ def index_by_frequency(df: DataFrame, value_col: str, idx_col: str = "idx", coun
 
     Counting is a partial aggregate; numbering the distinct values is a
     distributed global row number, so even a column with very many distinct
-    values is never numbered in a single task.
+    values is never numbered in a single task.  The counts are computed
+    eagerly (checkpointed) when this is called.
     """
     counts = df.where(F.col(value_col).isNotNull()).groupBy(value_col).agg(F.count(F.lit(1)).alias(count_col))
+    # the numbering reads the counts twice; checkpointing them (one row per distinct value) into
+    # the shared folder keeps the input to a single scan
+    work_dir(df.sparkSession)
+    counts = counts.checkpoint(eager=True)
     numbered = global_row_number(counts, [F.col(count_col).desc(), F.col(value_col).asc()], "_rn")
     return numbered.withColumn(idx_col, (F.col("_rn") - 1).cast("double")).drop("_rn")
