@@ -163,3 +163,27 @@ def test_consumer_resumes_without_gaps_and_saves_next_offsets(spark):
     consumed = [r for r in got]
     windows = read_batches(spark, os.path.join(out, "windows"))
     assert windows.count() == 2 * len(consumed)
+
+
+def test_ledger_ranges_rise_without_overlap_over_batches(spark):
+    import datetime as dt
+    t0 = dt.datetime(2026, 3, 1)
+    work = tempfile.mkdtemp(prefix="ledger-")
+    src, out, ck = (os.path.join(work, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    for i in range(3):  # three files of increasing offsets in two partitions, one file per batch
+        _drop(spark, src, [("t", p, o, None, "x", t0) for p in (0, 1) for o in range(10 * i, 10 * i + 10) if o % 3],
+              f"f{i}")
+    schema = spark.read.parquet(os.path.join(src, "f0")).schema
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true") \
+                  .option("maxFilesPerTrigger", "1").parquet(src)
+    jobs.run(jobs.offset_ledger(stream, out, ck))
+    ledger = sorted(tuple(r) for r in read_batches(spark, out).select(
+        "topic", "partition", "batch_id", "from_offset", "until_offset").collect())
+    assert len({r[2] for r in ledger}) == 3
+    for p in (0, 1):
+        ranges = [(a, b) for t, q, _, a, b in ledger if q == p]
+        assert all(x[1] <= y[0] for x, y in zip(ranges, ranges[1:]))
+        offsets = [o for o in range(30) if o % 3]
+        assert all(sum(a <= o < b for a, b in ranges) == 1 for o in offsets)
+        assert (ranges[0][0], ranges[-1][1]) == (min(offsets), max(offsets) + 1)
