@@ -22,6 +22,12 @@ def text_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger:
     return reader.text(folder)
 
 
+def socket_lines(spark: SparkSession, host: str, port: int) -> DataFrame:
+    """Lines read from a text server at ``host:port`` (column ``value``); for demonstrations, not
+    fault-tolerant (the socket source cannot replay after a failure)."""
+    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+
+
 def read_delimited(spark: SparkSession, path: str, schema: str, sep: str = ",", strict: bool = True) -> DataFrame:
     """Delimited text with a known schema; ``strict`` fails on a malformed line."""
     return (spark.read.schema(schema).option("sep", sep).option("ignoreLeadingWhiteSpace", "true")

@@ -37,12 +37,19 @@ def run(writer: DataStreamWriter, trigger: str = "available_now") -> StreamingQu
 
 
 def running_word_count(records: DataFrame, out_root: str, checkpoint: str, as_text: bool = False,
-                       text_col: str = "value") -> DataStreamWriter:
+                       text_col: str = "value", changes_only: bool = False) -> DataStreamWriter:
     """Running word totals; every batch writes the complete table of totals into its own folder.
 
-    ``as_text`` writes ``word,cnt`` lines instead of Parquet rows.
+    ``as_text`` writes ``word,cnt`` lines instead of Parquet rows.  With
+    ``changes_only`` a batch writes only the words whose totals changed
+    (update mode), and readers take the newest total per word
+    (``sinks.compact_changelog``): for vocabularies too large to rewrite
+    every batch.
     """
     totals = running_word_counts(records, text_col)
+    if changes_only:
+        return (totals.writeStream.outputMode("update").foreachBatch(parquet_batches(out_root))
+                      .option("checkpointLocation", checkpoint))
     if as_text:
         sink = text_batches(out_root, lambda b: b.select(
             F.concat(F.col("word"), F.lit(","), F.col("cnt").cast("string")).alias("value")))

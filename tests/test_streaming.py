@@ -187,3 +187,20 @@ def test_ledger_ranges_rise_without_overlap_over_batches(spark):
         offsets = [o for o in range(30) if o % 3]
         assert all(sum(a <= o < b for a, b in ranges) == 1 for o in offsets)
         assert (ranges[0][0], ranges[-1][1]) == (min(offsets), max(offsets) + 1)
+
+
+def test_running_totals_as_changes_compact_to_the_same_totals(spark):
+    import datetime as dt
+    from loomix.streaming.sinks import compact_changelog
+    t0 = dt.datetime(2026, 3, 1)
+    work = tempfile.mkdtemp(prefix="changes-")
+    src, out, ck = (os.path.join(work, n) for n in ("src", "out", "ck"))
+    os.makedirs(src)
+    _drop(spark, src, [("t", 0, 1, None, "a b a", t0)], "f1")
+    schema = spark.read.parquet(os.path.join(src, "f1")).schema
+    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    jobs.run(jobs.running_word_count(stream(), out, ck, changes_only=True))
+    _drop(spark, src, [("t", 0, 2, None, "b c", t0)], "f2")
+    jobs.run(jobs.running_word_count(stream(), out, ck, changes_only=True))
+    assert dict(rows(compact_changelog(read_batches(spark, out), ["word"]))) == {"a": 2, "b": 2, "c": 1}
+    assert read_batches(spark, out).where("batch_id = 1").count() == 2  # only b and c changed
