@@ -9,6 +9,7 @@ resumes from the last committed batch.
 from __future__ import annotations
 
 import os
+import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,9 +216,9 @@ def per_batch(records: DataFrame, out_root: str, checkpoint: str, what: str, pre
     write = parquet_batches(out_root, transform)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        if what == "preview":
-            print(f"batch {batch_id}")
-            transform(batch).show(preview_rows, truncate=40)
+        if what == "preview":  # shown on stderr; at most preview_rows rows reach the driver
+            head = transform(batch).toPandas()
+            sys.stderr.write(f"batch {batch_id}\n{head.to_string(max_colwidth=40)}\n")
         write(batch, batch_id)
 
     return records.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
