@@ -41,7 +41,11 @@ def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_snapshots_to_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Running totals written as ``word,cnt`` text snapshots, one folder per batch; the last one parsed back."""
+    """Running totals written as ``word,cnt`` text snapshots, one folder per batch; the last one parsed back.
+
+    Text lines cannot hold a word with a line break; the Parquet snapshots of
+    ``stream_running_word_count`` have no such limit.
+    """
     out, ck = _job(spark, "word-snapshots")
     jobs.run(jobs.running_word_count(_records(spark, folder), out, ck, as_text=True))
     lines = read_last_batch(spark, out, "text")
