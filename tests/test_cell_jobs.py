@@ -59,3 +59,12 @@ def test_number_range_is_inclusive(spark):
     from loomix.sources.collections import number_range
     got = number_range(spark, 1, 100).agg({"n": "sum"}).first()[0]
     assert got == 5050
+
+
+def test_cells_from_records_collapse_copies_and_keep_greatest_value(spark):
+    from loomix.operators.cells import cells_from_records
+    people = spark.createDataFrame([(1, "ann", 30, None), (1, "ann", 30, None), (1, "bea", None, "Oslo"), (None, "x", 1, "y")],
+                                   "id bigint, name string, age bigint, city string")
+    got = sorted(tuple(r) for r in cells_from_records(people, "id", "base_info", ["name", "age", "city"], 1).collect())
+    assert got == [("1", "base_info", "age", 1, "30"), ("1", "base_info", "city", 1, "Oslo"),
+                   ("1", "base_info", "name", 1, "bea")]

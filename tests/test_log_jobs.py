@@ -51,3 +51,8 @@ def test_daily_report_ignores_session_time_zone(spark, sf001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert_same(got, duck(sf001, aj.DAILY_ACCESS_REPORT_SQL))
+
+
+def test_status_is_bound_as_a_value(spark, sf001):
+    assert aj.status_code_lookup(spark, sf001, "404' OR '1'='1").count() == 0
+    assert aj.status_code_lookup(spark, sf001, "200").count() > 0
