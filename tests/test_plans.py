@@ -80,3 +80,14 @@ def test_global_row_number_matches_a_single_task_numbering(spark):
     got = {(r.g, r.v): r.rn for r in global_row_number(df, order, "rn", partitions=7).collect()}
     want = {(r.g, r.v): r.rn for r in df.withColumn("rn", F.row_number().over(Window.orderBy(*order))).collect()}
     assert got == want
+
+
+def test_indexing_empty_and_all_null_columns(spark):
+    from loomix.operators.ranking import index_by_frequency
+    empty = spark.createDataFrame([], "label string")
+    nulls = spark.createDataFrame([(None,), (None,)], "label string")
+    assert index_by_frequency(empty, "label").count() == 0
+    assert index_by_frequency(nulls, "label").count() == 0
+    ties = spark.createDataFrame([("b",), ("a",), ("c",), ("c",)], "label string")
+    assert [(r.label, r.idx) for r in index_by_frequency(ties, "label").orderBy("idx").collect()] == \
+        [("c", 0.0), ("a", 1.0), ("b", 2.0)]
