@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.llm import exact_copies, language, mixture, quality, repeated_lines, repeated_passages, unigram_pieces
+from loomix.llm import (
+    exact_copies, language, mixture, neighbours, quality, repeated_lines, repeated_passages, shingle_links, unigram_pieces,
+)
 from loomix.sources.tables import read_table
 
 MIX_WEIGHTS = [3.0, 1.0, 2.0]
@@ -57,3 +59,13 @@ def token_ids(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines of three-line windows that start earlier in the corpus."""
     return repeated_lines.remove_repeated_lines(read_table(spark, folder, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth vector."""
+    return neighbours.nearest_neighbours(read_table(spark, folder, "embeddings"), every=100, k=10)
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word n-grams."""
+    return shingle_links.link_documents(read_table(spark, folder, "documents"), words=3, least=0.9)

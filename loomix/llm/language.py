@@ -16,7 +16,7 @@ def _likeliest(model, chances: np.ndarray) -> dict[str, pa.Array]:
             "unsure": pa.array(score < model.least)}
 
 
-def identify_language(docs: DataFrame, per_label: int = 500) -> DataFrame:
+def identify_language(docs: DataFrame, per_label: int = 500, carry: bool = False) -> DataFrame:
     """Predict each text's language among those that ``lang`` names.
 
     Trains on documents with a non-null lang outside the held-out fold,
@@ -24,17 +24,21 @@ def identify_language(docs: DataFrame, per_label: int = 500) -> DataFrame:
     ``docs`` needs doc_id, text and lang; other columns are ignored.
 
     Returns one row per input row: doc_id, held_out, lang_pred, score (0 to 1)
-    and rejected.  A text that is null or has no letter is ``und`` with score 0
-    and rejected.  Other texts are rejected where the score is below the
-    confidence that calibration found for right predictions.  If no document has
-    a language, every text is ``und``.
+    and rejected, with ``carry`` also row, a struct of all columns of ``docs``.  A text
+    that is null or has no letter is ``und`` with score 0 and rejected.  Other texts
+    are rejected where the score is below the confidence that calibration found for
+    right predictions.  If no document has a language, every text is ``und``.
     """
     model = fit(docs, docs.select("doc_id", F.col("lang").alias("label")), per_label)
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    rows = docs.select("doc_id", "text", readable.alias("readable"))
-    scored = (rows.select("doc_id", F.lit(False).alias("readable"), F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("unsure"))
-              if model is None else apply_model(rows, model, ["doc_id", "readable"], _likeliest, "lang_pred string, score double, unsure boolean"))
+    kept = ["doc_id", "readable", *(["row"] if carry else [])]
+    rows = docs.select("doc_id", "text", readable.alias("readable"), F.struct(*docs.columns).alias("row")).select(*kept, "text")
+    if model is None:
+        scored = rows.select(F.lit(False).alias("readable"), *(c for c in kept if c != "readable"),
+                             F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("unsure"))
+    else:
+        scored = apply_model(rows, model, kept, _likeliest, "lang_pred string, score double, unsure boolean")
     return scored.select("doc_id", (fold_of("doc_id") == 2).alias("held_out"),
                          F.when(F.col("readable"), F.col("lang_pred")).otherwise(F.lit("und")).alias("lang_pred"),
                          F.when(F.col("readable"), F.col("score")).otherwise(F.lit(0.0)).alias("score"),
-                         (~F.col("readable") | F.col("unsure")).alias("rejected"))
+                         (~F.col("readable") | F.col("unsure")).alias("rejected"), *kept[2:])

@@ -106,3 +106,22 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, epoch
     return (placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
                   .select("doc_id", "size", "source", "source_size", "target",
                           (rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))).cast("long").alias("taken")))
+
+
+def take_mix(docs: DataFrame, weights: list[float], share: float = 1.0, epochs: int = 2, seed: int = 0) -> DataFrame:
+    """The documents of a mix (see ``mix_sources``), with the columns of ``docs``.
+
+    A document comes as often as the mix takes it.  A copy that is taken in part
+    ends after the last word taken.  Documents without words aren't in a mix.
+    """
+    names = docs.columns
+    rows = docs.select(F.struct(*names).alias("row"), F.xxhash64(*names).alias("uid"))
+    told = docs.select(F.xxhash64(*names).alias("doc_id"), "text", "source")
+    # equal rows have one id here and are taken equally often
+    plan = (mix_sources(told, weights, share, epochs, seed).groupBy(F.col("doc_id").alias("uid"))
+            .agg(F.max("taken").alias("taken"), F.max("size").alias("size")).where("taken > 0"))
+    copies = rows.join(plan, "uid").withColumn(
+        "words", F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")))
+    begun = F.expr(r"array_join(slice(regexp_extract_all(row.text, r'[\x20\x09-\x0D]*[^\x20\x09-\x0D]+', 0), 1, int(words)), '')")
+    text = F.when(F.col("words") < F.col("size"), begun).otherwise(F.col("row.text"))
+    return copies.select(*[text.alias("text") if name == "text" else F.col("row").getField(name).alias(name) for name in names])

@@ -22,7 +22,7 @@ _KEPT = """
 """
 
 
-def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, lines: int = 3, carry: bool = False) -> DataFrame:
     """Remove every line covered by a window of ``lines`` lines that also starts earlier.
 
     Earlier means a smaller doc_id (null last), or the same document and an
@@ -32,7 +32,7 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
     them all.  Windows are judged on the input, not on what is left.
 
     Returns one row per input row: doc_id, n_lines, n_removed and text (the kept
-    lines).  A null text stays null with 0 lines; an empty text is one empty
+    lines), with ``carry`` also row, a struct of all columns of ``docs``.  A null text stays null with 0 lines; an empty text is one empty
     line.  Rows with equal doc_id and text are one document; rows with equal
     doc_id and other texts are told apart by a hash of the text.
     """
@@ -47,10 +47,11 @@ def remove_repeated_lines(docs: DataFrame, lines: int = 3) -> DataFrame:
                     .where("first < last").select("a", "b", "first"))
     starts = (windows.join(first, ["a", "b"]).where("place > first")
                      .groupBy("uid").agg(F.collect_set("line").alias("starts")))
-    found = rows.join(starts, "uid", "left").withColumn("lines", F.split("text", "\n"))
+    whole = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("uid"), F.struct(*docs.columns).alias("row")) if carry else rows
+    found = whole.join(starts, "uid", "left").withColumn("lines", F.split("text", "\n"))
     kept = F.when(F.col("starts").isNull(), F.col("lines")).otherwise(F.expr(_KEPT.format(k=lines)))
     n = F.when(F.col("text").isNull(), 0).otherwise(F.size("lines"))
     return (found.withColumn("kept", kept)
                  .select("doc_id", n.cast("long").alias("n_lines"),
                          (n - F.when(F.col("text").isNull(), 0).otherwise(F.size("kept"))).cast("long").alias("n_removed"),
-                         F.array_join("kept", "\n").alias("text")))
+                         F.array_join("kept", "\n").alias("text"), *(["row"] if carry else [])))
