@@ -50,3 +50,14 @@ def ws_fields(c: Column | str) -> Column:
 def lower_ws_tokens(c: Column | str) -> Column:
     """Lower-case text, split into maximal runs of non-white-space characters."""
     return split_nonempty(F.lower(_col(c)), WHITESPACE_RUN)
+
+
+def to_line(c: Column) -> Column:
+    """The text on one line: backslashes and line breaks become escapes."""
+    return F.replace(F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("\n"), F.lit("\\n")), F.lit("\r"), F.lit("\\r"))
+
+
+def from_line(c: Column) -> Column:
+    """Undo ``to_line``; an escaped backslash is never taken for the start of another escape."""
+    parts = F.transform(F.split(c, r"\\\\"), lambda x: F.replace(F.replace(x, F.lit("\\n"), F.lit("\n")), F.lit("\\r"), F.lit("\r")))
+    return F.array_join(parts, "\\")

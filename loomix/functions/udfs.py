@@ -32,14 +32,14 @@ def register(spark: SparkSession) -> None:
     spark.udf.register("row_count", row_count)
 
 
-def count_and_length(spark: SparkSession, df: DataFrame, col: str, salts: int = 64) -> DataFrame:
+def count_and_length(spark: SparkSession, df: DataFrame, col: str) -> DataFrame:
     """(col, n, len): rows per value (null is a group) and the value's length, through the registered functions.
 
-    The aggregate runs per (value, salt) and the partial counts are summed
+    The aggregate runs per value and input partition, and the partial counts are summed
     per value, which is the aggregate's merge step.
     """
     register(spark)
-    salted = df.select(F.col(col).alias("name"), F.pmod(F.spark_partition_id(), F.lit(salts)).alias("salt"))
+    salted = df.select(F.col(col).alias("name"), F.spark_partition_id().alias("salt"))
     return spark.sql(
         """
         SELECT name, n, name_length(name) AS len FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,7 +58,7 @@ def _tail_sums(per_score: DataFrame, score: str, width: float) -> DataFrame:
 
 
 def auc_and_best_f1(df: DataFrame, score: str, positive, bucket_width: float = 1024.0) -> DataFrame:
-    """One row: exact ROC AUC (ties count one half), best F1 over thresholds and the counts.
+    """One row: exact ROC AUC (ties count one half; null if all rows are of one class), best F1 over thresholds and the counts.
 
     Predicting positive when ``score >= t`` for each distinct score t; best
     F1 ties go to the largest threshold.  ``positive`` is a boolean column.
@@ -74,8 +76,66 @@ def auc_and_best_f1(df: DataFrame, score: str, positive, bucket_width: float = 1
     f1 = F.when(F.col("pos_ge") + F.col("neg_ge") > 0,
                 2 * F.col("pos_ge") / (F.col("pos_ge") + F.col("neg_ge") + F.col("P"))).otherwise(0.0)
     agg = j.agg(
-        (F.sum(F.col("pos") * (neg_below + 0.5 * F.col("neg"))) / (F.first("P") * F.first("N"))).alias("auc"),
+        (F.sum(F.col("pos").cast("double") * (neg_below + 0.5 * F.col("neg"))) 
+         / F.nullif(F.first("P").cast("double") * F.first("N"), F.lit(0.0))).alias("auc"),
         F.max(F.struct(f1.alias("f1"), F.col("s").cast("double").alias("t"))).alias("_best"),
         F.first("P").alias("n_pos"), F.first("N").alias("n_neg"))
     return agg.select("auc", F.col("_best.t").alias("best_threshold"), F.col("_best.f1").alias("best_f1"),
                       F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"))
+
+
+def chi_square_tail(x: float, dof: int) -> float:
+    """The chance that a chi-square variable with ``dof`` degrees of freedom is above ``x``.
+
+    The regularised upper incomplete gamma function, by its series below the mean
+    and by its continued fraction above.
+    """
+    a, x = dof / 2, x / 2
+    if dof == 0 or x <= 0:
+        return 1.0
+    scale = math.exp(a * math.log(x) - x - math.lgamma(a))
+    if x < a + 1:
+        term = total = 1 / a
+        n = a
+        while term > total * 1e-16:
+            n += 1
+            term *= x / n
+            total += term
+        return max(0.0, 1 - total * scale)
+    tiny = 1e-300
+    b = x + 1 - a
+    c, d = 1 / tiny, 1 / b
+    out, i = d, 0
+    while True:
+        i += 1
+        step = -i * (i - a)
+        b += 2
+        d = 1 / (step * d + b or tiny)
+        c = b + step / c or tiny
+        out *= c * d
+        if abs(c * d - 1) < 1e-15:
+            return out * scale
+
+
+def chi_square_by_slot(points: DataFrame) -> DataFrame:
+    """Pearson's chi-square of each slot of ``features``, its values as categories, against ``label``.
+
+    (slot, chi2, dof, p_value).  The counts are partial aggregates, so a slot may have
+    any number of values; one row a slot reaches the driver for its p-value.
+    """
+    cells = (points.select("label", F.posexplode("features").alias("slot", "value"))
+                   .groupBy("slot", "value", "label").agg(F.count(F.lit(1)).cast("double").alias("n")))
+    work_dir(points.sparkSession)
+    cells = cells.checkpoint()
+    values = cells.groupBy("slot", "value").agg(F.sum("n").alias("of_value"))
+    labels = cells.groupBy("slot", "label").agg(F.sum("n").alias("of_label"))
+    share = F.sum(F.col("n") * F.col("n") / (F.col("of_value") * F.col("of_label")))
+    sums = (cells.join(values, ["slot", "value"]).join(labels, ["slot", "label"])
+                 .groupBy("slot").agg(share.alias("share"), F.sum("n").alias("n")))
+    sizes = values.groupBy("slot").agg(F.count(F.lit(1)).alias("values")).join(
+        labels.groupBy("slot").agg(F.count(F.lit(1)).alias("labels")), "slot")
+    found = []
+    for r in sums.join(sizes, "slot").collect():
+        chi2, dof = r["n"] * (r["share"] - 1), (r["values"] - 1) * (r["labels"] - 1)
+        found.append((r["slot"], max(0.0, chi2), dof, chi_square_tail(chi2, dof)))
+    return points.sparkSession.createDataFrame(found, "slot int, chi2 double, dof int, p_value double")

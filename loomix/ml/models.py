@@ -7,7 +7,8 @@ driver is only the fitted parameters, whose size is set by the model
 
 from __future__ import annotations
 
-import logging
+import os
+import sys
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
@@ -21,12 +22,15 @@ from loomix.functions.vectors import to_array, to_vector
 from loomix.ml.metrics import rmse
 from loomix.session import work_dir
 
-log = logging.getLogger(__name__)
 
+def report(text: str) -> None:
+    """Show a line about a fitted model without touching standard output."""
+    sys.stderr.write(text.rstrip() + "\n")
 
-def als_test_rmse(spark: SparkSession, train: DataFrame, test: DataFrame, seed: int = 42,
+
+def als_test_rmse(spark: SparkSession, train: DataFrame, test: DataFrame, keep: str, seed: int = 42,
                   max_iter: int = 5, reg: float = 0.01) -> DataFrame:
-    """(model, rmse, n_test) for an explicit and an implicit factorisation model.
+    """(model, rmse, n_test) for an explicit and an implicit factorisation model, each saved as ``keep``/name.
 
     Test rows whose user or movie is unseen in training get no prediction
     and are dropped (``coldStartStrategy='drop'``).  ALS cuts its lineage by
@@ -42,6 +46,7 @@ def als_test_rmse(spark: SparkSession, train: DataFrame, test: DataFrame, seed:
                   implicitPrefs=implicit, coldStartStrategy="drop", seed=seed,
                   numUserBlocks=blocks, numItemBlocks=blocks)
         model = als.fit(train)
+        model.save(os.path.join(keep, name))
         scored = rmse(model.transform(test), "rating", "prediction")
         row = scored.select(F.lit(name).alias("model"), "rmse", F.col("n").alias("n_test"))
         out = row if out is None else out.unionByName(row)
@@ -80,7 +85,7 @@ def decision_tree(train: DataFrame, test: DataFrame, max_categories: int = 4, se
         IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels),
     ]
     model = Pipeline(stages=stages).fit(train.withColumn("_x", to_vector("features")))
-    log.info("decision tree:\n%s", model.stages[2].toDebugString)
+    report(model.stages[2].toDebugString)
     scored = model.transform(test.withColumn("_x", to_vector("features")))
     return scored.select("features", "label", "predicted_label")
 
@@ -93,7 +98,9 @@ def logistic_regression(train: DataFrame, max_iter: int = 10, reg: float = 0.3,
     model = Pipeline(stages=stages).fit(train.withColumn("_x", to_vector("features")))
     fitted = model.stages[1]
     summary = fitted.summary
-    log.info("coefficients %s intercept %s training AUC %s", fitted.coefficients, fitted.intercept, summary.areaUnderROC)
+    best = summary.fMeasureByThreshold.orderBy(F.desc("F-Measure"), F.desc("threshold")).first()
+    report(f"coefficients {fitted.coefficients} intercept {fitted.intercept} training area under ROC {summary.areaUnderROC:.4f}")
+    report(f"best training F-measure {best['F-Measure']:.4f} at threshold {best['threshold']:.4f}")
     return model
 
 

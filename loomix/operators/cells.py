@@ -84,6 +84,12 @@ def latest_cells(store: DataFrame) -> DataFrame:
                                               F.col("_w.value").alias("value"))
 
 
+def newest_puts(puts: DataFrame) -> DataFrame:
+    """The newest version of every cell straight from its puts: the highest version, as the last batch left it."""
+    w = F.max(F.struct("version", "batch_no", "value")).alias("_w")
+    return puts.groupBy(*CELL).agg(w).select(*CELL, F.col("_w.version").alias("version"), F.col("_w.value").alias("value"))
+
+
 def lookup(latest: DataFrame, requests: DataFrame) -> DataFrame:
     """Answer get requests against the newest cells.
 
@@ -112,10 +118,12 @@ def rows_of(store: DataFrame, family: str, text_fields: list[str], int_fields: l
     """One row per row key with cells in ``family``: the newest value of each named qualifier.
 
     A single aggregation pivots the long table; integer fields are stripped
-    and parsed, malformed text gives null.
+    and parsed, malformed text gives null.  ``store`` may also be the puts themselves,
+    with their batch_no.
     """
     fam = store.where(F.col("family") == family)
-    newest = lambda q: F.max(F.when(F.col("qualifier") == q, F.struct("version", "value")))["value"]
+    order = [c for c in ("version", "batch_no", "value") if c in store.columns]
+    newest = lambda q: F.max(F.when(F.col("qualifier") == q, F.struct(*order)))["value"]
     out = fam.groupBy("row_key").agg(*[newest(q).alias(q) for q in text_fields + int_fields])
     return out.select("row_key", *[F.col(q) for q in text_fields],
                       *[parse_int(strip_ws(F.col(q))).alias(q) for q in int_fields])

@@ -32,10 +32,10 @@ def start_positions(records: DataFrame, saved: DataFrame, default: str = "latest
 
 
 def records_from(records: DataFrame, starts: DataFrame) -> DataFrame:
-    """Records at or above their partition's start offset.
+    """Records at or above their partition's start offset; a partition without one is read from its first record.
 
     ``starts`` has one row per partition: the join is small on that side and
     adaptive execution broadcasts it once its measured size is known.
     """
-    return (records.join(starts.select("topic", "partition", "start"), ["topic", "partition"], "inner")
-                   .where(F.col("offset") >= F.col("start")).drop("start"))
+    return (records.join(starts.select("topic", "partition", "start"), ["topic", "partition"], "left")
+                   .where(F.col("start").isNull() | (F.col("offset") >= F.col("start"))).drop("start"))

@@ -3,7 +3,7 @@ deletes anything it did not create in the same call."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -14,9 +14,20 @@ def write_pairs_as_text(df: DataFrame, key_col: str, value_col: str, target: str
 
 
 def write_csv(df: DataFrame, target: str, header: bool, mode: str) -> None:
-    """CSV files; nulls are empty fields, fields with commas or quotes are quoted."""
+    """CSV files that ``read_csv`` gives back unchanged; nulls are empty fields, empty texts are quoted.
+
+    One task reads a whole file back, as fields may hold line breaks, so large results
+    are split into files of a million rows.
+    """
     (df.write.mode(mode).option("header", str(header).lower()).option("nullValue", "")
-       .option("emptyValue", '""').csv(target))
+       .option("emptyValue", '""').option("escape", '"').option("ignoreLeadingWhiteSpace", "false")
+       .option("ignoreTrailingWhiteSpace", "false").option("maxRecordsPerFile", "1000000").csv(target))
+
+
+def read_csv(spark: SparkSession, path: str, schema: str, header: bool) -> DataFrame:
+    """Read what ``write_csv`` wrote."""
+    return (spark.read.schema(schema).option("header", str(header).lower()).option("escape", '"').option("multiLine", "true").option("lineSep", "\n")
+                 .option("nullValue", "\u0000").csv(path))
 
 
 def write_parquet_files(df: DataFrame, target: str, n_files: int, mode: str = "errorifexists") -> None:

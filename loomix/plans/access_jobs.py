@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loomix.operators.access import daily_report, split_request
 from loomix.operators.ranking import top_k_per_group
-from loomix.sources.lines import parse_access
+from loomix.sources.lines import is_json_object, parse_access
 from loomix.sources.tables import read_table
 
 VALID = "json_valid(line) AND json_type(line) = 'OBJECT'"
@@ -39,7 +39,8 @@ def access_json_schema(spark: SparkSession, folder: str) -> DataFrame:
     per-field types are merged by ``schema_of_variant_agg``, an aggregate with
     a partial step; only (field, type) pairs are shuffled.
     """
-    raw = read_table(spark, folder, "access_raw").select("line")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # a line may repeat a member name
+    raw = read_table(spark, folder, "access_raw").select("line").where(is_json_object(F.col("line")))
     parsed = raw.select(F.try_parse_json("line").alias("v")).where(F.col("v").isNotNull())
     # exploding a variant yields keyed entries only for an object (array elements have no key)
     fields = spark.sql("SELECT e.key AS field, e.value AS value FROM {t} AS t, LATERAL variant_explode(t.v) AS e "

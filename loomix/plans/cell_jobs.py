@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.operators.cells import (
-    apply_deletes, apply_puts, cells_from_records, latest_cells, lookup, retain_versions, rows_of,
+    apply_deletes, apply_puts, cells_from_records, lookup, newest_puts, retain_versions, rows_of,
 )
 from loomix.operators.ranking import index_by_frequency
+from loomix.session import new_folder
 from loomix.sources.lines import parse_people
 from loomix.sources.tables import read_table
 
@@ -45,10 +48,18 @@ def cell_store(spark: SparkSession, folder: str, max_versions: int = 3) -> DataF
     return retain_versions(apply_puts(read_table(spark, folder, "cell_puts")), max_versions)
 
 
-def cell_store_sync(spark: SparkSession, folder: str, max_versions: int = 3) -> DataFrame:
-    """Whole job: apply put batches, keep three versions per cell, then apply delete requests."""
+def cell_store_sync(spark: SparkSession, folder: str, max_versions: int = 3, target: str | None = None) -> DataFrame:
+    """Whole job: apply put batches, keep three versions per cell, answer get requests, then apply delete requests.
+
+    Writes the answers to ``target``/answers and the final store to ``target``/cells
+    (by default in a new folder under the shared work folder) and returns the store.
+    """
+    target = target or new_folder(spark, "cell-store")
+    requests = read_table(spark, folder, "cell_requests")
+    cells_lookup(spark, folder).write.parquet(os.path.join(target, "answers"))
     kept = retain_versions(apply_puts(read_table(spark, folder, "cell_puts")), max_versions, rank_col="_rank")
-    return apply_deletes(kept, read_table(spark, folder, "cell_requests"))
+    apply_deletes(kept, requests).write.parquet(os.path.join(target, "cells"))
+    return spark.read.parquet(os.path.join(target, "cells"))
 
 
 CELL_STORE_SYNC_SQL = "WITH" + STORE_CTE + """,
@@ -69,8 +80,9 @@ WHERE NOT EXISTS (SELECT 1 FROM d WHERE d.family IS NULL AND d.row_key = s.row_k
 
 def cells_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """Answer get requests with the newest version of every matching cell."""
-    latest = latest_cells(apply_puts(read_table(spark, folder, "cell_puts")))
-    return lookup(latest, read_table(spark, folder, "cell_requests"))
+    requests = read_table(spark, folder, "cell_requests")
+    asked = requests.where("op = 'get'").select("row_key").distinct()
+    return lookup(newest_puts(read_table(spark, folder, "cell_puts").join(asked, "row_key", "left_semi")), requests)
 
 
 CELLS_LOOKUP_SQL = "WITH" + STORE_CTE + """,
@@ -86,8 +98,7 @@ WHERE g.op = 'get'
 
 def cells_latest_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Bulk scan: per row key the newest name, age (as an integer) and city."""
-    store = apply_puts(read_table(spark, folder, "cell_puts"))
-    return rows_of(store, "base_info", ["name", "city"], ["age"]).select("row_key", "name", "age", "city")
+    return rows_of(read_table(spark, folder, "cell_puts"), "base_info", ["name", "city"], ["age"]).select("row_key", "name", "age", "city")
 
 
 CELLS_LATEST_ROWS_SQL = "WITH" + STORE_CTE + """

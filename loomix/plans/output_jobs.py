@@ -16,7 +16,7 @@ from loomix.functions.text import ws_fields
 from loomix.functions.udfs import count_and_length
 from loomix.operators.catalog import ensure_database, ensure_table, insert_by_name, recreate_table, schema_ddl
 from loomix.operators.ranking import top_k_per_group
-from loomix.operators.sinks import append_parquet, write_csv, write_parquet_files
+from loomix.operators.sinks import append_parquet, read_csv, write_csv, write_parquet_files
 from loomix.session import new_folder
 from loomix.sources.lines import ACCESS_TEXT_FIELDS, PERSON_SCHEMA, parse_access, parse_people
 from loomix.sources.tables import read_table
@@ -39,7 +39,7 @@ def person_csv_export(spark: SparkSession, folder: str, target: str | None = Non
     target = target or new_folder(spark, "people-csv")
     people = parse_people(read_table(spark, folder, "person_json").select("line"))
     write_csv(people, target, header=False, mode="errorifexists")
-    return spark.read.schema(PERSON_SCHEMA).csv(target)
+    return read_csv(spark, target, PERSON_SCHEMA, header=False)
 
 
 PEOPLE_SQL = """
@@ -55,7 +55,7 @@ def person_csv_append(spark: SparkSession, folder: str, target: str | None = Non
     people = parse_people(read_table(spark, folder, "person_json").select("line"))
     for _ in range(runs):
         write_csv(people, target, header=True, mode="append")
-    return spark.read.schema(PERSON_SCHEMA).option("header", "true").csv(target)
+    return read_csv(spark, target, PERSON_SCHEMA, header=True)
 
 
 PERSON_CSV_APPEND_SQL = PEOPLE_SQL + " UNION ALL " + PEOPLE_SQL

@@ -3,23 +3,17 @@ encodings, chi-square selection, clustering and classification."""
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.ml.stat import ChiSquareTest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.functions.vectors import to_vector
 from loomix.ml.features import category_maps
-from loomix.ml.metrics import multiclass_summary
-from loomix.ml.models import decision_tree, gaussian_mixture, kmeans_centres, logistic_regression, score_logistic
+from loomix.ml.metrics import chi_square_by_slot, multiclass_summary
+from loomix.ml.models import decision_tree, gaussian_mixture, kmeans_centres, logistic_regression, report, score_logistic
 from loomix.operators.ranking import index_by_frequency
 from loomix.plans.rating_jobs import with_split
 from loomix.sources.lines import numeric_fields, parse_points
 from loomix.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 POINTS_CTE = """
 pf AS (SELECT line, list_transform(string_split(line, ','), lambda x: regexp_replace(x, '^\\s+|\\s+$', '', 'g')) AS p
        FROM point_lines),
@@ -104,15 +98,9 @@ FROM sv WHERE slot IN (SELECT slot FROM small)"""
 
 def chi_square_top_feature(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson chi-square test of each slot (as categories) against the label; the most dependent slot is selected."""
-    p = points(spark, folder)
-    index = index_by_frequency(p.select("label"), "label")
-    data = p.join(index.select("label", "idx"), "label").select(to_vector("features").alias("features"),
-                                                                F.col("idx").alias("y"))
-    res = ChiSquareTest.test(data, "features", "y", flatten=True)  # one row per slot
-    best = res.select(F.min(F.struct("pValue", "featureIndex"))["featureIndex"]).scalar()
-    return res.select(F.col("featureIndex").cast("int").alias("slot"), F.col("statistic").alias("chi2"),
-                      F.col("degreesOfFreedom").cast("int").alias("dof"), F.col("pValue").alias("p_value"),
-                      (F.col("featureIndex") == best).alias("selected"))
+    tests = chi_square_by_slot(points(spark, folder))
+    best = tests.select(F.min(F.struct("p_value", "slot"))["slot"]).scalar()
+    return tests.withColumn("selected", F.col("slot") == best)
 
 
 def kmeans_cost_fixed(spark: SparkSession, folder: str, centres: list[tuple] | None = None) -> DataFrame:
@@ -156,7 +144,7 @@ def decision_tree_points(spark: SparkSession, folder: str, seed: int = 42) -> Da
     train, test = _split(spark, folder, 0.3, seed)
     preds = decision_tree(train, test, max_categories=4, seed=seed)
     summary = multiclass_summary(preds, "label", "predicted_label").first()
-    log.info("decision tree test error %.4f", summary["error"])
+    report(f"decision tree test error {summary['error']:.4f}")
     return preds
 
 
@@ -166,7 +154,7 @@ def point_classifier_metrics(spark: SparkSession, folder: str, seed: int = 42) -
     return multiclass_summary(decision_tree(train, test, max_categories=4, seed=seed), "label", "predicted_label")
 
 
-# The two-class model drops this class, as the original exercise does.
+# The two-class model tells the other two classes apart, which are harder to separate.
 DROPPED_CLASS = "kind-a"
 
 

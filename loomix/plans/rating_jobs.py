@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loomix.ml.models import als_test_rmse
 from loomix.operators.relational import sorted_value_list
+from loomix.session import new_folder
 from loomix.sources.lines import integer_prefix_fields, parse_ratings, split_delimited
 from loomix.sources.tables import read_table
 
@@ -51,6 +52,13 @@ def delimited_dynamic_load(spark: SparkSession, folder: str, names: list[str] |
     return split_delimited(read_table(spark, folder, "rating_lines").select("line"), names, delimiter)[0]
 
 
+def delimited_dynamic_rejected(spark: SparkSession, folder: str, names: list[str] | None = None,
+                               delimiter: str = "::") -> DataFrame:
+    """The lines that ``delimited_dynamic_load`` sets aside, unchanged."""
+    names = names or ["user", "movie", "rating", "time"]
+    return split_delimited(read_table(spark, folder, "rating_lines").select("line"), names, delimiter)[1]
+
+
 DELIMITED_DYNAMIC_LOAD_SQL = """
 WITH p AS (SELECT string_split(line, '::') AS p FROM rating_lines)
 SELECT trim(p[1], ' ') AS "user", trim(p[2], ' ') AS movie, trim(p[3], ' ') AS rating, trim(p[4], ' ') AS time
@@ -121,13 +129,18 @@ SELECT sqrt(avg(power(rating - m, 2))) AS rmse, count(*)::BIGINT AS n
 FROM (SELECT rating::DOUBLE AS rating, avg(rating::DOUBLE) OVER (PARTITION BY movie_id) AS m FROM valid)"""
 
 
-def movie_ratings_als(spark: SparkSession, folder: str, test_share: float = 0.2, seed: int = 42) -> DataFrame:
-    """Whole job: split ratings, fit explicit and implicit factorisation models, report test RMSE of each."""
+def movie_ratings_als(spark: SparkSession, folder: str, test_share: float = 0.2, seed: int = 42,
+                      keep: str | None = None) -> DataFrame:
+    """Whole job: split ratings, fit explicit and implicit factorisation models, report test RMSE of each.
+
+    Both models are saved below ``keep``, a new folder under the shared work folder by default.
+    """
+    keep = keep or new_folder(spark, "recommenders")
     split = with_split(ratings(spark, folder), test_share, seed).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         train = split.where(F.col("split") == "train").drop("split")
         test = split.where(F.col("split") == "test").drop("split")
         # the two-row result is checkpointed to the shared folder so the cached input can be released
-        return als_test_rmse(spark, train, test, seed=seed).checkpoint(eager=True)
+        return als_test_rmse(spark, train, test, keep, seed=seed).checkpoint(eager=True)
     finally:
         split.unpersist()

@@ -4,7 +4,7 @@ Each function reads the table as a file stream, runs the job until the
 available input is consumed, and returns the job's output read back from
 its sink folders.  The job folders (outputs and checkpoints) are created
 under the shared work folder; against a live broker the same writers take
-a Kafka source instead (``loomix.sources.records.kafka_records``).
+a Kafka source instead (``loomix.sources.files.kafka_records``).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.functions.text import space_hyphen_tokens
+from loomix.functions.text import from_line, space_hyphen_tokens
 from loomix.operators.offsets import start_positions
 from loomix.session import new_folder, prefer_disk_backed_state
 from loomix.sources.tables import read_table, stream_table
@@ -23,44 +23,45 @@ from loomix.streaming.sinks import compact_changelog, read_batches, read_last_ba
 from loomix.streaming.transforms import panes_to_windows
 
 
-def _records(spark: SparkSession, folder: str) -> DataFrame:
+def _records(spark: SparkSession, folder: str, batch_bytes: int | None = None) -> DataFrame:
+    """The record stream; ``batch_bytes`` bounds what one batch reads of a backlog."""
     prefer_disk_backed_state(spark)
-    return stream_table(spark, folder, "stream_records")
+    return stream_table(spark, folder, "stream_records", max_bytes_per_trigger=batch_bytes)
 
 
-def _job(spark: SparkSession, label: str) -> tuple[str, str]:
-    root = new_folder(spark, label)
+def _job(spark: SparkSession, label: str, root: str | None = None) -> tuple[str, str]:
+    """Output and checkpoint folders; a job given the ``root`` of an earlier run resumes it."""
+    root = root or new_folder(spark, label)
     return os.path.join(root, "out"), os.path.join(root, "checkpoint")
 
 
-def stream_running_word_count(spark: SparkSession, folder: str) -> DataFrame:
+def stream_running_word_count(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None) -> DataFrame:
     """Running word totals over all record values; the final snapshot after the whole log."""
-    out, ck = _job(spark, "running-words")
-    jobs.run(jobs.running_word_count(_records(spark, folder), out, ck))
+    out, ck = _job(spark, "running-words", root)
+    jobs.run(jobs.running_word_count(_records(spark, folder, batch_bytes), out, ck))
     return read_last_batch(spark, out)
 
 
-def stream_snapshots_to_files(spark: SparkSession, folder: str) -> DataFrame:
+def stream_snapshots_to_files(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None) -> DataFrame:
     """Running totals written as ``word,cnt`` text snapshots, one folder per batch; the last one parsed back.
 
-    Text lines cannot hold a word with a line break; the Parquet snapshots of
-    ``stream_running_word_count`` have no such limit.
+    Line breaks and backslashes in a word are written as escapes (``\\n``, ``\\r``, ``\\\\``).
     """
-    out, ck = _job(spark, "word-snapshots")
-    jobs.run(jobs.running_word_count(_records(spark, folder), out, ck, as_text=True))
+    out, ck = _job(spark, "word-snapshots", root)
+    jobs.run(jobs.running_word_count(_records(spark, folder, batch_bytes), out, ck, as_text=True))
     lines = read_last_batch(spark, out, "text")
     pattern = r"^(.*),([0-9]+)$"  # the count follows the last comma; words may hold commas
-    return lines.select(F.regexp_extract("value", pattern, 1).alias("word"),
+    return lines.select(from_line(F.regexp_extract("value", pattern, 1)).alias("word"),
                         F.regexp_extract("value", pattern, 2).cast("bigint").alias("cnt"))
 
 
 def _windowed(spark: SparkSession, folder: str, label: str, size: str, slide: str | None = None,
-              tokenizer=None, top: bool = False, messages: bool = False) -> tuple[str, str, str]:
+              tokenizer=None, top: bool = False, messages: bool = False, publish=None) -> tuple[str, str, str]:
     root = new_folder(spark, label)
     changes, top_root, msg_root = (os.path.join(root, n) for n in ("changes", "top", "messages"))
     writer = jobs.windowed_word_count(_records(spark, folder), None if (top or messages) else changes,
                                       os.path.join(root, "checkpoint"), size, slide, tokenizer=tokenizer,
-                                      top_root=top_root if top else None, message_root=msg_root if messages else None)
+                                      top_root=top_root if top else None, message_root=msg_root if messages else None, publish=publish)
     jobs.run(writer)
     return changes, top_root, msg_root
 
@@ -86,13 +87,18 @@ def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120
 def stream_window_top5(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """The five most frequent tokens of each 5-second window, as last published for that window."""
     _, top_root, _ = _windowed(spark, folder, "window-top5", size, tokenizer=space_hyphen_tokens, top=True)
-    return jobs.latest_per_window(read_batches(spark, top_root)).drop("day")
+    schema = "window_start timestamp, window_end timestamp, rank int, word string, cnt bigint, batch_id int, day date"
+    return jobs.latest_per_window(read_batches(spark, top_root, schema=schema)).drop("day")
+
 
+def stream_window_json_messages(spark: SparkSession, folder: str, size: str = "1 second", publish=None) -> DataFrame:
+    """One JSON message (null key) per non-empty 1-second window: its word counts, as last published.
 
-def stream_window_json_messages(spark: SparkSession, folder: str, size: str = "1 second") -> DataFrame:
-    """One JSON message (null key) per non-empty 1-second window: its word counts, as last published."""
-    _, _, msg_root = _windowed(spark, folder, "window-messages", size, messages=True)
-    return jobs.latest_per_window(read_batches(spark, msg_root)).drop("day")
+    ``publish`` gets each batch's messages (key, payload) and sends them on.
+    """
+    _, _, msg_root = _windowed(spark, folder, "window-messages", size, messages=True, publish=publish)
+    schema = "window_start timestamp, window_end timestamp, key string, payload string, batch_id int, day date"
+    return jobs.latest_per_window(read_batches(spark, msg_root, schema=schema)).drop("day")
 
 
 def stream_window_records(spark: SparkSession, folder: str) -> DataFrame:

@@ -92,7 +92,7 @@ def word_count_text_export(spark: SparkSession, folder: str, target: str | None
     counts = word_counts(read_table(spark, folder, "text_lines").select("line"), "line")
     target = target or new_folder(spark, "word-counts")
     write_pairs_as_text(counts, "word", "cnt", target)
-    return spark.read.text(target)
+    return spark.read.text(target, lineSep="\n")  # a word may hold a carriage return
 
 
 WORD_COUNT_TEXT_EXPORT_SQL = """

@@ -28,12 +28,13 @@ ACCESS_TEXT_FIELDS = [
     "app_id", "app_name", "frontend_name", "log_type", "collect_type", "message", "msg_md5",
 ]
 ACCESS_SCHEMA = ", ".join([f"{f} string" for f in ACCESS_TEXT_FIELDS]
-                          + ["time_total bigint", "timestamp bigint", "tags array<string>"])
+                          + ["time_total bigint", "timestamp double", "tags array<string>"])
 
 
 def is_json_object(c: Column) -> Column:
-    """True when the text is one valid JSON object (truncated or non-object text gives false)."""
-    return F.json_object_keys(c).isNotNull()
+    """True when the text is one valid JSON object and nothing else (truncated or non-object text gives false)."""
+    alone = F.json_array_length(F.concat(F.lit("["), c, F.lit("]"))) == 1  # text after the object makes it invalid
+    return F.json_object_keys(c).isNotNull() & F.coalesce(alone, F.lit(False))
 
 
 def _split(valid: Column, df: DataFrame, parsed: list[Column], line_col: str, strict: bool) -> tuple[DataFrame, DataFrame]:
@@ -59,8 +60,11 @@ def parse_people(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def parse_access(df: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
-    """Access-log records: 34 fields by name (missing ones null) plus the ``keep`` columns."""
-    return parse_json_records(df, ACCESS_SCHEMA, line_col, keep)
+    """Access-log records: 34 fields by name (missing ones null) plus the ``keep`` columns.
+
+    ``timestamp`` may have a fraction in the log; the result has whole seconds.
+    """
+    return parse_json_records(df, ACCESS_SCHEMA, line_col, keep).withColumn("timestamp", F.floor("timestamp").cast("bigint"))
 
 
 def score_fields(df: DataFrame, line_col: str = "line") -> DataFrame:

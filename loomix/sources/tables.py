@@ -16,7 +16,8 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                 max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream: every file of the table is picked up once.
 
     A table stored as one file is matched through a one-file pattern, since a
@@ -27,6 +28,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     if os.path.isdir(path):
         return reader.parquet(path)
     # "x.parquet" -> "x.parque[t]": the same file, expressed as a pattern

@@ -10,15 +10,17 @@ from __future__ import annotations
 
 import os
 import sys
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from loomix.functions.text import to_line
 from loomix.operators.counting import word_counts
 from loomix.operators.offsets import records_from
 from loomix.operators.ranking import top_k_per_group
-from loomix.streaming.sinks import parquet_batches, read_batches, text_batches
+from loomix.streaming.sinks import batch_path, parquet_batches, read_batches, text_batches
 from loomix.streaming.transforms import (
     offset_buckets, offset_ranges, running_word_counts, window_records, windowed_word_counts,
 )
@@ -53,7 +55,7 @@ def running_word_count(records: DataFrame, out_root: str, checkpoint: str, as_te
                       .option("checkpointLocation", checkpoint))
     if as_text:
         sink = text_batches(out_root, lambda b: b.select(
-            F.concat(F.col("word"), F.lit(","), F.col("cnt").cast("string")).alias("value")))
+            F.concat(to_line(F.col("word")), F.lit(","), F.col("cnt").cast("string")).alias("value")))
     else:
         sink = parquet_batches(out_root)
     return (totals.writeStream.outputMode("complete").foreachBatch(sink)
@@ -122,7 +124,8 @@ def _merge_counts(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
 def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint: str, size: str,
                         slide: str | None = None, tokenizer=None, watermark: str | None = None,
                         top_root: str | None = None, top_k: int = 5,
-                        message_root: str | None = None) -> DataStreamWriter:
+                        message_root: str | None = None,
+                        publish: Callable[[DataFrame], None] | None = None) -> DataStreamWriter:
     """Event-time windowed word counts in update mode.
 
     Each batch appends the rows it changed to a changelog (folder per batch,
@@ -134,14 +137,19 @@ def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint
     Counts never decrease, so a window's new top k lies within its previous
     top k plus the words the batch changed, and its new message is its
     previous message updated by those words: both are maintained from their
-    own last publication, never from the full changelog.
+    own last publication, never from the full changelog.  ``publish`` gets each batch's
+    messages (key, payload), for example to send them to a topic
+    (``sources.files.publish_kafka``); a retried batch sends them again.
     """
     kwargs = {"tokenizer": tokenizer} if tokenizer else {}
     counts = windowed_word_counts(records, size, slide, watermark=watermark, **kwargs)
     write_changes = parquet_batches(changes_root) if changes_root else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+        if not (top_root or message_root):
+            write_changes(batch, batch_id)
+            return
+        batch = batch.persist()  # read for the windows touched and for their new counts
         if write_changes:
             write_changes(batch, batch_id)
         if top_root:
@@ -156,6 +164,9 @@ def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint
                     .select("window_start", "window_end", F.explode("m").alias("word", "cnt")))
             messages = window_messages(_merge_counts(batch, previous))
             parquet_batches(message_root, _with_day, partition_by=["day"])(messages, batch_id)
+            if publish:
+                sent = batch.sparkSession.read.parquet(batch_path(message_root, batch_id)) if not batch.isEmpty() else messages
+                publish(sent.select("key", "payload"))
         batch.unpersist()
 
     return (counts.writeStream.outputMode("update").foreachBatch(sink)
@@ -229,7 +240,8 @@ def fixed_starts(starts: DataFrame, path: str) -> DataFrame:
 
     Recomputing them on a restart would move a partition without a saved
     offset to the new end of the log and skip what arrived in between; after
-    the first start, progress belongs to the checkpoint.
+    the first start, progress belongs to the checkpoint.  A start that broke off
+    while writing leaves a folder without positions; they are then added to it.
     """
     spark = starts.sparkSession
     try:
@@ -237,7 +249,7 @@ def fixed_starts(starts: DataFrame, path: str) -> DataFrame:
     except Exception as exc:  # first start: nothing written yet
         if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
             raise
-    starts.select("topic", "partition", "start").write.parquet(path)
+    starts.select("topic", "partition", "start").write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

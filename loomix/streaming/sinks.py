@@ -30,6 +30,8 @@ def parquet_batches(root: str, transform: Callable[[DataFrame], DataFrame] | Non
     optionally partitioned (e.g. by day, so later reads can prune)."""
     def write(batch: DataFrame, batch_id: int) -> None:
         out = transform(batch) if transform else batch
+        if partition_by:  # a range per task: the files number partitions plus days, not their product
+            out = out.repartitionByRange(*partition_by, "window_start")
         writer = out.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
@@ -58,9 +60,13 @@ def batch_ids(spark: SparkSession, root: str) -> list[int]:
     return sorted(r[0] for r in rows)
 
 
-def read_batches(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
-    """All batch folders with their ``batch_id`` column."""
-    return spark.read.format(fmt).load(root)
+def read_batches(spark: SparkSession, root: str, fmt: str = "parquet", schema: str | None = None) -> DataFrame:
+    """All batch folders with their ``batch_id`` column.
+
+    Without ``schema``, at least one batch must have written a file.
+    """
+    reader = spark.read.format(fmt)
+    return (reader.schema(schema) if schema else reader).load(root)
 
 
 def read_last_batch(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
