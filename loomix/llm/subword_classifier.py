@@ -135,8 +135,12 @@ def fit(docs: DataFrame, labels: DataFrame, per_label: int = 1000) -> SubwordMod
     aren't used.  Returns None where nothing is labelled.
     """
     known = (labels.where(F.col("label").isNotNull() & (fold_of("doc_id") != 2)).groupBy("doc_id").agg(F.max("label").alias("label")))
-    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    sample = known.withColumn("_turn", turn).where(F.col("_turn") <= per_label).select("doc_id", "label")
+    known = known.withColumn("_key", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53))  # 0 to 1
+    sizes = known.groupBy("label").agg(F.count(F.lit(1)).alias("_size"))  # as many rows as the model has classes
+    enough = per_label + 6 * per_label ** 0.5 + 20  # so many small keys hold per_label rows all but surely
+    near = known.join(F.broadcast(sizes), "label").where(F.col("_key") * F.col("_size") < enough)
+    turn = F.row_number().over(Window.partitionBy("label").orderBy("_key", "doc_id"))
+    sample = near.withColumn("_turn", turn).where(F.col("_turn") <= per_label).select("doc_id", "label")
     # the sample has at most per_label rows a label
     rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").select("label", "text")
                 .mapInArrow(_bags, "label string, buckets binary, shares binary").toArrow().to_pydict())
