@@ -5,6 +5,9 @@ counts per group are its coordinates.  The sum of the smaller coordinates of two
 is at least the overlap of their sets, so an R-tree over the points finds, for
 each set, the few others that may overlap enough; those are compared exactly.
 
+Most sets can be left out beforehand: one with too many n-grams that no other set has
+can't be alike enough to any.
+
 To place sets that can link in one task, n-grams are also hashed into many small
 parts.  Two sets that are alike enough differ in fewer n-grams than there are
 parts, so one part at least is the same in both.  Sets connected by equal parts
@@ -70,6 +73,55 @@ def _sets(n: int):
     return make
 
 
+def _dealt_grams(n: int, groups: int):
+    """Each set's n-grams, dealt out by their hash.
+
+    N-grams that several sets of a block have are counted here, and go out once, without a
+    set; so a very common one comes from each block once.
+    """
+
+    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            values, at = shingle_sets(block.column("text"), n)
+            ids, sizes = set_ids(values, at), np.diff(at)
+            one_text = np.zeros(len(ids), bool)
+            one_text[np.unique(ids, return_index=True)[1]] = True
+            inside = np.repeat(one_text, sizes)
+            gram, owner = values[inside], np.repeat(ids, sizes)[inside]
+            order = np.argsort(gram)
+            gram, owner = gram[order], owner[order]
+            new = np.diff(gram, prepend=~gram[:1]) != 0
+            alone = new & np.append(new[1:], True)[:len(new)]
+            common, counts = np.unique(owner[~alone], return_counts=True)
+            owner = np.where(alone, owner, -1)[new]
+            gram = gram[new]
+            group = (gram % np.uint64(groups)).astype(np.int32)
+            order = np.argsort(group, kind="stable")
+            group, short, owner = group[order], (gram[order] >> np.uint64(32)).astype(np.uint32), owner[order]
+            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, np.int64)
+            pairs = list(zip(cuts, cuts[1:], strict=False))
+            counted = [np.stack([common, counts], axis=1).astype(np.int64).tobytes()] + [b""] * len(pairs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(group[cuts[:-1]], pa.int32()), pa.array([short[a:b].tobytes() for a, b in pairs], pa.binary()),
+                 pa.array([owner[a:b].tobytes() for a, b in pairs], pa.binary()), pa.array(counted[:len(pairs)], pa.binary())],
+                names=["group", "grams", "sets", "counted"])
+    return emit
+
+
+def _shared_grams(table: pa.Table) -> pa.Table:
+    """How many n-grams of each set other sets have, too; never too few."""
+    gram = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint32)
+    owner = np.frombuffer(b"".join(table.column("sets").to_pylist()), np.int64)
+    counted = np.frombuffer(b"".join(table.column("counted").to_pylist()), np.int64).reshape(-1, 2)
+    order = np.lexsort((owner, gram))
+    gram, owner = gram[order], owner[order]
+    first = np.flatnonzero(np.diff(gram.astype(np.int64), prepend=-1))
+    last = np.append(first[1:], len(gram)) - 1
+    shared = np.repeat((owner[first] != owner[last]) | (owner[first] == -1), last - first + 1) & (owner != -1)
+    ids, counts = np.unique(owner[shared], return_counts=True)
+    return pa.table({"set_id": np.concatenate([ids, counted[:, 0]]), "shared": np.concatenate([counts, counted[:, 1]]).astype(np.int64)})
+
+
 def parts_of_band(band: int, least: float) -> int:
     """Parts for sets whose smaller one is in ``band``: more than they can differ in, and one in ten to spare for empty parts."""
     differ = math.floor(_BAND ** (band + 1) * (1 - least) / least + 1e-9)
@@ -234,14 +286,19 @@ def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: i
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("uid"))
     sets = rows.mapInArrow(_sets(words), "doc_id long, uid long, n_shingles long, set_id long").checkpoint()
-    same = (rows.select("text").mapInArrow(_equal_parts(words, least, groups), "group int, marks binary, sets binary")
-                .groupBy("group").applyInArrow(_neighbours_by_part, "a long, b long"))
+    owners = sets.where("set_id >= 0").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("uid").alias("uid"), F.max("n_shingles").alias("size"))
+    shared = (rows.select("text").mapInArrow(_dealt_grams(words, groups), "group int, grams binary, sets binary, counted binary")
+                  .groupBy("group").applyInArrow(_shared_grams, "set_id long, shared long")
+                  .groupBy("set_id").agg(F.sum("shared").alias("shared")))
+    likely = shared.join(owners, "set_id").where(F.col("shared") >= F.col("size") * least - 1e-6).select("set_id", "uid").checkpoint()
+    texts = rows.join(likely, "uid").select("set_id", "text").checkpoint()  # one text of each set that may link
+
+    same = (texts.select("text").mapInArrow(_equal_parts(words, least, groups), "group int, marks binary, sets binary")
+                 .groupBy("group").applyInArrow(_neighbours_by_part, "a long, b long"))
     clusters = connected_components(same).withColumnsRenamed({"node": "set_id", "component": "cluster"})
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-
-    owners = sets.where("set_id >= 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("uid").alias("uid"))
-    wanted = clusters.join(blocks, "cluster").join(owners.select("set_id", "uid"), "set_id").checkpoint()
-    texts = rows.join(wanted, "uid")  # one text of each set that has a cluster.select("cluster", "blocks", "set_id", "text")
+    texts = texts.join(clusters.join(blocks, "cluster"), "set_id").select("cluster", "blocks", "set_id", "text")
     points = (texts.mapInArrow(_grams(words), "cluster long, blocks int, set_id long, grams binary")
                    .withColumn("own", F.pmod("set_id", "blocks").cast("int"))
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
