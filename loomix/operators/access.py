@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomix.functions.numbers import parse_long
@@ -35,3 +35,44 @@ def split_request(access: DataFrame) -> DataFrame:
                   .select("received", F.get(parts, 0).alias("method"), path.alias("path"), query.alias("query"),
                           protocol.alias("protocol"),
                           F.coalesce(path.contains("/static/"), F.lit(False)).alias("is_static")))
+
+
+def _join_close(visits: DataFrame, by: list[str], gap: int) -> DataFrame:
+    """Merge visits (start, end, requests, bytes) of a group that follow one another within ``gap`` seconds."""
+    order = Window.partitionBy(*by).orderBy("start")
+    opens = F.coalesce(F.col("start") - F.lag("end").over(order) > gap, F.lit(True))
+    numbered = visits.withColumn("_opens", opens.cast("int")).withColumn("_visit", F.sum("_opens").over(order))
+    return (numbered.groupBy(*by, "_visit")
+                    .agg(F.min("start").alias("start"), F.max("end").alias("end"),
+                         F.sum("requests").alias("requests"), F.sum("bytes").alias("bytes")).drop("_visit"))
+
+
+def visits(requests: DataFrame, gap: int) -> DataFrame:
+    """Each visitor's requests grouped into visits: pauses of more than ``gap`` seconds end one.
+
+    ``requests`` has source_ip, timestamp (whole epoch seconds) and body_bytes_sent.
+    Requests of one second are added up first, then visits are formed per visitor and
+    day, and joined over midnight at the end.  So a busy visitor's log is spread over its days.
+    """
+    seconds = (requests.groupBy("source_ip", F.col("timestamp").alias("start"))
+                       .agg(F.count(F.lit(1)).alias("requests"),
+                            F.coalesce(F.sum(parse_long(F.col("body_bytes_sent"))), F.lit(0)).alias("bytes"))
+                       .withColumn("end", F.col("start")).withColumn("day", F.floor(F.col("start") / 86400)))
+    whole = _join_close(_join_close(seconds, ["source_ip", "day"], gap), ["source_ip"], gap)
+    return whole.select("source_ip", F.timestamp_seconds("start").alias("session_start"),
+                        F.timestamp_seconds("end").alias("session_end"), "requests", "bytes")
+
+
+def path_latency(requests: DataFrame) -> DataFrame:
+    """Per UTC day and path: requests, server errors and percentiles of the response time.
+
+    ``requests`` has timestamp (epoch seconds), request, status and time_total.  The percentiles come
+    from mergeable summaries whose ranks are off by 1/10,000 at most, so no group is sorted in one task.
+    """
+    path = F.substring_index(F.get(F.split("request", " "), 1), "?", 1)
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    a = requests.select(day.alias("day"), path.alias("path"), "status", "time_total").where(F.col("path").isNotNull())
+    out = a.groupBy("day", "path").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").rlike(r"^5[0-9]{2}\z")).alias("server_errors"),
+        F.percentile_approx("time_total", [0.5, 0.95, 0.99], 10_000).alias("_p"))
+    return out.select("day", "path", "requests", "server_errors", *[F.get("_p", i).alias(n) for i, n in enumerate(["p50", "p95", "p99"])])

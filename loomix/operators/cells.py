@@ -9,7 +9,7 @@ sink; nothing here depends on a particular store.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomix.functions.text import strip_ws
@@ -127,3 +127,21 @@ def rows_of(store: DataFrame, family: str, text_fields: list[str], int_fields: l
     out = fam.groupBy("row_key").agg(*[newest(q).alias(q) for q in text_fields + int_fields])
     return out.select("row_key", *[F.col(q) for q in text_fields],
                       *[parse_int(strip_ws(F.col(q))).alias(q) for q in int_fields])
+
+
+def history_of(puts: DataFrame, family: str, text_fields: list[str], int_fields: list[str]) -> DataFrame:
+    """Periods in which the named fields of a row key had the same values: row_key, valid_from, valid_to and the fields.
+
+    One aggregate resolves the puts of each version; a window then carries every
+    field on from its newest version, and only versions that change something stay.
+    """
+    fields = text_fields + int_fields
+    put = lambda q: F.max(F.when(F.col("qualifier") == q, F.struct("batch_no", "value"))).alias(q)
+    versions = (puts.where((F.col("family") == family) & F.col("qualifier").isin(fields))
+                    .groupBy("row_key", "version").agg(*[put(q) for q in fields]))
+    order = Window.partitionBy("row_key").orderBy("version")
+    now = versions.select("row_key", "version", *[F.last(q, ignorenulls=True).over(order)["value"].alias(q) for q in fields])
+    read = now.select("row_key", "version", *text_fields, *[parse_int(strip_ws(F.col(q))).alias(q) for q in int_fields])
+    profile = F.struct(*fields)
+    changed = read.withColumn("_same", profile.eqNullSafe(F.lag(profile).over(order))).where(~F.col("_same"))
+    return changed.select("row_key", F.col("version").alias("valid_from"), F.lead("version").over(order).alias("valid_to"), *fields)

@@ -71,3 +71,18 @@ def link_ends(links: DataFrame) -> DataFrame:
                    F.struct(F.col("dst_host").alias("host"), F.lit("dst").alias("role")))
     return (links.select("trace_id", "node", "time", F.explode(ends).alias("_e"))
                  .select("trace_id", F.col("_e.host").alias("host"), F.col("_e.role").alias("role"), "node", "time"))
+
+
+def dependencies(links: DataFrame) -> DataFrame:
+    """Per UTC day, caller and callee: distinct records, their traces, retries and timeouts.
+
+    Records without a time, or with one outside the years 1 to 9999, have a null day.
+    """
+    day = F.when(F.col("time").between(-62135596800000, 253402300799999),
+                 F.date_from_unix_date(F.floor(F.col("time") / 86_400_000).cast("int")))
+    # per trace first: the distinct traces of a busy pair are then counted without a set of them
+    per_trace = (links.distinct().groupBy(day.alias("day"), "src_host", "dst_host", "trace_id")
+                      .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("kind") == "retry").alias("r"),
+                           F.count_if(F.col("kind") == "timeout").alias("t")))
+    return per_trace.groupBy("day", "src_host", "dst_host").agg(
+        F.sum("n").alias("records"), F.count(F.lit(1)).alias("traces"), F.sum("r").alias("retries"), F.sum("t").alias("timeouts"))

@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.operators.access import daily_report, split_request
+from loomix.operators.access import daily_report, path_latency, split_request, visits
 from loomix.operators.ranking import top_k_per_group
-from loomix.sources.lines import is_json_object, parse_access
+from loomix.sources.lines import is_json_object, parse_access, parse_json_records
 from loomix.sources.tables import read_table
 
 VALID = "json_valid(line) AND json_type(line) = 'OBJECT'"
@@ -159,3 +159,34 @@ WITH a AS (
 SELECT day, rank::INTEGER AS rank, path, requests FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY requests DESC, path) AS rank FROM c) WHERE rank <= 10
 """
+
+
+def _timed(spark: SparkSession, folder: str, fields: str) -> DataFrame:
+    """The named fields of log records whose timestamp is a number within the years 1 to 9999."""
+    a = parse_json_records(read_table(spark, folder, "access_raw").select("line"), f"timestamp double, {fields}")
+    return a.where(F.col("timestamp").between(-62135596800, 253402300799.999)).withColumn("timestamp", F.floor("timestamp"))
+
+
+def visitor_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:
+    """Each visitor's requests as visits, which end where nothing follows within ``gap`` seconds."""
+    return visits(_timed(spark, folder, "source_ip string, body_bytes_sent string").where("source_ip IS NOT NULL"), gap)
+
+
+VISITOR_SESSIONS_SQL = f"""
+WITH a AS (
+  SELECT line->>'$.source_ip' AS ip, floor(CAST(line->>'$.timestamp' AS DOUBLE))::BIGINT AS ts, line->>'$.body_bytes_sent' AS b
+  FROM access_raw WHERE {VALID} AND json_type(line, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+), s AS (
+  SELECT *, coalesce(ts - lag(ts) OVER (PARTITION BY ip ORDER BY ts) > 1800, true)::INT AS opens FROM a WHERE ip IS NOT NULL
+), v AS (SELECT *, sum(opens) OVER (PARTITION BY ip ORDER BY ts) AS visit FROM s)
+SELECT ip AS source_ip, to_timestamp(min(ts)) AS session_start, to_timestamp(max(ts)) AS session_end, count(*)::BIGINT AS requests,
+       coalesce(sum(CASE WHEN regexp_full_match(b, '-?[0-9]+') THEN TRY_CAST(b AS BIGINT) END), 0)::BIGINT AS bytes
+FROM v GROUP BY ip, visit
+"""
+
+
+def path_latency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day and requested path: requests, server errors and response-time percentiles."""
+    a = _timed(spark, folder, "request string, status string, time_total double")
+    finite = ~F.isnan("time_total") & (F.abs("time_total") != float("inf"))  # quoted "NaN" and "Infinity" aren't numbers
+    return path_latency(a.withColumn("time_total", F.when(finite, F.col("time_total"))))

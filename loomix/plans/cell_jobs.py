@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.operators.cells import (
-    apply_deletes, apply_puts, cells_from_records, lookup, newest_puts, retain_versions, rows_of,
+    apply_deletes, apply_puts, cells_from_records, history_of, lookup, newest_puts, retain_versions, rows_of,
 )
 from loomix.operators.ranking import index_by_frequency
 from loomix.session import new_folder
@@ -130,3 +130,30 @@ idx AS (SELECT city, (row_number() OVER (ORDER BY count(*) DESC, city) - 1)::DOU
 SELECT c.row_key, c.version, c.value AS city, idx.idx FROM cell_puts c JOIN idx ON c.value = idx.city
 WHERE c.family = 'base_info' AND c.qualifier = 'city'
 """
+
+
+def profile_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The name, age and city that each row key had, and from which version to which."""
+    history = history_of(read_table(spark, folder, "cell_puts"), "base_info", ["name", "city"], ["age"])
+    return history.select("row_key", "valid_from", "valid_to", "name", "age", "city")
+
+
+PROFILE_HISTORY_SQL = "WITH" + STORE_CTE + """,
+v AS (
+  SELECT row_key, version, max(value) FILTER (WHERE qualifier = 'name') AS n, max(value) FILTER (WHERE qualifier = 'age') AS a,
+         max(value) FILTER (WHERE qualifier = 'city') AS c
+  FROM store WHERE family = 'base_info' AND qualifier IN ('name', 'age', 'city') GROUP BY ALL
+), f AS (
+  SELECT row_key, version, last_value(n IGNORE NULLS) OVER w AS name, last_value(c IGNORE NULLS) OVER w AS city,
+         regexp_replace(last_value(a IGNORE NULLS) OVER w, '^\\s+|\\s+$', '', 'g') AS a
+  FROM v WINDOW w AS (PARTITION BY row_key ORDER BY version)
+), p AS (
+  SELECT row_key, version, name, CASE WHEN regexp_full_match(a, '-?[0-9]+') THEN TRY_CAST(a AS INTEGER) END AS age, city FROM f
+), d AS (
+  SELECT *, row_number() OVER w = 1 OR name IS DISTINCT FROM lag(name) OVER w OR age IS DISTINCT FROM lag(age) OVER w
+            OR city IS DISTINCT FROM lag(city) OVER w AS changed
+  FROM p WINDOW w AS (PARTITION BY row_key ORDER BY version)
+)
+SELECT row_key, version AS valid_from, lead(version) OVER (PARTITION BY row_key ORDER BY version) AS valid_to, name, age, city
+FROM d WHERE changed
+"""

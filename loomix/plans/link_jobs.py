@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.operators.links import call_chain, call_chain_with_targets, first_seen, link_ends
+from loomix.operators.links import call_chain, call_chain_with_targets, dependencies, first_seen, link_ends
 from loomix.operators.relational import groups_with_any
 from loomix.sources.tables import read_table
 
@@ -89,3 +89,16 @@ def traces_with_timeout(spark: SparkSession, folder: str) -> DataFrame:
 TRACES_WITH_TIMEOUT_SQL = """
 SELECT * FROM link_log WHERE trace_id IN (SELECT trace_id FROM link_log WHERE kind = 'timeout')
 """
+
+
+def service_dependency_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per day, which host calls which: records, traces, retries and timeouts."""
+    return dependencies(links(spark, folder))
+
+
+SERVICE_DEPENDENCY_REPORT_SQL = """
+SELECT CAST(to_timestamp(floor(time / 1000)) AT TIME ZONE 'UTC' AS DATE) AS day, src_host, dst_host, count(*)::BIGINT AS records,
+       count(DISTINCT trace_id)::BIGINT AS traces, count(*) FILTER (WHERE kind = 'retry')::BIGINT AS retries,
+       count(*) FILTER (WHERE kind = 'timeout')::BIGINT AS timeouts
+FROM (SELECT DISTINCT * FROM link_log) GROUP BY ALL
+"""
