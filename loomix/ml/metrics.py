@@ -84,6 +84,22 @@ def auc_and_best_f1(df: DataFrame, score: str, positive, bucket_width: float = 1
                       F.col("n_pos").cast("bigint"), F.col("n_neg").cast("bigint"))
 
 
+def f_measure_by_threshold(df: DataFrame, score: str, positive, bucket_width: float = 1e-4) -> DataFrame:
+    """(threshold, tp, fp, fn, f_measure, best): a row for each distinct score, at and above which rows count as positive.
+
+    ``best`` marks the largest F-measure, on ties the highest threshold.
+    """
+    work_dir(df.sparkSession)
+    per_score = df.groupBy(F.col(score).alias("threshold")).agg(
+        F.sum(positive.cast("long")).alias("pos"), F.sum((~positive).cast("long")).alias("neg")).checkpoint()
+    tp, fp, fn = F.col("pos_ge"), F.col("neg_ge"), per_score.select(F.sum("pos")).scalar() - F.col("pos_ge")
+    curve = _tail_sums(per_score, "threshold", bucket_width).select(
+        "threshold", tp.alias("tp"), fp.alias("fp"), fn.alias("fn"))
+    curve = curve.withColumn("f_measure", 2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).checkpoint()
+    best = curve.select(F.max(F.struct("f_measure", "threshold"))["threshold"]).scalar()
+    return curve.withColumn("best", F.col("threshold") == best)
+
+
 def chi_square_tail(x: float, dof: int) -> float:
     """The chance that a chi-square variable with ``dof`` degrees of freedom is above ``x``.
 

@@ -3,15 +3,16 @@ vocabulary term counts, TF-IDF, word vectors, a text classifier and a length-sco
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Word2Vec
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.functions.text import lower_ws_tokens
-from loomix.functions.vectors import to_array
 from loomix.ml.features import frequent_vocabulary, hashed_term_counts, term_counts, tfidf, vocabulary_counts
 from loomix.ml.metrics import auc_and_best_f1
 from loomix.ml.models import text_classifier as fit_text_classifier
+from loomix.ml.models import tune_text_classifier
+from loomix.ml.word_vectors import mean_vectors, word_vectors
+from loomix.session import new_folder
 from loomix.sources.tables import read_table
 
 TOKENS_CTE = """
@@ -56,19 +57,13 @@ SELECT doc_id, tf.term, tf, ln(((SELECT n FROM n) + 1) / (df + 1)) AS idf,
 FROM tf JOIN df ON tf.term = df.term"""
 
 
-def word2vec_doc_vectors(spark: SparkSession, folder: str, size: int = 3, seed: int = 42,
-                         partitions: int = 1) -> DataFrame:
-    """Learn word vectors of ``size`` from all texts and average them per document.
+def word2vec_doc_vectors(spark: SparkSession, folder: str, size: int = 3, seed: int = 42) -> DataFrame:
+    """Learn word vectors of ``size`` from which words stand together, and average them per document.
 
-    Tokens are sorted before averaging, so documents with the same multiset
-    of tokens sum their vectors in the same order and get identical results.
-    Training on one partition keeps reruns identical; more partitions train
-    faster but merge per-partition updates in an order that varies by run.
+    Documents with the same multiset of tokens get equal vectors, and so do reruns.
     """
-    docs = tokenized(spark, folder).select("doc_id", F.array_sort("tokens").alias("tokens"))
-    model = Word2Vec(vectorSize=size, minCount=0, seed=seed, numPartitions=partitions,
-                     inputCol="tokens", outputCol="_v").fit(docs)
-    return model.transform(docs).select("doc_id", to_array("_v").alias("vector"))
+    docs = tokenized(spark, folder).select("doc_id", "tokens")
+    return mean_vectors(docs, "doc_id", "tokens", word_vectors(docs, "tokens", size, seed))
 
 
 def count_vectorizer_top3(spark: SparkSession, folder: str, size: int = 3, min_docs: int = 2) -> DataFrame:
@@ -103,6 +98,16 @@ def text_classifier(spark: SparkSession, folder: str) -> DataFrame:
     return fit_text_classifier(t.where(F.col("label").isNotNull()), t.where(F.col("label").isNull()), "tokens")
 
 
+def text_classifier_tuning(spark: SparkSession, folder: str, keep: str | None = None) -> DataFrame:
+    """Whole job: choose the text classifier's buckets and regularisation by three-fold cross-validation.
+
+    The chosen one is fitted on all labelled texts and saved as ``keep``, a new folder under
+    the shared work folder by default.
+    """
+    labelled = tokenized(spark, folder).where(F.col("label").isin(0.0, 1.0))
+    return tune_text_classifier(labelled, "tokens", keep or new_folder(spark, "text-classifier"))
+
+
 def length_score_auc(spark: SparkSession, folder: str) -> DataFrame:
     """ROC AUC and best F1 when text length (code points) scores the label."""
     docs = read_table(spark, folder, "labelled_docs").where(F.col("label").isNotNull())

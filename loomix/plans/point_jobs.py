@@ -6,8 +6,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomix.functions.vectors import to_array, to_vector
 from loomix.ml.features import category_maps
-from loomix.ml.metrics import chi_square_by_slot, multiclass_summary
+from loomix.ml.metrics import chi_square_by_slot, f_measure_by_threshold, multiclass_summary
 from loomix.ml.models import decision_tree, gaussian_mixture, kmeans_centres, logistic_regression, report, score_logistic
 from loomix.operators.ranking import index_by_frequency
 from loomix.plans.rating_jobs import with_split
@@ -170,3 +171,9 @@ def training_loss_history(spark: SparkSession, folder: str, seed: int = 42) -> D
     history = logistic_regression(train).stages[1].summary.objectiveHistory
     return spark.createDataFrame([(i, float(v)) for i, v in enumerate(history)], "iteration int, loss double")
 
+
+def logistic_threshold_report(spark: SparkSession, folder: str, seed: int = 42) -> DataFrame:
+    """F-measure of the two-class logistic regression on its training rows at every threshold, the best one marked."""
+    train, _ = _split(spark, folder, 0.3, seed, exclude=[DROPPED_CLASS])
+    scored = logistic_regression(train).transform(train.withColumn("_x", to_vector("features")))
+    return f_measure_by_threshold(scored.select(F.get(to_array("probability"), 1).alias("score"), "_y"), "score", F.col("_y") == 1.0)

@@ -8,7 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.ml.models import als_test_rmse
+from loomix.ml.metrics import rmse
+from loomix.ml.models import als_test_rmse, recommend_unrated, recommender, report
 from loomix.operators.relational import sorted_value_list
 from loomix.session import new_folder
 from loomix.sources.lines import integer_prefix_fields, parse_ratings, split_delimited
@@ -144,3 +145,21 @@ def movie_ratings_als(spark: SparkSession, folder: str, test_share: float = 0.2,
         return als_test_rmse(spark, train, test, keep, seed=seed).checkpoint(eager=True)
     finally:
         split.unpersist()
+
+
+def movie_recommendations(spark: SparkSession, folder: str, k: int = 10, seed: int = 42, keep: str | None = None) -> DataFrame:
+    """Whole job: fit the explicit recommender on all valid ratings; each user's k best movies not yet rated.
+
+    The model is saved as ``keep``, a new folder under the shared work folder by default, so
+    that later runs can recommend without fitting.  No ratings, no recommendations.
+    """
+    known = ratings(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        if known.isEmpty():
+            return spark.createDataFrame([], "user_id int, rank int, movie_id int, score float")
+        model = recommender(spark, seed=seed).fit(known)
+        model.save(keep or new_folder(spark, "recommender"))
+        report(f"recommender: rmse over the fitted ratings {rmse(model.transform(known), 'rating', 'prediction').first()['rmse']:.4f}")
+        return recommend_unrated(model, known, k)
+    finally:
+        known.unpersist()

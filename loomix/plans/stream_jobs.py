@@ -56,10 +56,11 @@ def stream_snapshots_to_files(spark: SparkSession, folder: str, root: str | None
 
 
 def _windowed(spark: SparkSession, folder: str, label: str, size: str, slide: str | None = None,
-              tokenizer=None, top: bool = False, messages: bool = False, publish=None) -> tuple[str, str, str]:
-    root = new_folder(spark, label)
+              tokenizer=None, top: bool = False, messages: bool = False, publish=None,
+              root: str | None = None, batch_bytes: int | None = None) -> tuple[str, str, str]:
+    root = root or new_folder(spark, label)
     changes, top_root, msg_root = (os.path.join(root, n) for n in ("changes", "top", "messages"))
-    writer = jobs.windowed_word_count(_records(spark, folder), None if (top or messages) else changes,
+    writer = jobs.windowed_word_count(_records(spark, folder, batch_bytes), None if (top or messages) else changes,
                                       os.path.join(root, "checkpoint"), size, slide, tokenizer=tokenizer,
                                       top_root=top_root if top else None, message_root=msg_root if messages else None, publish=publish)
     jobs.run(writer)
@@ -91,6 +92,15 @@ def stream_window_top5(spark: SparkSession, folder: str, size: str = "5 seconds"
     return jobs.latest_per_window(read_batches(spark, top_root, schema=schema)).drop("day")
 
 
+def stream_window_top5_changes(spark: SparkSession, folder: str, size: str = "5 seconds", root: str | None = None,
+                               batch_bytes: int | None = None) -> DataFrame:
+    """The five most frequent tokens of a 5-second window, published again after each batch that adds to it."""
+    _, top_root, _ = _windowed(spark, folder, "window-top5-changes", size, tokenizer=space_hyphen_tokens, top=True,
+                               root=root, batch_bytes=batch_bytes)
+    schema = "window_start timestamp, window_end timestamp, rank int, word string, cnt bigint, batch_id bigint, day date"
+    return read_batches(spark, top_root, schema=schema).select("batch_id", "window_start", "window_end", "rank", "word", "cnt")
+
+
 def stream_window_json_messages(spark: SparkSession, folder: str, size: str = "1 second", publish=None) -> DataFrame:
     """One JSON message (null key) per non-empty 1-second window: its word counts, as last published.
 
@@ -115,6 +125,20 @@ def stream_offset_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, out).select("batch_id", "topic", "partition", "from_offset", "until_offset")
 
 
+def record_log_landing(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None) -> DataFrame:
+    """Whole job: land every record of the log exactly once in a Parquet folder, read back with the UTC day."""
+    out, ck = _job(spark, "landed-records", root)
+    jobs.run(jobs.landed_records(_records(spark, folder, batch_bytes), out, ck))
+    return read_batches(spark, out, schema=jobs.LANDED).drop("batch_id", "block")
+
+
+def producer_latest_store(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None) -> DataFrame:
+    """Whole job: each producer's first record time and latest record, kept up to date after every batch."""
+    out, ck = _job(spark, "producers", root)
+    jobs.run(jobs.latest_by_producer(_records(spark, folder, batch_bytes), out, ck))
+    return jobs.newest_by_producer(spark, out)
+
+
 def _per_batch(spark: SparkSession, folder: str, what: str) -> DataFrame:
     out, ck = _job(spark, f"per-batch-{what}")
     jobs.run(jobs.per_batch(_records(spark, folder), out, ck, what))
@@ -192,3 +216,12 @@ st AS (SELECT b.topic, b.partition,
        FROM b LEFT JOIN s ON b.topic = s.topic AND b.partition = s.partition)
 SELECT r.* FROM stream_records r JOIN st ON r.topic = st.topic AND r.partition = st.partition WHERE r."offset" >= st.start
 """
+RECORD_LOG_LANDING_SQL = """
+SELECT DISTINCT topic, partition, "offset", key, value, ts, CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day FROM stream_records
+"""
+PRODUCER_LATEST_STORE_SQL = """
+SELECT topic, key, min(ts) OVER p AS first_ts, ts AS last_ts, partition, "offset", value
+FROM (SELECT DISTINCT * FROM stream_records WHERE key IS NOT NULL)
+WINDOW p AS (PARTITION BY topic, key)
+QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY ts DESC, partition DESC, "offset" DESC) = 1
+"""

@@ -205,6 +205,55 @@ def offset_ledger(records: DataFrame, ledger_root: str, checkpoint: str) -> Data
                    .option("checkpointLocation", checkpoint))
 
 
+RECORD_KEY = ["topic", "partition", "offset"]
+LANDED = "topic string, partition int, offset bigint, key string, value string, ts timestamp, day date, batch_id bigint, block bigint"
+
+
+def landed_records(records: DataFrame, out_root: str, checkpoint: str, block: int = 1_000_000) -> DataStreamWriter:
+    """Every record once, with its UTC ``day``, however often and in whichever batch it is delivered.
+
+    A batch leaves out what earlier batches have stored.  The store is partitioned by blocks of
+    ``block`` offsets, so only the keys of the blocks that the batch touches are read, and no
+    state grows with the log.  A retried batch ignores and replaces its own earlier output.
+    """
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
+        once = (batch.groupBy(*RECORD_KEY).agg(F.min(F.struct("ts", "key", "value")).alias("r"))
+                     .select(*RECORD_KEY, "r.key", "r.value", "r.ts").withColumn("day", day)
+                     .withColumn("block", F.floor(F.col("offset") / block)))
+        if batch_id > 0:
+            touched = [r[0] for r in batch.select(F.floor(F.col("offset") / block)).distinct().collect()]
+            stored = (read_batches(spark, out_root, schema=LANDED)
+                      .where((F.col("batch_id") < batch_id) & F.col("block").isin(touched)).select(*RECORD_KEY))
+            once = once.join(stored, RECORD_KEY, "left_anti")
+        parquet_batches(out_root, partition_by=["block"], then_by="offset")(once, batch_id)
+
+    return records.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
+
+
+def latest_by_producer(records: DataFrame, out_root: str, checkpoint: str) -> DataStreamWriter:
+    """Per topic and key, the first record time and the latest record; a batch writes the rows it changes.
+
+    Smallest and greatest values don't depend on the order of arrival or on repeats.  The state
+    has one row for each producer; readers take its newest row (``newest_by_producer``).
+    """
+    last = F.max(F.struct("ts", "partition", "offset", "value")).alias("last")
+    store = records.where("key IS NOT NULL").groupBy("topic", "key").agg(F.min("ts").alias("first_ts"), last)
+    return (store.writeStream.outputMode("update").foreachBatch(parquet_batches(out_root))
+                 .option("checkpointLocation", checkpoint))
+
+
+def newest_by_producer(spark: SparkSession, out_root: str) -> DataFrame:
+    """The store that ``latest_by_producer`` keeps, as of its last batch."""
+    schema = ("topic string, key string, first_ts timestamp, "
+              "last struct<ts: timestamp, partition: int, offset: bigint, value: string>, batch_id bigint")
+    rows = read_batches(spark, out_root, schema=schema)
+    newest = rows.groupBy("topic", "key").agg(F.max_by(F.struct("first_ts", "last"), "batch_id").alias("r"))
+    return newest.select("topic", "key", "r.first_ts", F.col("r.last.ts").alias("last_ts"), "r.last.partition",
+                         "r.last.offset", "r.last.value")
+
+
 def per_batch(records: DataFrame, out_root: str, checkpoint: str, what: str, preview_rows: int = 10) -> DataStreamWriter:
     """Per-batch statistics of a stream, each batch on its own.
 
