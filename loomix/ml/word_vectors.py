@@ -30,33 +30,30 @@ def word_vectors(docs: DataFrame, tokens_col: str, size: int, seed: int, window:
 
     Each word starts at a point given by its hash.  In each round it moves to the mean of its
     neighbours, weighted by count; the mean over all words is then taken off, which would
-    otherwise swallow every difference.  A word without neighbours stays where it is.
+    otherwise swallow every difference.  A word that only ever stands alone gets no vector.
     Equal input gives equal vectors, however it is partitioned.
     """
     work_dir(docs.sparkSession)
     axes = [f"v{i}" for i in range(size)]
     pairs = co_occurrences(docs, tokens_col, window).checkpoint()
-    start = [(F.pmod(F.xxhash64(F.lit(seed + i), "word"), F.lit(2_000_001)) / 1_000_000.0 - 1.0).alias(a) for i, a in enumerate(axes)]
-    vectors = docs.select(F.explode(tokens_col).alias("word")).distinct().select("word", *start).checkpoint()
-    lone = vectors.join(pairs, "word", "left_anti")
-    for _ in range(rounds):
-        moved = (pairs.join(vectors.withColumnRenamed("word", "other"), "other").groupBy("word")
-                      .agg(F.sum("n").alias("n"), *[_exact_sum(F.col("n") * F.col(a)).alias(a) for a in axes]).checkpoint())
+    start = [(F.pmod(F.xxhash64(F.lit(seed + i), "other"), F.lit(2_000_001)) / 1_000_000.0 - 1.0).alias(a) for i, a in enumerate(axes)]
+    placed = pairs.select("word", "n", *start)
+    length = F.sqrt(sum((F.col(a) * F.col(a) for a in axes), F.lit(0.0)))
+    for left in reversed(range(rounds)):
+        moved = placed.groupBy("word").agg(F.sum("n").alias("n"), *[_exact_sum(F.col("n") * F.col(a)).alias(a) for a in axes]).checkpoint()
         total = moved.agg(F.sum("n").alias("n"), *[_exact_sum(F.col(a)).alias(a) for a in axes]).first()
-        if not total["n"]:
-            break
-        centred = moved.select("word", *[(F.col(a) / F.col("n") - total[a] / total["n"]).alias(a) for a in axes])
-        length = F.sqrt(sum((F.col(a) * F.col(a) for a in axes), F.lit(0.0)))
-        vectors = centred.select("word", *[F.coalesce(F.try_divide(F.col(a), length), F.lit(0.0)).alias(a) for a in axes]).checkpoint()
-    else:
-        vectors = vectors.unionByName(lone)
+        centre = {a: total[a] / total["n"] if total["n"] else 0.0 for a in axes}
+        vectors = (moved.select("word", *[(F.col(a) / F.col("n") - centre[a]).alias(a) for a in axes])
+                        .select("word", *[F.coalesce(F.try_divide(F.col(a), length), F.lit(0.0)).alias(a) for a in axes]))
+        if left:
+            placed = pairs.join(vectors.withColumnRenamed("word", "other"), "other")
     return vectors
 
 
 def mean_vectors(docs: DataFrame, id_col: str, tokens_col: str, vectors: DataFrame) -> DataFrame:
-    """(id, vector): the mean vector of a document's words, repeats counted; zeros without words."""
+    """(id, vector): the mean vector of a document's words, repeats counted; words without a vector count as zeros."""
     axes = [c for c in vectors.columns if c != "word"]
-    used = term_counts(docs, id_col, tokens_col).withColumnRenamed("term", "word").join(vectors, "word")
+    used = term_counts(docs, id_col, tokens_col).withColumnRenamed("term", "word").join(vectors, "word", "left").fillna(0.0, axes)
     means = used.groupBy(id_col).agg(F.array(*[_exact_sum(F.col("tf") * F.col(a)) / F.sum("tf") for a in axes]).alias("vector"))
     zeros = F.array(*[F.lit(0.0)] * len(axes))
     return docs.select(id_col).join(means, id_col, "left").select(id_col, F.coalesce("vector", zeros).alias("vector"))

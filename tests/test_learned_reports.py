@@ -60,4 +60,4 @@ def test_word_vectors(spark):
     vectors = {r.word: r[1:] for r in word_vectors(docs, "tokens", 3, 42).collect()}
     assert vectors == {r.word: r[1:] for r in word_vectors(docs.repartition(7), "tokens", 3, 42).collect()}
     like = lambda a, b: sum(x * y for x, y in zip(vectors[a], vectors[b]))
-    assert like("cat", "dog") > 0.99 > like("cat", "bus") and "alone" in vectors
+    assert like("cat", "dog") > 0.99 > like("cat", "bus") and "alone" not in vectors
