@@ -91,7 +91,10 @@ def _list_anchors(length: int):
 
 
 def _leaves(length: int, groups: int):
-    """Suffixes of each block by group; those that repeat within the block are already known to be later."""
+    """Suffixes of each block by group; those that repeat within the block are already known to be later.
+
+    The known ones have no depths and are dealt out by document to as many groups again.
+    """
 
     def rows(group: np.ndarray, *columns: np.ndarray) -> pa.RecordBatch:
         order = np.argsort(group, kind="stable")
@@ -102,7 +105,7 @@ def _leaves(length: int, groups: int):
                                           names=["group", "depth1", "depth2", "doc", "uid", "start"])
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for turn, block in enumerate(text_blocks(batches)):
+        for block in text_blocks(batches):
             found = _Runs(block.column("text"), length)
             edges = np.searchsorted(found.text, np.arange(block.num_rows + 1))
             repeated, crowded = np.zeros(len(found.text), bool), np.zeros(len(found.text), bool)
@@ -111,10 +114,13 @@ def _leaves(length: int, groups: int):
                 repeated[a:b] = np.isin(found.anchor[a:b], anchors.values.to_numpy().view(np.uint64))
                 if len(many):
                     crowded[a:b] = np.isin(found.anchor[a:b], many.values.to_numpy().view(np.uint64))
-            at = np.flatnonzero(repeated & found.inside)
+            uids = block.column("uid").to_numpy()
+            once = np.zeros(len(uids), bool)  # a row that the block repeats is one document
+            once[np.unique(uids, return_index=True)[1]] = True
+            at = np.flatnonzero(repeated & found.inside & once[found.text])
             one, two = found.blocks(at)
             doc = block.column("doc_id").fill_null(_NO_ID).to_numpy()[found.text[at]]
-            uid = block.column("uid").to_numpy()[found.text[at]]
+            uid = uids[found.text[at]]
             start = found.start[at].astype(np.int32)
             order, later = _later_leaves(one, two, doc, uid, start)
             known, fresh = order[later], np.sort(order[~later])
@@ -122,10 +128,9 @@ def _leaves(length: int, groups: int):
             yield rows(prefix.astype(np.int32), one[fresh], two[fresh], doc[fresh], uid[fresh], start[fresh])
             if len(known):
                 known = np.sort(known)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([groups + turn % groups], pa.int32()), pa.array([b""], pa.binary()), pa.array([b""], pa.binary()),
-                     *(pa.array([x[known].tobytes()], pa.binary()) for x in (doc, uid, start))],
-                    names=["group", "depth1", "depth2", "doc", "uid", "start"])
+                place = groups + (uid[known].view(np.uint64) % np.uint64(groups)).astype(np.int32)
+                none = np.zeros((len(known), 0), np.uint64)
+                yield rows(place, none, none, doc[known], uid[known], start[known])
     return emit
 
 
@@ -175,7 +180,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, crowded: int = 1
     Earlier means a smaller doc_id (null last), or the same document and an
     earlier word.  Runs are judged on the input, not on what is left.  ``docs``
     needs doc_id (integer) and text; other columns are ignored.  An anchor with
-    more than ``crowded`` occurrences gets the longer prefix.  There are four groups
+    more than ``crowded`` occurrences gets the longer prefix.  There are eight groups
     of suffixes per shuffle partition, so size those for the memory of a task.
 
     Returns one row per input row: doc_id, n_words, n_removed and text (the kept

@@ -1,13 +1,15 @@
 import hashlib
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loomix.llm.components import connected_components
 from loomix.llm.exact_copies import index_texts, local_depths
 from loomix.llm.repeated_lines import remove_repeated_lines
-from loomix.llm.repeated_passages import remove_repeated_passages
+from loomix.llm.repeated_passages import _leaves, _Runs, remove_repeated_passages
 from loomix.llm.shingle_links import link_documents
 from tests.llm.rows import WORD, documents, frame
 
@@ -66,6 +68,20 @@ def test_repeated_passages_match_brute_force(spark, length, crowded):
     assert {k: (r.n_words, r.n_removed, r.text) for k, r in found.items()} == expected
 
 
+def test_runs_that_a_block_repeats_are_dealt_out_by_document():
+    texts = pa.array([" ".join(f"w{i}" for i in range(60))] * 400)
+    anchors = np.unique(_Runs(texts[:1], 20).anchors()[1]).view(np.int64).tolist()
+    ids = pa.array(range(400), pa.int64())
+    lists = pa.array([anchors] * 400, pa.list_(pa.int64())), pa.array([[]] * 400, pa.list_(pa.int64()))
+    block = pa.RecordBatch.from_arrays([ids, texts, ids, *lists], names=["doc_id", "text", "uid", "anchors", "crowded"])
+    sizes = {}
+    for batch in _leaves(20, 16)(iter([block])):
+        for group, starts in zip(batch.column("group").to_pylist(), batch.column("start").to_pylist(), strict=True):
+            sizes[group] = sizes.get(group, 0) + len(starts) // 4
+    assert sum(sizes.values()) == 400 * 41
+    assert max(sizes.values()) <= 400 * 41 / 16
+
+
 def test_repeated_lines_match_brute_force(spark):
     rows = documents()
     found = by_id(remove_repeated_lines(frame(spark, rows)))
