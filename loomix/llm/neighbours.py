@@ -3,11 +3,15 @@
 Distinct vectors are the graph's points.  Each starts with the neighbours found in a
 few random partitionings: points are cut into ranges of a few thousand along a random
 direction, and each range is searched in full.
-NN-descent then improves the lists: at each point, its neighbours and those that
-name it are compared with one another, and each keeps the nearest it has seen.
+NN-descent then improves the lists until few still change: at each point, its
+neighbours and those that name it are compared with one another, and each keeps the
+nearest it has seen.
 A query walks the graph from its start, always on to the unvisited nearest points.
+How many it has to visit grows with the table, so the answers to some queries are
+compared with a full scan, and the search goes on until nearly all of those are found.
 
-Vectors travel in half precision; the scores returned come from the original vectors.
+Vectors travel in single precision, each with a scale of its own, so a very large one
+takes nothing from the others; the scores returned come from the original vectors.
 """
 
 from __future__ import annotations
@@ -25,14 +29,25 @@ from loomix.session import work_dir
 _RANGE = 4000  # points searched in full for the first neighbours
 
 
-def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    data = b"".join(column.to_pylist())
-    return np.frombuffer(data, np.float16).reshape(len(column), -1).astype(np.float32) if len(column) else np.zeros((0, 1), np.float32)
+def _packed(exact: np.ndarray) -> list[bytes]:
+    """Each vector as its scale, a power of two, and its components in single precision."""
+    power = np.frexp(np.abs(exact).max(axis=1, initial=0))[1] - 1
+    out = np.zeros(len(exact), [("scale", np.float64), ("parts", np.float32, (exact.shape[1],))])
+    out["scale"], out["parts"] = np.ldexp(1.0, power), np.ldexp(exact, -power[:, None])
+    return [x.tobytes() for x in out]
+
+
+def _matrix(vectors: list[bytes]) -> np.ndarray:
+    if not vectors:
+        return np.zeros((0, 1))
+    data = np.frombuffer(b"".join(vectors), [("scale", np.float64), ("parts", np.float32, ((len(vectors[0]) - 8) // 4,))])
+    return data["parts"] * data["scale"][:, None]
 
 
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared Euclidean distances of all rows of ``a`` and ``b``."""
-    return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T, 0)
+    with np.errstate(over="ignore", invalid="ignore"):
+        return np.maximum((a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1) - 2 * a @ b.T, 0)
 
 
 def _nearest(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -47,10 +62,11 @@ def _nearest(ids: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray,
     return np.concatenate(near), np.concatenate(far)
 
 
-def _lists(ids: list, near: list[np.ndarray], far: list[np.ndarray]) -> pa.RecordBatch:
+def _lists(ids: list, near: list[np.ndarray], far: list[np.ndarray], fresh: list | None = None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(ids, pa.int64()), pa.array([x.astype(np.int64).tobytes() for x in near], pa.binary()),
-         pa.array([x.astype(np.float32).tobytes() for x in far], pa.binary())], names=["id", "near", "far"])
+         pa.array([x.astype(np.float64).tobytes() for x in far], pa.binary()), pa.array(fresh or [None] * len(ids), pa.int32())],
+        names=["id", "near", "far", "fresh"])
 
 
 def _ranges(cuts: np.ndarray):
@@ -69,32 +85,34 @@ def _ranges(cuts: np.ndarray):
 def _neighbours_in_range(k: int):
     def find(table: pa.Table) -> pa.Table:
         ids = table.column("id").to_numpy()
-        found = _nearest(ids, _matrix(table.column("vector")), k) if len(ids) > 1 else ([], [])
+        found = _nearest(ids, _matrix(table.column("vector").to_pylist()), k) if len(ids) > 1 else ([], [])
         return pa.Table.from_batches([_lists(ids.tolist() if len(ids) > 1 else [], *map(list, found))])
     return find
 
 
 def _merge(k: int):
-    """One list per point with its k nearest; rows of a point lie together."""
+    """One list per point with its k nearest, and how many of them its list didn't have before; rows of a point lie together."""
 
     def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, near, far = None, [], []
+        now, near, far, before = None, [], [], np.zeros(0, np.int64)
 
-        def best() -> tuple[np.ndarray, np.ndarray]:
+        def best() -> tuple[np.ndarray, np.ndarray, int]:
             ids, first = np.unique(np.concatenate(near), return_index=True)
             gaps = np.concatenate(far)[first]
             order = np.lexsort((ids, gaps))[:k]
-            return ids[order], gaps[order]
+            return ids[order], gaps[order], len(order) - int(np.isin(ids[order], before).sum())
 
         for batch in batches:
             out = []
-            for point, a, b in zip(*(batch.column(c).to_pylist() for c in ("id", "near", "far")), strict=True):
+            for point, a, b, fresh in zip(*(batch.column(c).to_pylist() for c in ("id", "near", "far", "fresh")), strict=True):
                 if point != now:
                     if now is not None:
                         out.append((now, *best()))
-                    now, near, far = point, [], []
+                    now, near, far, before = point, [], [], np.zeros(0, np.int64)
                 near.append(np.frombuffer(a, np.int64))
-                far.append(np.frombuffer(b, np.float32))
+                far.append(np.frombuffer(b, np.float64))
+                if fresh is not None:
+                    before = near[-1]
             if out:
                 yield _lists(*map(list, zip(*out, strict=True)))
         if now is not None:
@@ -108,7 +126,7 @@ def _local_join(keep: int):
     def compare(members: list, vectors: list) -> Iterator[pa.RecordBatch]:
         ids, first = np.unique(np.array(members, np.int64), return_index=True)
         if len(ids) > 1:
-            found = _nearest(ids, _matrix(pa.array([vectors[i] for i in first], pa.binary())), keep)
+            found = _nearest(ids, _matrix([vectors[i] for i in first]), keep)
             yield _lists(ids.tolist(), *map(list, found))
 
     def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +142,7 @@ def _local_join(keep: int):
     return joined
 
 
-def _unpack(lists: DataFrame, point: str = "id") -> DataFrame:
+def _unpack(lists: DataFrame) -> DataFrame:
     """(id, other): a row for each neighbour."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -133,10 +151,19 @@ def _unpack(lists: DataFrame, point: str = "id") -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("id").to_numpy(), [len(x) for x in near])),
                                               pa.array(np.concatenate([np.zeros(0, np.int64), *near]))], names=["id", "other"])
 
-    return lists.select(F.col(point).alias("id"), "near").mapInArrow(rows, "id long, other long")
+    return lists.select("id", "near").mapInArrow(rows, "id long, other long")
+
 
+def _both_ways(graph: DataFrame, k: int, turn: int) -> DataFrame:
+    """(centre, id): each point's neighbours and up to ``k`` of those that name it, others in each turn."""
+    links = _unpack(graph)
+    by_chance = Window.partitionBy("other").orderBy(F.xxhash64(F.lit(turn), "id"), "id")
+    named = links.withColumn("_turn", F.row_number().over(by_chance)).where(F.col("_turn") <= k)
+    return (links.select(F.col("id").alias("centre"), F.col("other").alias("id"))
+                 .unionByName(named.select(F.col("other").alias("centre"), "id")))
 
-_LIST = "id long, near binary, far binary"
+
+_LIST = "id long, near binary, far binary, fresh int"
 
 
 def _together(df: DataFrame, key: str) -> DataFrame:
@@ -144,12 +171,13 @@ def _together(df: DataFrame, key: str) -> DataFrame:
     return df.repartition(parts, key).sortWithinPartitions(key)
 
 
-def build_graph(points: DataFrame, k: int = 24, rounds: int = 2) -> DataFrame:
-    """The neighbour graph of ``points`` (id, vector, place: the position along each of some random directions): id, near, far.
+def build_graph(points: DataFrame, k: int = 24, settled: float = 0.05) -> DataFrame:
+    """The neighbour graph of ``points`` (id, vector, place: the position along each of some random directions): id, near, far, fresh.
 
     ``near`` has up to ``k`` neighbour ids, nearest first, and ``far`` their squared
     distances.  In a round, a point named by many others hears from ``k`` of them;
-    the others still hear from it.
+    the others still hear from it.  Rounds go on until one replaces at most the share
+    ``settled`` of all neighbours; ``fresh`` counts those of the last round.
     """
     ranges = math.ceil(points.count() / _RANGE)
     steps = [i / ranges for i in range(1, ranges)]
@@ -161,47 +189,79 @@ def build_graph(points: DataFrame, k: int = 24, rounds: int = 2) -> DataFrame:
                    .groupBy("part").applyInArrow(_neighbours_in_range(k // 2), _LIST))
     graph = _together(found, "id").mapInArrow(_merge(k), _LIST).checkpoint()
     vectors = points.select("id", "vector")
-    for turn in range(rounds):
-        links = _unpack(graph)
-        by_chance = Window.partitionBy("other").orderBy(F.xxhash64(F.lit(turn), "id"), "id")
-        named = links.withColumn("_turn", F.row_number().over(by_chance)).where(F.col("_turn") <= k)
-        around = (links.select(F.col("id").alias("centre"), F.col("other").alias("id"))
-                       .unionByName(named.select(F.col("other").alias("centre"), "id")))
+    turn, moving = 0, True
+    while moving:
+        around = _both_ways(graph, k, turn)
         offers = _together(around.join(vectors, "id").select("centre", "id", "vector"), "centre").mapInArrow(_local_join(k // 4), _LIST)
         graph = _together(graph.unionByName(offers), "id").mapInArrow(_merge(k), _LIST).checkpoint()
+        fresh, total = graph.agg(F.sum("fresh"), F.sum(F.length("near") / 8)).first()
+        turn, moving = turn + 1, (fresh or 0) > settled * (total or 0)
     return graph
 
 
 def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Squared distances between the vectors of each row."""
     for batch in batches:
-        apart = _matrix(batch.column("target")) - _matrix(batch.column("vector"))
-        yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("id"), pa.array((apart * apart).sum(axis=1, dtype=np.float64))],
-                                         names=["query", "id", "gap"])
+        apart = _matrix(batch.column("target").to_pylist()) - _matrix(batch.column("vector").to_pylist())
+        with np.errstate(over="ignore"):
+            gap = (apart * apart).sum(axis=1)
+        yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("id"), pa.array(gap)], names=["query", "id", "gap"])
+
+
+def _scan(points: DataFrame, starts: DataFrame, k: int, probes: int) -> DataFrame:
+    """(query, id): the k nearest points of some queries, found by a scan of all points."""
+    some = starts.orderBy(F.xxhash64("query"), "query").select("query", "id", "target").limit(probes).collect()
+    queries, own = np.array([r["query"] for r in some], np.int64), np.array([r["id"] for r in some], np.int64)
+    targets = [bytes(r["target"]) for r in some]
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows or not targets:
+                continue
+            ids = batch.column("id").to_numpy()
+            gaps = _distances(_matrix(targets), _matrix(batch.column("vector").to_pylist()))
+            gaps[own[:, None] == ids] = np.inf
+            best = np.argsort(gaps, axis=1, kind="stable")[:, :k]
+            far = np.take_along_axis(gaps, best, axis=1).ravel()
+            rows = pa.RecordBatch.from_arrays([pa.array(np.repeat(queries, best.shape[1])), pa.array(ids[best].ravel()), pa.array(far)],
+                                              names=["query", "id", "gap"])
+            yield rows.filter(pa.array(np.isfinite(far)))
+
+    nearest = Window.partitionBy("query").orderBy("gap", "id")
+    return (points.select("id", "vector").mapInArrow(measure, "query long, id long, gap double")
+                  .withColumn("_place", F.row_number().over(nearest)).where(F.col("_place") <= k).select("query", "id"))
 
 
-def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, beam: int = 160, expand: int = 80, rounds: int = 4) -> DataFrame:
-    """Greedy search: (query, id) with the ``beam`` nearest points found for each query.
+def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, expand: int = 80, recall: float = 0.95,
+                 probes: int = 200) -> DataFrame:
+    """Greedy search: (query, id) with the nearest points found for each query, four times ``k`` at most.
 
     ``starts`` has query, target (the query's vector, packed like those of ``points``)
     and id (the point to start from).  Each round visits the ``expand`` nearest points
-    not yet visited and adds their neighbours.
+    not yet visited and measures their neighbours.  Rounds go on until the share
+    ``recall`` of the ``k`` nearest points of ``probes`` queries is found, or nothing is
+    left to visit.
     """
     targets = starts.select("query", "target")
     vectors = points.select("id", "vector")
-    known = starts.select("query", "id", F.lit(0.0).alias("gap"), F.lit(False).alias("visited"))
+    links = _both_ways(graph, 24, 0).groupBy("centre").agg(F.collect_set("id").alias("others")).checkpoint()
+    right = _scan(points, starts, k, probes).checkpoint()
+    wanted = right.count()
+    known = starts.select("query", "id", F.lit(0.0).alias("gap"), F.lit(False).alias("visited")).checkpoint()
     nearest = Window.partitionBy("query").orderBy("gap", "id")
-    fresh = Window.partitionBy("query", "visited").orderBy("gap", "id")
-    for _ in range(rounds):
-        ranked = known.withColumn("visit", ~F.col("visited") & (F.row_number().over(fresh) <= expand))
-        ahead = ranked.where("visit").select("query", "id").join(graph, "id").select("query", "near")
-        seen = _unpack(ahead, "query").select(F.col("id").alias("query"), F.col("other").alias("id")).distinct()
+    while True:
+        ahead = (known.where("NOT visited").withColumn("_turn", F.row_number().over(nearest)).where(F.col("_turn") <= expand)
+                      .select("query", "id").checkpoint())
+        best = known.withColumn("_place", F.row_number().over(nearest)).where(F.col("_place") <= 4 * k).select("query", "id")
+        if ahead.isEmpty() or (wanted and best.join(right, ["query", "id"]).count() >= recall * wanted):
+            return best
+        seen = (ahead.join(links, F.col("id") == F.col("centre")).select("query", F.explode("others").alias("id")).distinct()
+                     .join(known.select("query", "id"), ["query", "id"], "left_anti"))
         measured = (seen.join(vectors, "id").join(targets, "query").select("query", "id", "target", "vector")
                         .mapInArrow(_gaps, "query long, id long, gap double").withColumn("visited", F.lit(False)))
-        old = ranked.select("query", "id", "gap", (F.col("visited") | F.col("visit")).alias("visited"))
-        known = (old.unionByName(measured).groupBy("query", "id").agg(F.min("gap").alias("gap"), F.max("visited").alias("visited"))
-                    .withColumn("_place", F.row_number().over(nearest)).where(F.col("_place") <= beam).drop("_place").checkpoint())
-    return known.select("query", "id")
+        old = (known.join(ahead.withColumn("_now", F.lit(True)), ["query", "id"], "left")
+                    .select("query", "id", "gap", (F.col("visited") | F.col("_now").isNotNull()).alias("visited")))
+        known = old.unionByName(measured).checkpoint()
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
@@ -227,19 +287,17 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> Dat
     first = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
     copies = rows.withColumn("_turn", first).where(F.col("_turn") <= k + 1)
     directions = 10
-    scale = F.greatest(F.array_max("embedding"), -F.array_min("embedding"))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         way = np.random.default_rng(11).normal(size=(directions, length))
         for batch in batches:
             exact = batch.column("original").flatten().to_numpy().reshape(-1, length)
-            with np.errstate(over="ignore"):
-                half = np.clip(exact / widest, -60000, 60000).astype(np.float16)
+            with np.errstate(over="ignore", invalid="ignore"):
+                place = np.nan_to_num(exact @ way.T)
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("copies"), batch.column("original"), pa.array([x.tobytes() for x in half], pa.binary()),
-                 pa.array(list((exact / widest) @ way.T), pa.list_(pa.float64()))], names=["id", "copies", "original", "vector", "place"])
+                [batch.column("id"), batch.column("copies"), batch.column("original"), pa.array(_packed(exact), pa.binary()),
+                 pa.array(list(place), pa.list_(pa.float64()))], names=["id", "copies", "original", "vector", "place"])
 
-    widest = rows.agg(F.max(scale)).first()[0] or 1.0
     points = (copies.groupBy("embedding").agg(F.min("vec_id").alias("id"), F.collect_list("vec_id").alias("copies"))
                     .select("id", "copies", F.col("embedding").alias("original"))
                     .mapInArrow(pack, "id long, copies array<long>, original array<double>, vector binary, place array<double>").checkpoint())
@@ -247,7 +305,7 @@ def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> Dat
     starts = (rows.where(F.col("vec_id") % every == 0)
                   .join(points.select("id", "original", F.col("vector").alias("target")), F.col("embedding") == F.col("original"))
                   .select(F.col("vec_id").alias("query"), "target", "original", "id"))
-    found = search_graph(graph, points, starts)
+    found = search_graph(graph, points, starts, k)
     gap = F.sqrt(F.aggregate(F.zip_with("from", "original", lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda a, b: a + b))
     order = Window.partitionBy("query_id").orderBy("score", "vec_id")
     return (found.join(points.select("id", "original", "copies"), "id").join(starts.select("query", F.col("original").alias("from")), "query")

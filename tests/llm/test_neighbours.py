@@ -33,6 +33,16 @@ def test_recall_against_brute_force(spark):
     assert hits >= 0.9 * 600
 
 
+def test_a_very_large_vector_leaves_the_others_right(spark):
+    rng = np.random.default_rng(5)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 8)).astype(np.float32))] + [(5001, [1e30] + [0.0] * 7)]
+    found = {}
+    for r in nearest_neighbours(table(spark, rows)).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = sum(len({i for _, i in exact(rows, query)} & found[query]) for query in range(0, 1500, 100))
+    assert hits >= 0.9 * 150
+
+
 def test_copies_ties_and_odd_vectors(spark):
     rows = [(i, [1.0, 2.0]) for i in range(0, 40)] + [(100, [3.0, 4.0]), (200, None), (300, [0.0, 0.0]), (400, [math.nan, 1.0]),
                                                         (500, [None, 1.0]), (600, []), (700, [math.inf, 1.0]), (800, [1.0, 2.0, 3.0])]
