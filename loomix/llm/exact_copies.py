@@ -1,10 +1,10 @@
 """Exact deduplication of texts with an extendible-hash index in shared files.
 
-The index has one entry per distinct text.  An entry's place is a prefix of
-the text's hash: the directory doubles (looks at one bit more) until no bucket
-is overfull, and each task owns a range of buckets.  Texts that meet in a hash
-value are chained: their bytes are compared, and each distinct text gets its
-own entry.  Only texts whose hash value repeats are moved for that.
+Texts that meet in a hash value are chained: an aggregate compares their bytes, and
+each distinct one gets an entry in the index.  Texts whose hash value occurs once
+need none and aren't moved.  An entry's place is a prefix of the text's hash: the
+directory doubles (looks at one bit more) until no bucket is overfull, and each
+task owns a range of buckets.
 """
 
 from __future__ import annotations
