@@ -1,6 +1,6 @@
 """A text classifier over averaged subword embeddings.
 
-A text's features are its words and the byte n-grams of the text, hashed into a
+A text's features are its words and the character n-grams of the text, hashed into a
 table of learned vectors.  Their average goes through a linear softmax.  Both
 parts are trained together with numpy, by stochastic gradient descent over a
 bounded sample.  As the output is linear in the average, scoring needs only the
@@ -23,11 +23,26 @@ BUCKET_BITS = 16
 GRAMS = (2, 3, 4)
 
 
+def _letters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each character of UTF-8 texts (ASCII: its code), and the bounds of the texts among them."""
+    start = (data & 0xC0) != 0x80
+    start[bounds[:-1][bounds[:-1] < bounds[1:]]] = True
+    if start.all():
+        return data, bounds
+    at = np.flatnonzero(start)
+    sizes = np.diff(at, append=len(data))
+    out = data[at].astype(np.uint32)
+    for j in range(1, 4):
+        longer = np.flatnonzero(sizes > j)
+        out[longer] = out[longer] << np.uint32(6) ^ data[at[longer] + j]
+    return out, np.searchsorted(at, bounds)
+
+
 def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the bucket of each occurrence and the bounds of the texts among them."""
     words, before = hash_words(texts)
     yield (words >> np.uint64(64 - BUCKET_BITS)).astype(np.uint16), before
-    data, bounds = text_buffers(texts)
+    data, bounds = _letters(*text_buffers(texts))
     for n in GRAMS:
         size = max(0, len(data) - n + 1)
         value = np.full(size, n, np.uint32)

@@ -1,11 +1,13 @@
 import os
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loomix.llm import jobs
 from loomix.llm.language import identify_language
 from loomix.llm.quality import score_quality
+from loomix.llm.subword_classifier import _features
 from tests.llm.rows import frame
 
 
@@ -37,3 +39,8 @@ def test_without_labels(spark, rows):
     none = spark.createDataFrame([], "doc_id long, quality int")
     assert {(r.score, r.predicted) for r in score_quality(docs, none).collect()} == ({(0.5, 0)} if rows else set())
     assert {r.lang_pred for r in identify_language(docs).collect()} == ({"und"} if rows else set())
+
+
+def test_ngrams_are_of_characters_not_bytes():
+    sizes = [at.tolist() for _, at in _features(pa.array(["абвг", "日本", "abc"]))]
+    assert sizes == [[0, 1, 2, 3], [0, 3, 4, 6], [0, 2, 2, 3], [0, 1, 1, 1]]
