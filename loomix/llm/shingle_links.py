@@ -77,7 +77,7 @@ def _dealt_grams(n: int, groups: int):
     """Each set's n-grams, dealt out by their hash.
 
     N-grams that several sets of a block have are counted here, and go out once, without a
-    set; so a very common one comes from each block once.
+    set; so a very common one comes from each block once.  The counts are dealt out by set.
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,12 +98,17 @@ def _dealt_grams(n: int, groups: int):
             group = (gram % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
             group, short, owner = group[order], (gram[order] >> np.uint64(32)).astype(np.uint32), owner[order]
-            cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, np.int64)
-            pairs = list(zip(cuts, cuts[1:], strict=False))
-            counted = [np.stack([common, counts], axis=1).astype(np.int64).tobytes()] + [b""] * len(pairs)
+            place = (common % groups).astype(np.int32)
+            order = np.argsort(place, kind="stable")
+            place, counted = place[order], np.stack([common, counts], axis=1).astype(np.int64)[order]
+            filled = np.union1d(group, place)
+
+            def dealt(values: np.ndarray, groups_of_values: np.ndarray, filled: np.ndarray = filled) -> pa.Array:
+                ends = np.searchsorted(groups_of_values, filled, "right")
+                return pa.array([values[a:b].tobytes() for a, b in zip([0, *ends], ends, strict=False)], pa.binary())
+
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group[cuts[:-1]], pa.int32()), pa.array([short[a:b].tobytes() for a, b in pairs], pa.binary()),
-                 pa.array([owner[a:b].tobytes() for a, b in pairs], pa.binary()), pa.array(counted[:len(pairs)], pa.binary())],
+                [pa.array(filled, pa.int32()), dealt(short, group), dealt(owner, group), dealt(counted, place)],
                 names=["group", "grams", "sets", "counted"])
     return emit
 

@@ -10,7 +10,7 @@ from loomix.llm.components import connected_components
 from loomix.llm.exact_copies import index_texts, local_depths
 from loomix.llm.repeated_lines import remove_repeated_lines
 from loomix.llm.repeated_passages import _leaves, _Runs, remove_repeated_passages
-from loomix.llm.shingle_links import link_documents
+from loomix.llm.shingle_links import _dealt_grams, link_documents
 from tests.llm.rows import WORD, documents, frame
 
 
@@ -120,6 +120,13 @@ def test_near_copies_match_brute_force(spark, n, least, block):
     assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == near_groups(rows, n, least)
 
 
+def test_counts_of_shared_grams_are_dealt_out_by_set():
+    texts = pa.array([f"a b c d{i} e{i} f{i}" for i in range(800)])
+    batch = next(_dealt_grams(3, 16)(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])))
+    sizes = [len(x) // 16 for x in batch.column("counted").to_pylist()]
+    assert sum(sizes) == 800 and max(sizes) <= 100
+
+
 def test_components_of_a_path_a_cycle_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (200, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
