@@ -272,20 +272,8 @@ def _links_of_blocks(least: float):
     return search
 
 
-def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 4000) -> DataFrame:
-    """Connect documents whose sets of ``words``-word n-grams have a Jaccard similarity of at least ``least``.
-
-    Words are runs without ASCII white space, with A-Z lower-cased.  A text with
-    fewer words has one n-gram, all of them.  ``docs`` needs doc_id (integer) and
-    text; other columns are ignored.  ``block`` is the most sets of a cluster that
-    a task searches at once against as many others.
-
-    Returns one row per input row: doc_id, n_shingles and component_id, the smallest
-    doc_id that links lead to, its own included.  Null and empty texts and those
-    of white space have no n-gram and link with nothing.  Rows that repeat a doc_id
-    are compared like any others.  A null doc_id is no one's component: its own is null
-    unless it links to another.
-    """
+def _linked_sets(docs: DataFrame, words: int, least: float, block: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each row's set (doc_id, uid, n_shingles, set_id), each set's owner, and the component of each set that links."""
     spark = docs.sparkSession
     work_dir(spark)
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -311,9 +299,49 @@ def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: i
                            (F.col("own") > F.col("other")).cast("int").alias("side"), "set_id", "grams"))
     links = (points.withColumn("group", F.pmod(F.xxhash64("cluster", "one", "two"), F.lit(groups)))
                    .groupBy("group").applyInArrow(_links_of_blocks(least), "a long, b long"))
-    named = connected_components(links).withColumnsRenamed({"node": "set_id"})
+    return sets, owners, connected_components(links).withColumnsRenamed({"node": "set_id"})
+
+
+def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 4000) -> DataFrame:
+    """Connect documents whose sets of ``words``-word n-grams have a Jaccard similarity of at least ``least``.
+
+    Words are runs without ASCII white space, with A-Z lower-cased.  A text with
+    fewer words has one n-gram, all of them.  ``docs`` needs doc_id (integer) and
+    text; other columns are ignored.  ``block`` is the most sets of a cluster that
+    a task searches at once against as many others.
+
+    Returns one row per input row: doc_id, n_shingles and component_id, the smallest
+    doc_id that links lead to, its own included.  Null and empty texts and those
+    of white space have no n-gram and link with nothing.  Rows that repeat a doc_id
+    are compared like any others.  A null doc_id is no one's component: its own is null
+    unless it links to another.
+    """
+    sets, owners, named = _linked_sets(docs, words, least, block)
     smallest = (named.join(owners, "set_id").groupBy("component").agg(F.min("doc_id").alias("linked")))
     label = owners.join(named.join(smallest, "component").select("set_id", "linked"), "set_id", "left").select(
         "set_id", F.coalesce("linked", "doc_id").alias("component_id"))
     return (sets.join(label, "set_id", "left")
                 .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 4000) -> DataFrame:
+    """One row of each group that ``link_documents`` connects, with all columns of ``docs``.
+
+    The row with the smallest doc_id stays (null last), of several the one with the smallest
+    hash of doc_id and text, and of those that are equal in both, the first by the other
+    columns.  Texts without n-grams all stay.
+    """
+    sets, _, named = _linked_sets(docs, words, least, block)
+    sets = sets.where("set_id >= 0")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "uid")).alias("first")
+    kept = (sets.groupBy("set_id").agg(first).join(named, "set_id", "left")
+                .groupBy(F.coalesce("component", "set_id")).agg(F.min("first").alias("first"))
+                .select(F.col("first.uid").alias("uid"), F.lit(True).alias("stays")))
+    judged = sets.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).join(kept, "uid", "left").where("stays IS NULL OR n > 1").checkpoint()
+    repeated = judged.where("stays").select(F.col("uid").alias("_key"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+    left = keyed.join(judged.select(F.col("uid").alias("_key")), "_key", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return left
+    once = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
+    return left.unionByName(once.select("_row.*"))

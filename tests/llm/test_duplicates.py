@@ -10,7 +10,7 @@ from loomix.llm.components import connected_components
 from loomix.llm.exact_copies import index_texts, local_depths
 from loomix.llm.repeated_lines import remove_repeated_lines
 from loomix.llm.repeated_passages import _leaves, _Runs, remove_repeated_passages
-from loomix.llm.shingle_links import _dealt_grams, link_documents
+from loomix.llm.shingle_links import _dealt_grams, keep_one_of_each_group, link_documents
 from tests.llm.rows import WORD, documents, frame
 
 
@@ -127,6 +127,13 @@ def test_counts_of_shared_grams_are_dealt_out_by_set():
     assert sum(sizes) == 800 and max(sizes) <= 100
 
 
+def test_one_row_of_each_group_stays_when_ids_repeat(spark):
+    text = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
+    rows = [(1, text[0]), (2, text[0]), (2, text[1]), (3, text[2]), (3, text[2]), (4, ""), (4, ""), (None, text[1])]
+    left = keep_one_of_each_group(frame(spark, rows)).select("doc_id", "text").collect()
+    assert sorted(map(tuple, left)) == [(1, text[0]), (2, text[1]), (3, text[2]), (4, ""), (4, "")]
+
+
 def test_components_of_a_path_a_cycle_and_loops(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (101, 102), (102, 100), (7, 7), (200, 200)]
     found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
