@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loomix.llm import (
-    exact_copies, language, mixture, neighbours, quality, repeated_lines, repeated_passages, shingle_links, unigram_pieces,
+    exact_copies, hard_negatives, language, mixture, neighbours, phrases, quality, repeated_lines, repeated_passages, seating, shingle_links,
+    unigram_pieces,
 )
 from loomix.sources.tables import read_table
 
@@ -69,3 +70,23 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word n-grams."""
     return shingle_links.link_documents(read_table(spark, folder, "documents"), words=3, least=0.9)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words of each language that occur together most beyond their parts."""
+    return phrases.mine_phrases(read_table(spark, folder, "documents"), least=10, within=50, top=2000)
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of each document under a language model learned from four fifths of them."""
+    return seating.score_texts(read_table(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5 == 1)
+
+
+def negatives_of_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten hard negatives for each of the five positives of every hundredth vector.
+
+    The label of every seventh vector is moved on by one first, as if wrongly labelled.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = read_table(spark, folder, "embeddings").withColumn("label", label)
+    return hard_negatives.mine_hard_negatives(vectors, F.col("vec_id") % 100 == 0, positives=5, k=10, low=30, high=90)
