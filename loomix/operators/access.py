@@ -9,14 +9,13 @@ from loomix.functions.numbers import parse_long
 
 
 def daily_report(access: DataFrame) -> DataFrame:
-    """Per UTC day of ``timestamp``: distinct visitors, requests, bytes sent and slowest request.
+    """Per UTC day of ``timestamp`` (never null): distinct visitors, requests, bytes sent and slowest request.
 
     The day comes from epoch seconds by integer division, so it does not
     depend on the session time zone.
     """
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
-    return (access.where(F.col("timestamp").isNotNull())
-                  .groupBy(day.alias("day"))
+    return (access.groupBy(day.alias("day"))
                   .agg(F.count_distinct("source_ip").alias("visitors"),
                        F.count(F.lit(1)).alias("requests"),
                        F.coalesce(F.sum(parse_long(F.col("body_bytes_sent"))), F.lit(0)).cast("bigint").alias("bytes"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from loomix.operators.access import daily_report, path_latency, split_request, visits
 from loomix.operators.ranking import top_k_per_group
-from loomix.sources.lines import is_json_object, parse_access, parse_json_records
+from loomix.sources.lines import in_calendar, is_json_object, parse_access, parse_json_records
 from loomix.sources.tables import read_table
 
 VALID = "json_valid(line) AND json_type(line) = 'OBJECT'"
@@ -83,7 +83,7 @@ FROM agg
 
 def daily_access_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per day: distinct visitors, requests, bytes sent and the slowest request time."""
-    return daily_report(access(spark, folder))
+    return daily_report(access(spark, folder).where(in_calendar("timestamp")))
 
 
 DAILY_ACCESS_REPORT_SQL = f"""
@@ -140,7 +140,7 @@ def daily_top_paths(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     Counting is a partial aggregate per (day, path); the per-day top k is a
     group-limited window, so a busy day never ships all its paths to one task.
     """
-    a = access(spark, folder).where(F.col("timestamp").isNotNull() & F.col("request").isNotNull())
+    a = access(spark, folder).where(in_calendar("timestamp") & F.col("request").isNotNull())
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     path = F.substring_index(F.get(F.split(F.col("request"), " "), 1), "?", 1)
     counts = (a.select(day.alias("day"), path.alias("path")).where(F.col("path").isNotNull())
@@ -164,7 +164,7 @@ SELECT day, rank::INTEGER AS rank, path, requests FROM (
 def _timed(spark: SparkSession, folder: str, fields: str) -> DataFrame:
     """The named fields of log records whose timestamp is a number within the years 1 to 9999."""
     a = parse_json_records(read_table(spark, folder, "access_raw").select("line"), f"timestamp double, {fields}")
-    return a.where(F.col("timestamp").between(-62135596800, 253402300799.999)).withColumn("timestamp", F.floor("timestamp"))
+    return a.where(in_calendar("timestamp")).withColumn("timestamp", F.floor("timestamp"))
 
 
 def visitor_sessions(spark: SparkSession, folder: str, gap: int = 1800) -> DataFrame:

@@ -11,6 +11,7 @@ from loomix.operators.cells import (
     apply_deletes, apply_puts, cells_from_records, history_of, lookup, newest_puts, retain_versions, rows_of,
 )
 from loomix.operators.ranking import index_by_frequency
+from loomix.operators.stored_cells import add_batch, last_batch, read_store
 from loomix.session import new_folder
 from loomix.sources.lines import parse_people
 from loomix.sources.tables import read_table
@@ -62,6 +63,25 @@ def cell_store_sync(spark: SparkSession, folder: str, max_versions: int = 3, tar
     return spark.read.parquet(os.path.join(target, "cells"))
 
 
+def cell_store_merge(spark: SparkSession, folder: str, max_versions: int = 3, root: str | None = None) -> DataFrame:
+    """Whole job: add the put batches one after another to a cell store on disk, and read it back.
+
+    Given the ``root`` of an earlier run, it goes on after the last batch that the store has.
+    """
+    root = root or new_folder(spark, "stored-cells")
+    puts = read_table(spark, folder, "cell_puts")
+    done = last_batch(spark, root)
+    ahead = puts if done is None else puts.where(F.col("batch_no") > done)
+    for row in ahead.select("batch_no").distinct().orderBy("batch_no").collect():  # one small row a batch
+        add_batch(spark, root, puts.where(F.col("batch_no") == row["batch_no"]), row["batch_no"], max_versions)
+    return read_store(spark, root)
+
+
+CELL_STORE_MERGE_SQL = "WITH" + STORE_CTE + """
+SELECT * FROM store QUALIFY row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) <= 3
+"""
+
+
 CELL_STORE_SYNC_SQL = "WITH" + STORE_CTE + """,
 kept AS (
   SELECT *, row_number() OVER (PARTITION BY row_key, family, qualifier ORDER BY version DESC) AS r FROM store

@@ -19,6 +19,7 @@ from loomix.operators.offsets import start_positions
 from loomix.session import new_folder, prefer_disk_backed_state
 from loomix.sources.tables import read_table, stream_table
 from loomix.streaming import jobs
+from loomix.streaming.landed_log import live_files, read_log
 from loomix.streaming.sinks import compact_changelog, read_batches, read_last_batch
 from loomix.streaming.transforms import panes_to_windows
 
@@ -88,8 +89,7 @@ def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120
 def stream_window_top5(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """The five most frequent tokens of each 5-second window, as last published for that window."""
     _, top_root, _ = _windowed(spark, folder, "window-top5", size, tokenizer=space_hyphen_tokens, top=True)
-    schema = "window_start timestamp, window_end timestamp, rank int, word string, cnt bigint, batch_id int, day date"
-    return jobs.latest_per_window(read_batches(spark, top_root, schema=schema)).drop("day")
+    return jobs.latest_per_window(read_log(spark, top_root, jobs.TOP)).drop("day")
 
 
 def stream_window_top5_changes(spark: SparkSession, folder: str, size: str = "5 seconds", root: str | None = None,
@@ -97,8 +97,7 @@ def stream_window_top5_changes(spark: SparkSession, folder: str, size: str = "5
     """The five most frequent tokens of a 5-second window, published again after each batch that adds to it."""
     _, top_root, _ = _windowed(spark, folder, "window-top5-changes", size, tokenizer=space_hyphen_tokens, top=True,
                                root=root, batch_bytes=batch_bytes)
-    schema = "window_start timestamp, window_end timestamp, rank int, word string, cnt bigint, batch_id bigint, day date"
-    return read_batches(spark, top_root, schema=schema).select("batch_id", "window_start", "window_end", "rank", "word", "cnt")
+    return read_log(spark, top_root, jobs.TOP).select("batch_id", "window_start", "window_end", "rank", "word", "cnt")
 
 
 def stream_window_json_messages(spark: SparkSession, folder: str, size: str = "1 second", publish=None) -> DataFrame:
@@ -107,8 +106,7 @@ def stream_window_json_messages(spark: SparkSession, folder: str, size: str = "1
     ``publish`` gets each batch's messages (key, payload) and sends them on.
     """
     _, _, msg_root = _windowed(spark, folder, "window-messages", size, messages=True, publish=publish)
-    schema = "window_start timestamp, window_end timestamp, key string, payload string, batch_id int, day date"
-    return jobs.latest_per_window(read_batches(spark, msg_root, schema=schema)).drop("day")
+    return jobs.latest_per_window(read_log(spark, msg_root, jobs.MESSAGES)).drop("day")
 
 
 def stream_window_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,11 +123,23 @@ def stream_offset_ledger(spark: SparkSession, folder: str) -> DataFrame:
     return read_batches(spark, out).select("batch_id", "topic", "partition", "from_offset", "until_offset")
 
 
-def record_log_landing(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None) -> DataFrame:
-    """Whole job: land every record of the log exactly once in a Parquet folder, read back with the UTC day."""
+def record_log_landing(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None,
+                       records: DataFrame | None = None) -> DataFrame:
+    """Whole job: land every record of the log exactly once in Parquet files, read back with the UTC day.
+
+    ``records`` takes the place of the table: a stream of a broker's topics, for example (``sources.files.kafka_records``).
+    """
     out, ck = _job(spark, "landed-records", root)
-    jobs.run(jobs.landed_records(_records(spark, folder, batch_bytes), out, ck))
-    return read_batches(spark, out, schema=jobs.LANDED).drop("batch_id", "block")
+    jobs.run(jobs.landed_records(_records(spark, folder, batch_bytes) if records is None else records, out, ck))
+    return read_log(spark, out, jobs.LANDED)
+
+
+def landed_file_report(spark: SparkSession, records: DataFrame, root: str | None = None) -> DataFrame:
+    """Whole job: land a stream of records, merging small files on the way; per day, the files that hold its records."""
+    out, ck = _job(spark, "landed-files", root)
+    jobs.run(jobs.landed_records(records, out, ck))
+    files = spark.createDataFrame([tuple(f) for f in live_files(spark, out)], "day date, path string, bytes bigint, records bigint")
+    return files.groupBy("day").agg(F.sum("records").alias("records"), F.count("path").alias("files"), F.sum("bytes").alias("bytes"))
 
 
 def producer_latest_store(spark: SparkSession, folder: str, root: str | None = None, batch_bytes: int | None = None) -> DataFrame:
@@ -165,15 +175,18 @@ def stream_preview(spark: SparkSession, folder: str) -> DataFrame:
     return _per_batch(spark, folder, "preview")
 
 
-def log_consumer_with_offsets(spark: SparkSession, folder: str, default: str = "latest") -> DataFrame:
+def log_consumer_with_offsets(spark: SparkSession, folder: str, default: str = "latest", root: str | None = None,
+                              batch_bytes: int | None = None) -> DataFrame:
     """Whole consumer job: resume each partition from its clamped saved offset, window the records,
-    and save consumed ranges and next offsets after every batch; returns the consumed records."""
+    and save consumed ranges and next offsets after every batch; returns the consumed records.
+
+    Given the ``root`` of an earlier run, it goes on where that one stopped.
+    """
     table = read_table(spark, folder, "stream_records").select("topic", "partition", "offset")
     starts = start_positions(table, read_table(spark, folder, "saved_offsets"), default)
-    root = new_folder(spark, "log-consumer")
-    jobs.run(jobs.resumed_consumer(_records(spark, folder), starts, os.path.join(root, "out"),
-                                   os.path.join(root, "checkpoint")))
-    return read_batches(spark, os.path.join(root, "out", "records")).drop("batch_id")
+    out, ck = _job(spark, "log-consumer", root)
+    jobs.run(jobs.resumed_consumer(_records(spark, folder, batch_bytes), starts, out, ck))
+    return read_batches(spark, os.path.join(out, "records")).drop("batch_id")
 
 
 # DuckDB statements of the final results, over the record table as a whole.

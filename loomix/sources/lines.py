@@ -62,9 +62,16 @@ def parse_people(df: DataFrame, line_col: str = "line") -> DataFrame:
 def parse_access(df: DataFrame, line_col: str = "line", keep: list[str] | None = None) -> DataFrame:
     """Access-log records: 34 fields by name (missing ones null) plus the ``keep`` columns.
 
-    ``timestamp`` may have a fraction in the log; the result has whole seconds.
+    ``timestamp`` may have a fraction in the log; the result has whole seconds.  A quoted "NaN" or
+    "Infinity" isn't a number.
     """
-    return parse_json_records(df, ACCESS_SCHEMA, line_col, keep).withColumn("timestamp", F.floor("timestamp").cast("bigint"))
+    finite = F.abs("timestamp") < float("inf")  # not true of NaN either, which sorts above infinity
+    return parse_json_records(df, ACCESS_SCHEMA, line_col, keep).withColumn("timestamp", F.when(finite, F.floor("timestamp").cast("bigint")))
+
+
+def in_calendar(timestamp: str) -> Column:
+    """Whether epoch seconds lie in the years 1 to 9999, the dates that a day can be told for."""
+    return F.col(timestamp).between(-62135596800, 253402300799.999)
 
 
 def score_fields(df: DataFrame, line_col: str = "line") -> DataFrame:

@@ -20,7 +20,8 @@ from loomix.functions.text import to_line
 from loomix.operators.counting import word_counts
 from loomix.operators.offsets import records_from
 from loomix.operators.ranking import top_k_per_group
-from loomix.streaming.sinks import batch_path, parquet_batches, read_batches, text_batches
+from loomix.streaming.landed_log import FULL, append_batch, read_log, utc_day
+from loomix.streaming.sinks import parquet_batches, read_batches, text_batches
 from loomix.streaming.transforms import (
     offset_buckets, offset_ranges, running_word_counts, window_records, windowed_word_counts,
 )
@@ -86,31 +87,25 @@ def running_word_count_to_jdbc(records: DataFrame, url: str, table: str, checkpo
             .option("checkpointLocation", checkpoint))
 
 
-def _with_day(df: DataFrame) -> DataFrame:
-    # UTC day by integer division: the same on every restart, whatever the session time zone
-    return df.withColumn("day", F.date_from_unix_date(F.floor(F.unix_seconds("window_start") / 86400).cast("int")))
+TOP = "window_start timestamp, window_end timestamp, rank int, word string, cnt bigint, batch_id bigint, day date"
+MESSAGES = "window_start timestamp, window_end timestamp, key string, payload string, batch_id bigint, day date"
 
 
-def _previous(root: str, batch: DataFrame, batch_id: int) -> DataFrame | None:
+def _publish(rows: DataFrame, root: str, batch_id: int, schema: str) -> None:
+    append_batch(rows.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "day": utc_day("window_start")}), root, batch_id, schema)
+
+
+def _previous(root: str, batch: DataFrame, batch_id: int, schema: str) -> DataFrame | None:
     """Rows last published for the windows this batch touches, by batches before this one.
 
-    Published outputs are partitioned by window day, so the read prunes to
-    the touched days; rows of this batch id (a partial earlier attempt of a
-    retried batch) are never read.  A long-running deployment compacts old
-    batch folders so the folder listing stays short.
+    Only the days of these windows are read, each from a few files.
     """
     if batch_id == 0:
         return None
-    spark = batch.sparkSession
-    try:
-        published = read_batches(spark, root)
-    except Exception as exc:  # nothing published yet: no folder to read
-        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-    touched = _with_day(batch.select("window_start").distinct())
-    earlier = published.where(F.col("batch_id") < batch_id).join(touched, ["day", "window_start"], "left_semi")
-    return latest_per_window(earlier).drop("day")
+    windows = batch.select("window_start").distinct()
+    days = {r["day"] for r in windows.select(utc_day("window_start").alias("day")).distinct().collect()}
+    published = read_log(batch.sparkSession, root, schema, batch_id - 1, days)
+    return latest_per_window(published.join(windows, "window_start", "left_semi")).drop("day")
 
 
 def _merge_counts(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
@@ -153,19 +148,18 @@ def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint
         if write_changes:
             write_changes(batch, batch_id)
         if top_root:
-            previous = _previous(top_root, batch, batch_id)
-            board = window_top_k(_merge_counts(batch, previous), top_k)
-            parquet_batches(top_root, _with_day, partition_by=["day"])(board, batch_id)
+            previous = _previous(top_root, batch, batch_id, TOP)
+            _publish(window_top_k(_merge_counts(batch, previous), top_k), top_root, batch_id, TOP)
         if message_root:
-            previous = _previous(message_root, batch, batch_id)
+            previous = _previous(message_root, batch, batch_id, MESSAGES)
             if previous is not None:
                 previous = (previous.select("window_start", "window_end", F.explode(
                     F.from_json("payload", "array<map<string,bigint>>")).alias("m"))
                     .select("window_start", "window_end", F.explode("m").alias("word", "cnt")))
             messages = window_messages(_merge_counts(batch, previous))
-            parquet_batches(message_root, _with_day, partition_by=["day"])(messages, batch_id)
+            _publish(messages, message_root, batch_id, MESSAGES)
             if publish:
-                sent = batch.sparkSession.read.parquet(batch_path(message_root, batch_id)) if not batch.isEmpty() else messages
+                sent = read_log(batch.sparkSession, message_root, MESSAGES, batch_id).where(F.col("batch_id") == batch_id)
                 publish(sent.select("key", "payload"))
         batch.unpersist()
 
@@ -206,28 +200,19 @@ def offset_ledger(records: DataFrame, ledger_root: str, checkpoint: str) -> Data
 
 
 RECORD_KEY = ["topic", "partition", "offset"]
-LANDED = "topic string, partition int, offset bigint, key string, value string, ts timestamp, day date, batch_id bigint, block bigint"
+LANDED = "topic string, partition int, offset bigint, key string, value string, ts timestamp, day date"
 
 
-def landed_records(records: DataFrame, out_root: str, checkpoint: str, block: int = 1_000_000) -> DataStreamWriter:
+def landed_records(records: DataFrame, out_root: str, checkpoint: str, full: int = FULL) -> DataStreamWriter:
     """Every record once, with its UTC ``day``, however often and in whichever batch it is delivered.
 
-    A batch leaves out what earlier batches have stored.  The store is partitioned by blocks of
-    ``block`` offsets, so only the keys of the blocks that the batch touches are read, and no
-    state grows with the log.  A retried batch ignores and replaces its own earlier output.
+    A batch leaves out what earlier batches have stored.  It looks for it on the days of its own records only, so no
+    state grows with the log.  Small files are merged on the way; one of ``full`` bytes stays as it is.
     """
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        day = F.date_from_unix_date(F.floor(F.unix_seconds("ts") / 86400).cast("int"))
-        once = (batch.groupBy(*RECORD_KEY).agg(F.min(F.struct("ts", "key", "value")).alias("r"))
-                     .select(*RECORD_KEY, "r.key", "r.value", "r.ts").withColumn("day", day)
-                     .withColumn("block", F.floor(F.col("offset") / block)))
-        if batch_id > 0:
-            touched = [r[0] for r in batch.select(F.floor(F.col("offset") / block)).distinct().collect()]
-            stored = (read_batches(spark, out_root, schema=LANDED)
-                      .where((F.col("batch_id") < batch_id) & F.col("block").isin(touched)).select(*RECORD_KEY))
-            once = once.join(stored, RECORD_KEY, "left_anti")
-        parquet_batches(out_root, partition_by=["block"], then_by="offset")(once, batch_id)
+        batch = batch.withColumn("day", utc_day("ts")).persist()
+        append_batch(batch, out_root, batch_id, LANDED, RECORD_KEY, full)
+        batch.unpersist()
 
     return records.writeStream.outputMode("append").foreachBatch(sink).option("checkpointLocation", checkpoint)
 

@@ -24,18 +24,10 @@ def _commit(spark: SparkSession, root: str, batch_id: int) -> None:
     marker.write.mode("overwrite").parquet(os.path.join(root, "_commits", f"batch_id={batch_id}"))
 
 
-def parquet_batches(root: str, transform: Callable[[DataFrame], DataFrame] | None = None,
-                    partition_by: list[str] | None = None, then_by: str = "window_start"):
-    """foreachBatch function: write each (transformed) batch as Parquet into its batch folder,
-    optionally partitioned (e.g. by day, so later reads can prune), rows of a part dealt by ``then_by``."""
+def parquet_batches(root: str, transform: Callable[[DataFrame], DataFrame] | None = None):
+    """foreachBatch function: write each (transformed) batch as Parquet into its batch folder."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch) if transform else batch
-        if partition_by:  # a range per task: the files number partitions plus days, not their product
-            out = out.repartitionByRange(*partition_by, then_by)
-        writer = out.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(batch_path(root, batch_id))
+        (transform(batch) if transform else batch).write.mode("overwrite").parquet(batch_path(root, batch_id))
         _commit(batch.sparkSession, root, batch_id)
     return write
 

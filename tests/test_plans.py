@@ -47,7 +47,7 @@ def test_counts_are_partial_aggregates(spark, sf001):
 def test_per_group_top_k_is_limited_before_the_shuffle(spark, sf001):
     text = plan(people_jobs.group_top10_scores(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
-    assert "WindowGroupLimit" in plan(cell_jobs.cell_store_sync(spark, sf001))
+    assert "WindowGroupLimit" in plan(cell_jobs.cell_store(spark, sf001))
 
 
 def test_global_top_k_is_take_ordered(spark, sf001):

@@ -24,7 +24,7 @@ def test_reports_match_sql(spark, sf001, odd, job, sql):
 
 def log(spark, folder, records):
     lines = [(r if isinstance(r, str) else json.dumps(r),) for r in records]
-    spark.createDataFrame(lines, "line string").write.parquet(str(folder / "access_raw.parquet"))
+    spark.createDataFrame(lines, "line string").selectExpr("timestamp'2026-03-01' AS received", "line").write.parquet(str(folder / "access_raw.parquet"))
 
 
 def test_visits_end_after_the_gap_and_cross_midnight(spark, tmp_path):
@@ -53,3 +53,10 @@ def test_history_keeps_only_changes(spark, tmp_path):
         .write.parquet(str(tmp_path / "cell_puts.parquet"))
     assert sorted(map(tuple, cell_jobs.profile_history(spark, str(tmp_path)).collect())) == [
         ("r", 1, 2, "A", None, None), ("r", 2, 4, "A", 5, None), ("r", 4, None, "B", 5, None)]
+
+
+def test_a_day_that_no_calendar_has_is_left_out(spark, tmp_path):
+    ask = lambda t: {"timestamp": t, "request": "GET /a HTTP/1.1", "source_ip": "a"}
+    log(spark, tmp_path, [ask(MIDNIGHT), ask(MIDNIGHT * 1_000_000), ask("NaN"), ask("Infinity"), ask(-1e300), ask(None)])
+    assert [r.requests for r in access_jobs.daily_access_report(spark, str(tmp_path)).collect()] == [1]
+    assert [r.requests for r in access_jobs.daily_top_paths(spark, str(tmp_path)).collect()] == [1]

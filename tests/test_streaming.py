@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from loomix.plans import stream_jobs as sj
 from loomix.streaming import jobs
+from loomix.streaming.landed_log import read_log
 from loomix.streaming.sinks import compact_changelog, read_batches, read_last_batch
 from tests.oracle import assert_same, duck, rows
 
@@ -126,10 +127,10 @@ def test_top_k_and_messages_stay_exact_across_batches(spark):
     run_both()
     _drop(spark, src, second, "f2")
     run_both()
-    board = jobs.latest_per_window(read_batches(spark, top)).drop("day")
+    board = jobs.latest_per_window(read_log(spark, top, jobs.TOP)).drop("day")
     got = sorted((r.window_start, r.rank, r.word, r.cnt) for r in board.collect())
     assert got == [(t0, 1, "c", 4), (t0, 2, "a", 3), (t0 + dt.timedelta(seconds=5), 1, "d", 1)]
-    messages = jobs.latest_per_window(read_batches(spark, msg)).drop("day").collect()
+    messages = jobs.latest_per_window(read_log(spark, msg, jobs.MESSAGES)).drop("day").collect()
     by_window = {r.window_start: {k: v for m in json.loads(r.payload) for k, v in m.items()} for r in messages}
     assert by_window == {t0: {"a": 3, "b": 2, "c": 4, "e": 1}, t0 + dt.timedelta(seconds=5): {"d": 1}}
     assert all(r.key is None for r in messages)
@@ -204,3 +205,18 @@ def test_running_totals_as_changes_compact_to_the_same_totals(spark):
     jobs.run(jobs.running_word_count(stream(), out, ck, changes_only=True))
     assert dict(rows(compact_changelog(read_batches(spark, out), ["word"]))) == {"a": 2, "b": 2, "c": 1}
     assert read_batches(spark, out).where("batch_id = 1").count() == 2  # only b and c changed
+
+
+def test_registered_consumer_goes_on_from_where_it_stopped(spark, tmp_path):
+    import datetime as dt
+    folder, root, t0 = str(tmp_path), str(tmp_path / "job"), dt.datetime(2026, 3, 1)
+    table = os.path.join(folder, "stream_records.parquet")
+    spark.createDataFrame([("t", 0, 5, t0)], "topic string, partition int, offset bigint, saved_at timestamp") \
+        .write.parquet(os.path.join(folder, "saved_offsets.parquet"))
+    deliver = lambda offsets: spark.createDataFrame([("t", p, o, None, "v", t0) for p in (0, 1) for o in offsets], SCHEMA) \
+        .coalesce(1).write.mode("append").parquet(table)
+    consumed = lambda: sorted((r.partition, r.offset) for r in sj.log_consumer_with_offsets(spark, folder, root=root).collect())
+    deliver(range(10))
+    assert consumed() == [(0, o) for o in range(5, 10)]
+    deliver(range(10, 13))
+    assert consumed() == [(0, o) for o in range(5, 13)] + [(1, o) for o in range(10, 13)]
