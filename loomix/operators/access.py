@@ -62,6 +62,46 @@ def visits(requests: DataFrame, gap: int) -> DataFrame:
                         F.timestamp_seconds("end").alias("session_end"), "requests", "bytes")
 
 
+_SERVER_ERROR = r"^5[0-9]{2}\z"
+
+
+def rollup(requests: DataFrame, by: list[str]) -> DataFrame:
+    """Requests, bytes and server errors for every combination of the ``by`` columns, with subtotals and the grand total.
+
+    ``by_<column>`` tells a group whose value is null from a subtotal over all values.  Requests are added up once, and
+    subtotals are made from those sums.
+    """
+    finest = requests.groupBy(*by).agg(F.count(F.lit(1)).alias("requests"), F.sum(parse_long(F.col("body_bytes_sent"))).alias("bytes"),
+                                       F.count_if(F.col("status").rlike(_SERVER_ERROR)).alias("server_errors"))
+    sums = finest.cube(*by).agg(*[(F.grouping(c) == 0).alias(f"by_{c}") for c in by], F.sum("requests").alias("requests"),
+                                F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes"), F.sum("server_errors").alias("server_errors"))
+    return sums.select(*[f"by_{c}" for c in by], *by, "requests", "bytes", "server_errors")
+
+
+def daily_visitors(requests: DataFrame, precision: int = 14) -> DataFrame:
+    """(day, visitors): a sketch of each day's distinct source_ip, of 2 ** ``precision`` bytes at most.
+
+    Sketches of several days can be merged.  Counts from them are off by 0.8 % (standard error) at the default precision,
+    and practically exact below a thousand.
+    """
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    return requests.groupBy(day.alias("day")).agg(F.hll_sketch_agg("source_ip", precision).alias("visitors"))
+
+
+def visitors_between(sketches: DataFrame, first: str, last: str) -> DataFrame:
+    """The number of distinct visitors from one day to another, from the stored sketches."""
+    return sketches.where(F.col("day").between(first, last)).agg(
+        F.coalesce(F.hll_sketch_estimate(F.hll_union_agg("visitors")), F.lit(0)).alias("visitors"))
+
+
+def reach(sketches: DataFrame, spans: list[int]) -> DataFrame:
+    """For each stored day, the distinct visitors of the last ``spans`` days: visitors_<span>."""
+    later = sketches.select(F.explode(F.sequence(F.lit(0), F.lit(max(spans) - 1))).alias("_back"), F.col("day").alias("_of"), "visitors")
+    counted = later.select(F.date_add("_of", F.col("_back")).alias("day"), "_back", "visitors").join(sketches.select("day"), "day", "left_semi")
+    return counted.groupBy("day").agg(*[
+        F.hll_sketch_estimate(F.hll_union_agg(F.when(F.col("_back") < n, F.col("visitors")))).alias(f"visitors_{n}") for n in spans])
+
+
 def path_latency(requests: DataFrame) -> DataFrame:
     """Per UTC day and path: requests, server errors and percentiles of the response time.
 
@@ -72,6 +112,6 @@ def path_latency(requests: DataFrame) -> DataFrame:
     day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
     a = requests.select(day.alias("day"), path.alias("path"), "status", "time_total").where(F.col("path").isNotNull())
     out = a.groupBy("day", "path").agg(
-        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").rlike(r"^5[0-9]{2}\z")).alias("server_errors"),
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status").rlike(_SERVER_ERROR)).alias("server_errors"),
         F.percentile_approx("time_total", [0.5, 0.95, 0.99], 10_000).alias("_p"))
     return out.select("day", "path", "requests", "server_errors", *[F.get("_p", i).alias(n) for i, n in enumerate(["p50", "p95", "p99"])])

@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loomix.operators.access import daily_report, path_latency, split_request, visits
+from loomix.operators.access import daily_report, daily_visitors, path_latency, reach, rollup, split_request, visits
+from loomix.operators.as_of import count_within
 from loomix.operators.ranking import top_k_per_group
+from loomix.session import new_folder
 from loomix.sources.lines import in_calendar, is_json_object, parse_access, parse_json_records
 from loomix.sources.tables import read_table
 
@@ -190,3 +192,68 @@ def path_latency_report(spark: SparkSession, folder: str) -> DataFrame:
     a = _timed(spark, folder, "request string, status string, time_total double")
     finite = ~F.isnan("time_total") & (F.abs("time_total") != float("inf"))  # quoted "NaN" and "Infinity" aren't numbers
     return path_latency(a.withColumn("time_total", F.when(finite, F.col("time_total"))))
+
+
+def access_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests, bytes and server errors by day, host and status, with all subtotals and the grand total."""
+    lines = read_table(spark, folder, "access_raw").select("line")
+    a = parse_json_records(lines, "timestamp double, host string, status string, body_bytes_sent string")
+    day = F.when(in_calendar("timestamp"), F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int")))
+    return rollup(a.withColumn("day", day), ["day", "host", "status"])
+
+
+ACCESS_ROLLUP_SQL = f"""
+WITH a AS (
+  SELECT CASE WHEN json_type(line, '$.timestamp') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN CAST(to_timestamp(floor(CAST(line->>'$.timestamp' AS DOUBLE))) AT TIME ZONE 'UTC' AS DATE) END AS day,
+         line->>'$.host' AS host, line->>'$.status' AS status, line->>'$.body_bytes_sent' AS b
+  FROM access_raw WHERE {VALID}
+)
+SELECT grouping(day) = 0 AS by_day, grouping(host) = 0 AS by_host, grouping(status) = 0 AS by_status, day, host, status, count(*)::BIGINT AS requests,
+       coalesce(sum(CASE WHEN regexp_full_match(b, '-?[0-9]+') THEN TRY_CAST(b AS BIGINT) END), 0)::BIGINT AS bytes,
+       count(*) FILTER (WHERE regexp_full_match(status, '5[0-9][0-9]'))::BIGINT AS server_errors
+FROM a GROUP BY CUBE (day, host, status) HAVING count(*) > 0
+"""
+
+
+def store_daily_visitors(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """Add a row of distinct visitors for each day of the log that ``store`` doesn't have yet; returns all stored rows.
+
+    A stored day isn't read again, so run this on days that are over.
+    """
+    schema = "day date, visitors binary"
+    requests = _timed(spark, folder, "source_ip string").where("source_ip IS NOT NULL")
+    try:
+        known = [r["day"] for r in spark.read.schema(schema).parquet(store).select("day").collect()]  # a row a day
+    except Exception as exc:  # a new store
+        if "PATH_NOT_FOUND" not in str(exc):
+            raise
+        known = []
+    day = F.date_from_unix_date(F.floor(F.col("timestamp") / 86400).cast("int"))
+    fresh = requests.where(~day.isin(known)) if known else requests
+    daily_visitors(fresh).coalesce(1).write.mode("append").parquet(store)
+    return spark.read.schema(schema).parquet(store)
+
+
+def visitor_reach(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Distinct visitors of the last day, week and 30 days for each day of the log, from one stored row a day."""
+    return reach(store_daily_visitors(spark, folder, store or new_folder(spark, "daily-visitors")), [1, 7, 30])
+
+
+def visit_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """For each visit, how many calls between hosts timed out while it lasted, and in how many traces."""
+    calls = read_table(spark, folder, "link_log").where("kind = 'timeout' AND time IS NOT NULL").distinct()
+    timeouts = calls.select(F.expr("time div 1000 - CAST(time % 1000 < 0 AS INT)").alias("at"), "trace_id")  # rounded down
+    visits = visitor_sessions(spark, folder).select(
+        "source_ip", F.unix_seconds("session_start").alias("start"), F.unix_seconds("session_end").alias("end"))
+    return count_within(visits, timeouts, "start", "end", "at", "trace_id").select(
+        "source_ip", F.timestamp_seconds("start").alias("session_start"), F.timestamp_seconds("end").alias("session_end"),
+        F.col("moments").alias("timeouts"), F.col("names").alias("traces"))
+
+
+VISIT_TIMEOUTS_SQL = "WITH visits AS (" + VISITOR_SESSIONS_SQL + """),
+t AS (SELECT DISTINCT * FROM link_log WHERE kind = 'timeout' AND time IS NOT NULL)
+SELECT source_ip, session_start, session_end, count(trace_id)::BIGINT AS timeouts, count(DISTINCT trace_id)::BIGINT AS traces
+FROM visits LEFT JOIN t ON time >= epoch_ms(session_start) AND time < epoch_ms(session_end) + 1000
+GROUP BY ALL
+"""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loomix.operators.as_of import with_last_before
 from loomix.operators.links import call_chain, call_chain_with_targets, dependencies, first_seen, link_ends
 from loomix.operators.relational import groups_with_any
 from loomix.sources.tables import read_table
@@ -102,3 +103,23 @@ SELECT CAST(to_timestamp(floor(time / 1000)) AT TIME ZONE 'UTC' AS DATE) AS day,
        count(*) FILTER (WHERE kind = 'timeout')::BIGINT AS timeouts
 FROM (SELECT DISTINCT * FROM link_log) GROUP BY ALL
 """
+
+
+def timeout_log_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Each call that timed out, with the last application log record up to that moment."""
+    calls = links(spark, folder).where("kind = 'timeout'").select("trace_id", "src_host", "dst_host", "node", "time")
+    micros = F.col("time").cast("decimal(22, 0)") * 1000
+    log = (read_table(spark, folder, "stream_records").where("topic = 'app-log'")
+           .select(F.unix_micros("ts").cast("decimal(26, 0)").alias("at"), F.col("ts").alias("log_ts"), "partition", "offset", "key", "value"))
+    found = with_last_before(calls.withColumn("micros", micros.cast("decimal(26, 0)")), log, "micros", "at", ["partition", "offset"], "last")
+    return found.select("trace_id", "src_host", "dst_host", "node", "time", *[F.col("last")[c].alias(c) for c in log.columns[1:]])
+
+
+TIMEOUT_LOG_CONTEXT_SQL = """
+WITH l AS (
+  SELECT ts, epoch_us(ts) AS us, max({'p': partition, 'o': "offset", 'k': key, 'v': value}) AS r
+  FROM stream_records WHERE topic = 'app-log' GROUP BY ts
+), t AS (SELECT *, time * 1000 AS us FROM link_log WHERE kind = 'timeout')
+SELECT trace_id, src_host, dst_host, node, time, l.ts AS log_ts, r.p AS partition, r.o AS "offset", r.k AS key, r.v AS value
+FROM t ASOF LEFT JOIN l ON t.us >= l.us
+"""

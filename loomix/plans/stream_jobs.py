@@ -149,6 +149,22 @@ def producer_latest_store(spark: SparkSession, folder: str, root: str | None = N
     return jobs.newest_by_producer(spark, out)
 
 
+def stream_producer_sessions(spark: SparkSession, folder: str, gap: str = "1 minute", lateness: str = "31 days", root: str | None = None,
+                             batch_bytes: int | None = None) -> DataFrame:
+    """Whole job: the bursts in which each producer sends records, over all topics, with start, end and number of records."""
+    out, ck = _job(spark, "producer-sessions", root)
+    jobs.run(jobs.producer_sessions(_records(spark, folder, batch_bytes), out, ck, gap, lateness))
+    return jobs.all_sessions(spark, out, ck)
+
+
+def stream_silent_producers(spark: SparkSession, folder: str, wait: str = "1 minute", lateness: str = "31 days", root: str | None = None,
+                            batch_bytes: int | None = None) -> DataFrame:
+    """Whole job: application log records after which the same producer sent nothing to the word feed within ``wait``."""
+    out, ck = _job(spark, "silent-producers", root)
+    jobs.run(jobs.unanswered_records(_records(spark, folder, batch_bytes), out, ck, "app-log", "word-feed", wait, lateness))
+    return jobs.all_unanswered(spark, out, ck)
+
+
 def _per_batch(spark: SparkSession, folder: str, what: str) -> DataFrame:
     out, ck = _job(spark, f"per-batch-{what}")
     jobs.run(jobs.per_batch(_records(spark, folder), out, ck, what))
@@ -238,3 +254,14 @@ FROM (SELECT DISTINCT * FROM stream_records WHERE key IS NOT NULL)
 WINDOW p AS (PARTITION BY topic, key)
 QUALIFY row_number() OVER (PARTITION BY topic, key ORDER BY ts DESC, partition DESC, "offset" DESC) = 1
 """
+STREAM_PRODUCER_SESSIONS_SQL = """
+WITH r AS (SELECT DISTINCT topic, partition, "offset", key, ts FROM stream_records WHERE key IS NOT NULL),
+s AS (SELECT key, ts, coalesce(ts - lag(ts) OVER (PARTITION BY key ORDER BY ts) > INTERVAL 1 MINUTE, true)::INT AS opens FROM r),
+b AS (SELECT *, sum(opens) OVER (PARTITION BY key ORDER BY ts) AS burst FROM s)
+SELECT key, min(ts) AS burst_start, max(ts) AS burst_end, count(*)::BIGINT AS records FROM b GROUP BY key, burst
+"""
+STREAM_SILENT_PRODUCERS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM stream_records WHERE key IS NOT NULL)
+SELECT partition, "offset", key, value, ts FROM r a WHERE topic = 'app-log' AND NOT EXISTS (
+  SELECT 1 FROM r w WHERE w.topic = 'word-feed' AND w.key = a.key AND w.ts >= a.ts AND w.ts <= a.ts + INTERVAL 1 MINUTE)
+"""

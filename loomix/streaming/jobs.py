@@ -239,6 +239,64 @@ def newest_by_producer(spark: SparkSession, out_root: str) -> DataFrame:
                          "r.last.offset", "r.last.value")
 
 
+def _once(records: DataFrame, lateness: str) -> DataFrame:
+    """Records of known producers, each once; a copy more than ``lateness`` behind the newest record isn't recognised, nor counted."""
+    return records.where("key IS NOT NULL").withWatermark("ts", lateness).dropDuplicates([*RECORD_KEY, "ts"])
+
+
+def producer_sessions(records: DataFrame, out_root: str, checkpoint: str, gap: str, lateness: str) -> DataStreamWriter:
+    """Bursts of each producer's records, written once no late record within ``lateness`` can change them any more.
+
+    Pauses of more than ``gap`` end a burst.  The state holds the open bursts only; ``all_sessions`` reads them, too.
+    """
+    bursts = _once(records, lateness).groupBy("key", F.session_window("ts", gap).alias("burst")).agg(
+        F.min("ts").alias("burst_start"), F.max("ts").alias("burst_end"), F.count(F.lit(1)).alias("records"))
+    return (bursts.drop("burst").writeStream.outputMode("append").foreachBatch(parquet_batches(out_root))
+                  .option("checkpointLocation", checkpoint))
+
+
+def _state(spark: SparkSession, checkpoint: str, name: str, store: str = "default") -> DataFrame:
+    """What the operator whose name starts with ``name`` remembers as of the last batch."""
+    operators = spark.read.format("state-metadata").load(checkpoint).where(F.col("operatorName").startswith(name))
+    return (spark.read.format("statestore").option("operatorId", operators.select("operatorId").first()[0])
+                 .option("storeName", store).load(checkpoint).select("value.*"))
+
+
+def all_sessions(spark: SparkSession, out_root: str, checkpoint: str) -> DataFrame:
+    """(key, burst_start, burst_end, records): closed bursts, and open ones as they stand after the last batch."""
+    closed = read_batches(spark, out_root, schema="key string, burst_start timestamp, burst_end timestamp, records bigint, batch_id bigint")
+    still = _state(spark, checkpoint, "sessionWindow")
+    return closed.drop("batch_id").union(still.select("key", "min", "max", "count"))
+
+
+def unanswered_records(records: DataFrame, out_root: str, checkpoint: str, asks: str, answers: str, wait: str, lateness: str) -> DataStreamWriter:
+    """Records of topic ``asks`` that no record of the same producer in topic ``answers`` follows within ``wait``.
+
+    An outer join of the two topics, written once no late record within ``lateness`` can change the outcome.
+    Time is cut into slices as long as ``wait``, and an answer is offered to its own slice and the one before,
+    so records meet by producer and slice, and a busy producer's records are spread over many tasks.
+    ``all_unanswered`` reads the open ones, too.
+    """
+    once = _once(records, lateness)
+    slice_of = F.floor(F.unix_micros("ts") / F.expr(f"unix_micros(timestamp_seconds(0) + interval {wait})"))
+    asked = once.where(F.col("topic") == asks).select("partition", "offset", "key", "value", "ts", slice_of.alias("slice"))
+    answered = once.where(F.col("topic") == answers).select(
+        F.col("key").alias("answer_key"), F.col("ts").alias("answer_ts"), F.explode(F.array(slice_of, slice_of - 1)).alias("answer_slice"))
+    within = F.expr(f"key = answer_key AND slice = answer_slice AND answer_ts >= ts AND answer_ts <= ts + interval {wait}")
+    silent = asked.join(answered, within, "left_outer").where("answer_key IS NULL").select(*_ASKED)
+    return silent.writeStream.outputMode("append").foreachBatch(parquet_batches(out_root)).option("checkpointLocation", checkpoint)
+
+
+_ASKED = ["partition", "offset", "key", "value", "ts"]
+
+
+def all_unanswered(spark: SparkSession, out_root: str, checkpoint: str) -> DataFrame:
+    """Records without an answer: those found for good, and those without one so far."""
+    found = read_batches(spark, out_root, schema="partition int, offset bigint, key string, value string, ts timestamp, batch_id bigint")
+    waiting = _state(spark, checkpoint, "symmetricHashJoin", "left-keyWithIndexToValue").where("NOT matched")
+    return found.select(*_ASKED).union(waiting.select(*_ASKED))
+
+
 def per_batch(records: DataFrame, out_root: str, checkpoint: str, what: str, preview_rows: int = 10) -> DataStreamWriter:
     """Per-batch statistics of a stream, each batch on its own.
 
