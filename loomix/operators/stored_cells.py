@@ -58,23 +58,23 @@ def merged_cells(store: DataFrame, puts: DataFrame, versions: int) -> DataFrame:
     return store.join(puts.select(*CELL), CELL, "left_anti").select(*CELL_COLUMNS).unionByName(changed)
 
 
-def add_batch(spark: SparkSession, root: str, puts: DataFrame, batch_no: int, versions: int = 3, buckets: int = 64) -> None:
+def add_batch(spark: SparkSession, root: str, puts: DataFrame, batch_no: int, versions: int = 3, buckets: int | None = None) -> None:
     """Add a batch of puts (row_key, family, qualifier, version, value) to the store at ``root``, which may be new.
 
     A put of a version that the cell has replaces its value, and others add versions; of several values for one version in the
     batch, the greatest counts.  Batches come in ascending order; adding the last one again changes nothing.
-    ``buckets`` counts for a new store only.
+    ``buckets`` counts for a new store only; by default it has one for each quarter of a million puts, and 16 at least.
     """
     listed = _list(spark, root)
-    buckets = listed[0]["buckets"] if listed else buckets
     lies = {r["bucket"]: r["folder"] for r in listed if r["folder"]}
-    place = F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int").alias("bucket")
     step = listed[0]["step"] + 1 if listed else 0
     name = f"{batch_no}-{uuid.uuid4().hex[:12]}"
     # written first, so that the size of the batch is known when the joins are planned
     path = os.path.join(root, "puts", name)
     puts.groupBy(*CELL, "version").agg(F.max("value").alias("value")).write.parquet(path)
     puts = spark.read.parquet(path)
+    buckets = listed[0]["buckets"] if listed else buckets or max(16, puts.count() // 250_000)
+    place = F.pmod(F.xxhash64("row_key"), F.lit(buckets)).cast("int").alias("bucket")
     touched = [r["bucket"] for r in puts.select(place).distinct().collect()]
     old = _read(spark, [lies[b] for b in touched if b in lies])
     target = os.path.join(root, "cells", name)

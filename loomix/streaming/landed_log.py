@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 _FILES = "day date, path string, bytes bigint, records bigint"
 FULL = 64 << 20  # bytes from which a file isn't merged again
 _SMALL = 8  # small files that a day may have
+_ROWS = 2_000_000  # of a batch in one file
 
 
 def utc_day(ts: str):
@@ -65,18 +66,17 @@ def read_log(spark: SparkSession, root: str, schema: str, batch_id: int | None =
     return _read(spark, [f["path"] for f in files if days is None or f["day"] in days], schema)
 
 
-def _write(rows: DataFrame, root: str, kind: str, parts: dict | None = None) -> list:
-    """Write rows by day, in as many files as ``parts`` says or as their size asks for; returns the files."""
+def _write(rows: DataFrame, root: str, kind: str, parts: dict) -> list:
+    """Write rows by day, each in as many files as ``parts`` says; returns the files."""
     spark = rows.sparkSession
     path = os.path.join(root, "rows", f"{kind}-{uuid.uuid4().hex[:12]}")
-    rows = rows.withColumn("_day", F.col("day"))
-    if parts:
-        part = F.lit(0)
-        for day, n in parts.items():
+    part = F.lit(0)
+    for day, n in parts.items():
+        if n > 1:
             part = F.when(F.col("day") == F.lit(day), F.pmod(F.xxhash64(*rows.columns), F.lit(n))).otherwise(part)
-        rows.withColumn("_part", part).repartition("_day", "_part").write.partitionBy("_day", "_part").parquet(path)
-    else:
-        rows.hint("rebalance", "_day").write.partitionBy("_day").parquet(path)
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))  # named, or small days would all be written by one task
+    (rows.withColumns({"_day": F.col("day"), "_part": part}).repartition(tasks, "_day", "_part")
+         .write.partitionBy("_day", "_part").parquet(path))
     try:
         written = spark.read.parquet(path)
     except Exception as exc:  # no rows
@@ -97,15 +97,15 @@ def append_batch(rows: DataFrame, root: str, batch_id: int, schema: str, key: li
     if _listed(spark, root, batch_id) is not None:
         return
     files = live_files(spark, root, batch_id - 1)
+    last = F.col((key or ["day"])[-1])
+    touched = {r["day"]: r for r in rows.groupBy("day").agg(F.min(last).alias("low"), F.max(last).alias("high"), F.count(F.lit(1)).alias("n")).collect()}
     if key:
-        last = F.col(key[-1])
-        touched = {r["day"]: r for r in rows.groupBy("day").agg(F.min(last).alias("low"), F.max(last).alias("high")).collect()}
         stored = _read(spark, [f["path"] for f in files if f["day"] in touched], schema)
         rows = rows.dropDuplicates(key)
         if touched:
             within = last.between(min(r["low"] for r in touched.values()), max(r["high"] for r in touched.values()))
             rows = rows.join(stored.where(within).select(*key), key, "left_anti")
-    files += _write(rows.select(*[c.split(" ")[0] for c in schema.split(", ")]), root, "batch")
+    files += _write(rows.select(*[c.split(" ")[0] for c in schema.split(", ")]), root, "batch", {day: 1 + r["n"] // _ROWS for day, r in touched.items()})
     small: dict = {}
     for f in files:
         if f["bytes"] < full:

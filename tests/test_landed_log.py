@@ -42,7 +42,7 @@ def test_a_stop_in_the_middle_of_a_merge_loses_nothing(spark, tmp_path, monkeypa
     for i in range(8):
         add(spark, root, i, [record(i)])
 
-    def stops(rows, root, kind, parts=None):
+    def stops(rows, root, kind, parts):
         files = write(rows, root, kind, parts)
         if kind == "merged":
             raise RuntimeError("stopped")

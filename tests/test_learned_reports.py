@@ -1,10 +1,13 @@
+import math
+import random
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import functions as F
 
 from loomix.ml.metrics import f_measure_by_threshold
 from loomix.ml.models import recommend_unrated, recommender
-from loomix.ml.word_vectors import co_occurrences, word_vectors
+from loomix.ml.word_vectors import deal_texts, word_vectors
 from loomix.plans import doc_jobs, point_jobs, rating_jobs
 
 
@@ -52,12 +55,24 @@ def test_tuned_classifier_is_kept(spark, sf001, tmp_path):
     assert PipelineModel.load(keep).stages[0].getNumFeatures() == chosen[0].buckets
 
 
-def test_word_vectors(spark):
-    texts = ["cat eats fish", "dog eats fish", "cat eats meat", "dog eats meat", "car needs fuel", "bus needs fuel", "alone", ""] * 3
-    docs = spark.createDataFrame([(t.split(),) for t in texts], "tokens array<string>")
-    near = {(r.word, r.other): r.n for r in co_occurrences(docs, "tokens", 1).collect()}
-    assert near["cat", "eats"] == near["eats", "cat"] == 6 and ("cat", "fish") not in near
-    vectors = {r.word: r[1:] for r in word_vectors(docs, "tokens", 3, 42).collect()}
-    assert vectors == {r.word: r[1:] for r in word_vectors(docs.repartition(7), "tokens", 3, 42).collect()}
-    like = lambda a, b: sum(x * y for x, y in zip(vectors[a], vectors[b]))
-    assert like("cat", "dog") > 0.99 > like("cat", "bus") and "alone" not in vectors
+def test_words_in_the_same_company_end_up_close(spark):
+    rng = random.Random(7)
+    topics = [[f"{t}{i}" for i in range(8)] for t in "abcd"]  # words of a topic only stand together
+    texts = [[rng.choice(topics[i % 4]) for _ in range(12)] for i in range(600)] + [["alone"], [], ["a0"] * 25_000]
+    texts += [texts[0]] * 50
+    docs = spark.createDataFrame([(t,) for t in texts], "tokens array<string>")
+    vectors = {r.word: r[1:] for r in word_vectors(docs, "tokens", 3, 42, share=5000).collect()}
+    assert len(vectors) == 33
+    assert vectors == {r.word: r[1:] for r in word_vectors(docs.repartition(7), "tokens", 3, 42, share=5000).collect()}
+    unit = {w: [x / math.hypot(*v) for x in v] for w, v in vectors.items()}
+    like = lambda a, b: sum(x * y for x, y in zip(unit[a], unit[b], strict=True))
+    inside = [like(a, b) for t in topics for a in t for b in t if a < b]
+    across = [like(a, b) for t in topics for u in topics if t is not u for a in t for b in u]
+    assert sum(inside) / len(inside) > 0.9 and sum(across) / len(across) < 0.6
+
+
+def test_shares_hold_every_copy_once(spark):
+    docs = spark.createDataFrame([(["x", "y"],)] * 100 + [([str(i)],) for i in range(60)] + [(["z"] * 25_000,), ([],)], "tokens array<string>")
+    dealt = deal_texts(docs, "tokens", 1000).collect()
+    assert sum(r.copies * len(r.tokens) for r in dealt) == 25_260 and max(len(r.tokens) for r in dealt) == 10_000
+    assert len({r.share for r in dealt if r.tokens == ["x", "y"]}) == 26
