@@ -75,8 +75,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, epoch
     ``weights`` (see ``cycle_weights``), and reads no source more than
     ``epochs`` times.
 
-    Returns doc_id, size, source, source_size, target and taken: the words that
-    the mix takes from the document, repeats counted.  The last document that a
+    Returns doc_id, size, source_size, target, taken (the words that the mix takes from
+    the document, repeats counted) and source.  The last document that a
     source's budget reaches is taken in part, so each source gets its target to
     the nearest word.  Null and empty texts have size 0 and take 0; a null
     source is a source of its own; rows that repeat a doc_id are documents of
@@ -104,8 +104,8 @@ def mix_sources(docs: DataFrame, weights: list[float], share: float = 1.0, epoch
     rounds = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(F.lit(0))
     left = words - rounds * F.col("source_size") - F.col("_offset") - F.col("before")
     return (placed.join(plan, F.col("source").eqNullSafe(F.col("_source")) & (F.col("part") == F.col("_part")))
-                  .select("doc_id", "size", "source", "source_size", "target",
-                          (rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))).cast("long").alias("taken")))
+                  .select("doc_id", "size", "source_size", "target",
+                          (rounds * F.col("size") + F.greatest(F.lit(0), F.least(F.col("size"), left))).cast("long").alias("taken"), "source"))
 
 
 def take_mix(docs: DataFrame, weights: list[float], share: float = 1.0, epochs: int = 2, seed: int = 0) -> DataFrame:
@@ -117,9 +117,13 @@ def take_mix(docs: DataFrame, weights: list[float], share: float = 1.0, epochs:
     names = docs.columns
     rows = docs.select(F.struct(*names).alias("row"), F.xxhash64(*names).alias("uid"))
     told = docs.select(F.xxhash64(*names).alias("doc_id"), "text", "source")
-    # equal rows have one id here and are taken equally often
-    plan = (mix_sources(told, weights, share, epochs, seed).groupBy(F.col("doc_id").alias("uid"))
-            .agg(F.max("taken").alias("taken"), F.max("size").alias("size")).where("taken > 0"))
+    plan = mix_sources(told, weights, share, epochs, seed).select(F.col("doc_id").alias("uid"), "taken", "size").checkpoint()
+    # equal rows have one id here, but each a share of its own: one of them stands for all their entries in the plan
+    repeated = plan.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("uid")
+    if not repeated.isEmpty():
+        once = rows.join(repeated, "uid", "left_semi").groupBy("uid").agg(F.first("row").alias("row"))
+        rows = rows.join(repeated, "uid", "left_anti").unionByName(once)
+    plan = plan.where("taken > 0")
     copies = rows.join(plan, "uid").withColumn(
         "words", F.explode(F.expr("transform(sequence(0, (taken - 1) div size), i -> least(size, taken - i * size))")))
     begun = F.expr(r"array_join(slice(regexp_extract_all(row.text, r'[\x20\x09-\x0D]*[^\x20\x09-\x0D]+', 0), 1, int(words)), '')")

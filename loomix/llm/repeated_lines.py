@@ -16,9 +16,9 @@ _WINDOWS = """
         exists(slice(lines, i + 1, {k}), x -> x rlike '[^\\\\x20\\\\x09-\\\\x0D]') AS printed))
 """
 
-# Line numbers that some later window covers; windows are start lines in any order.
+# The lines that no window covers; ``starts`` are the first lines of windows, in any order.
 _KEPT = """
-    filter(lines, (x, i) -> NOT exists(sequence(i - {k} + 1, i), s -> array_contains(starts, s)))
+    transform(array_except(sequence(0, size(lines) - 1), flatten(transform(starts, s -> sequence(s, s + {k} - 1)))), i -> lines[i])
 """
 
 

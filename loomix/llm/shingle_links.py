@@ -338,10 +338,10 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8,
                 .groupBy(F.coalesce("component", "set_id")).agg(F.min("first").alias("first"))
                 .select(F.col("first.uid").alias("uid"), F.lit(True).alias("stays")))
     judged = sets.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).join(kept, "uid", "left").where("stays IS NULL OR n > 1").checkpoint()
-    repeated = judged.where("stays").select(F.col("uid").alias("_key"))
-    keyed = docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-    left = keyed.join(judged.select(F.col("uid").alias("_key")), "_key", "left_anti").select(*docs.columns)
+    repeated = judged.where("stays").select("uid")
+    keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("uid"))
+    left = keyed.join(judged.select("uid"), "uid", "left_anti").select("row.*")
     if repeated.isEmpty():
         return left
-    once = keyed.join(repeated, "_key", "left_semi").groupBy("_key").agg(F.min(F.struct(*docs.columns)).alias("_row"))
-    return left.unionByName(once.select("_row.*"))
+    once = keyed.join(repeated, "uid", "left_semi").groupBy("uid").agg(F.min("row").alias("row"))
+    return left.unionByName(once.select("row.*"))

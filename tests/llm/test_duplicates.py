@@ -143,3 +143,11 @@ def test_components_of_a_path_a_cycle_and_loops(spark):
 @pytest.mark.parametrize("operator", [index_texts, remove_repeated_lines, remove_repeated_passages, link_documents])
 def test_empty_tables_give_no_rows(spark, operator):
     assert operator(frame(spark, [(1, "a")]).where(F.lit(False))).count() == 0
+
+
+def test_a_text_of_very_many_repeated_lines(spark):
+    lines = [f"line {i % 5000}" for i in range(40_000)]
+    table = frame(spark, [(1, "\n".join(lines)), (2, "\n".join(["new", *lines[:3], "end"]))])
+    found = by_id(remove_repeated_lines(table))
+    assert found[1].text.split("\n") == lines[:5000] and found[1].n_removed == 35_000
+    assert found[2].text == "new\nend"

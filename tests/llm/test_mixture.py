@@ -61,3 +61,10 @@ def test_empty_and_wordless_tables(spark):
     docs = frame(spark, [(1, ""), (2, None)])
     assert {(r["size"], r.target, r.taken) for r in mix_sources(docs, WEIGHTS).collect()} == {(0, 0.0, 0)}
     assert mix_sources(docs.where("false"), WEIGHTS).count() == 0
+
+
+def test_equal_rows_have_a_share_each(spark):
+    rows = [(1, "a b c d e f")] * 500 + [(i, "a b c d e f") for i in range(2, 502)]
+    docs = frame(spark, rows)
+    taken = sum(len(WORD.findall(r.text)) for r in take_mix(docs, WEIGHTS, share=0.5).collect())
+    assert taken == 3000
