@@ -184,7 +184,7 @@ def build_graph(points: DataFrame, k: int = 24, settled: float = 0.05) -> DataFr
     directions = points.select(F.size("place")).first()
     cuts = np.zeros((directions[0] if directions else 0, 0))
     if steps and directions:
-        cuts = np.array(points.agg(*[F.percentile_approx(F.col("place")[i], steps) for i in range(directions[0])]).first())
+        cuts = np.array(points.agg(*[F.percentile_approx(F.col("place")[i], steps, max(10_000, 20 * ranges)) for i in range(directions[0])]).first())
     found = (points.select("place", "id", "vector").mapInArrow(_ranges(cuts), "part int, id long, vector binary")
                    .groupBy("part").applyInArrow(_neighbours_in_range(k // 2), _LIST))
     graph = _together(found, "id").mapInArrow(_merge(k), _LIST).checkpoint()
@@ -199,13 +199,38 @@ def build_graph(points: DataFrame, k: int = 24, settled: float = 0.05) -> DataFr
     return graph
 
 
-def _gaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Squared distances between the vectors of each row."""
-    for batch in batches:
-        apart = _matrix(batch.column("target").to_pylist()) - _matrix(batch.column("vector").to_pylist())
-        with np.errstate(over="ignore"):
-            gap = (apart * apart).sum(axis=1)
-        yield pa.RecordBatch.from_arrays([batch.column("query"), batch.column("id"), pa.array(gap)], names=["query", "id", "gap"])
+_BEAM = "query long, target binary, near binary, far binary, visited binary"
+
+
+def _next_steps(expand: int):
+    """The nearest points on each query's list that it hasn't visited."""
+
+    def steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ahead = [np.frombuffer(near, np.int64)[~np.frombuffer(visited, bool)][:expand]
+                     for near, visited in zip(batch.column("near").to_pylist(), batch.column("visited").to_pylist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(batch.column("query").to_numpy(), [len(x) for x in ahead])),
+                                              pa.array(np.concatenate([np.zeros(0, np.int64), *ahead]))], names=["query", "id"])
+    return steps
+
+
+def _visit(expand: int, width: int):
+    """Put the points next to those just visited on a query's list, which keeps the ``width`` nearest."""
+
+    def visit(beam: pa.Table, offered: pa.Table) -> pa.Table:
+        if not beam.num_rows:
+            return beam
+        row = beam.slice(0, 1).to_pylist()[0]
+        near, far, visited = np.frombuffer(row["near"], np.int64), np.frombuffer(row["far"], np.float64), np.frombuffer(row["visited"], bool).copy()
+        visited[np.flatnonzero(~visited)[:expand]] = True
+        ids = offered.column("id").to_numpy()
+        new = ~np.isin(ids, near)
+        gaps = _distances(_matrix([row["target"]]), _matrix(offered.column("vector").filter(pa.array(new)).to_pylist()))[0] if new.any() else far[:0]
+        ids, far, visited = np.append(near, ids[new]), np.append(far, gaps), np.append(visited, np.zeros(len(gaps), bool))
+        order = np.lexsort((ids, far))[:width]
+        return pa.table({"query": [row["query"]], "target": [row["target"]], "near": [ids[order].tobytes()], "far": [far[order].tobytes()],
+                         "visited": [visited[order].tobytes()]})
+    return visit
 
 
 def _scan(points: DataFrame, starts: DataFrame, k: int, probes: int) -> DataFrame:
@@ -232,36 +257,45 @@ def _scan(points: DataFrame, starts: DataFrame, k: int, probes: int) -> DataFram
                   .withColumn("_place", F.row_number().over(nearest)).where(F.col("_place") <= k).select("query", "id"))
 
 
-def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, expand: int = 80, recall: float = 0.95,
+def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, expand: int = 60, width: int = 400, recall: float = 0.95,
                  probes: int = 200) -> DataFrame:
     """Greedy search: (query, id) with the nearest points found for each query, four times ``k`` at most.
 
     ``starts`` has query, target (the query's vector, packed like those of ``points``)
-    and id (the point to start from).  Each round visits the ``expand`` nearest points
-    not yet visited and measures their neighbours.  Rounds go on until the share
-    ``recall`` of the ``k`` nearest points of ``probes`` queries is found, or nothing is
-    left to visit.
+    and id (the point to start from).  Each query keeps a list of the ``width`` nearest points seen.  A round visits the
+    ``expand`` nearest of them not yet visited and measures their neighbours.  After two rounds, the search goes on until the
+    share ``recall`` of the ``k`` nearest points of ``probes`` queries is found.  Where nothing is left to visit before, the
+    lists get twice as long and their points are visited again.
     """
-    targets = starts.select("query", "target")
     vectors = points.select("id", "vector")
     links = _both_ways(graph, 24, 0).groupBy("centre").agg(F.collect_set("id").alias("others")).checkpoint()
     right = _scan(points, starts, k, probes).checkpoint()
-    wanted = right.count()
-    known = starts.select("query", "id", F.lit(0.0).alias("gap"), F.lit(False).alias("visited")).checkpoint()
-    nearest = Window.partitionBy("query").orderBy("gap", "id")
+    wanted, total = right.count(), points.count()
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            n = batch.num_rows
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("query"), batch.column("target"), pa.array([np.int64(x).tobytes() for x in batch.column("id").to_pylist()], pa.binary()),
+                 pa.array([np.float64(0).tobytes()] * n, pa.binary()), pa.array([b"\0"] * n, pa.binary())], names=["query", "target", "near", "far", "visited"])
+
+    beams = starts.select("query", "target", "id").mapInArrow(start, _BEAM).checkpoint()
+    turn = 0
     while True:
-        ahead = (known.where("NOT visited").withColumn("_turn", F.row_number().over(nearest)).where(F.col("_turn") <= expand)
-                      .select("query", "id").checkpoint())
-        best = known.withColumn("_place", F.row_number().over(nearest)).where(F.col("_place") <= 4 * k).select("query", "id")
-        if ahead.isEmpty() or (wanted and best.join(right, ["query", "id"]).count() >= recall * wanted):
+        ahead = beams.select("query", "near", "visited").mapInArrow(_next_steps(expand), "query long, id long").checkpoint()
+        best = _unpack(beams.select(F.col("query").alias("id"), F.expr(f"substring(near, 1, {8 * 4 * k})").alias("near"))).toDF("query", "id")
+        if turn >= 2 and (not wanted or best.join(right, ["query", "id"]).count() >= recall * wanted):
             return best
-        seen = (ahead.join(links, F.col("id") == F.col("centre")).select("query", F.explode("others").alias("id")).distinct()
-                     .join(known.select("query", "id"), ["query", "id"], "left_anti"))
-        measured = (seen.join(vectors, "id").join(targets, "query").select("query", "id", "target", "vector")
-                        .mapInArrow(_gaps, "query long, id long, gap double").withColumn("visited", F.lit(False)))
-        old = (known.join(ahead.withColumn("_now", F.lit(True)), ["query", "id"], "left")
-                    .select("query", "id", "gap", (F.col("visited") | F.col("_now").isNotNull()).alias("visited")))
-        known = old.unionByName(measured).checkpoint()
+        if ahead.isEmpty():
+            if width >= total:
+                return best
+            width *= 2
+            beams = beams.withColumn("visited", F.expr("cast(repeat('\\0', int(length(near) / 8)) as binary)"))
+            continue
+        offered = (ahead.join(links, F.col("id") == F.col("centre")).select("query", F.explode("others").alias("id")).distinct()
+                        .join(vectors, "id").select(F.col("query").alias("asked"), "id", "vector"))
+        beams = beams.groupBy("query").cogroup(offered.groupBy("asked")).applyInArrow(_visit(expand, width), _BEAM).checkpoint()
+        turn += 1
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
