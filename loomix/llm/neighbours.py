@@ -6,9 +6,9 @@ direction, and each range is searched in full.
 NN-descent then improves the lists until few still change: at each point, its
 neighbours and those that name it are compared with one another, and each keeps the
 nearest it has seen.
-A query walks the graph from its start, always on to the unvisited nearest points.
-How many it has to visit grows with the table, so the answers to some queries are
-compared with a full scan, and the search goes on until nearly all of those are found.
+A query walks the graph from its start, always on to the unvisited nearest points, until
+it has visited all on its list of the nearest.  How long that list has to be grows with the table, so the answers to some
+queries are compared with a full scan, and the search goes on with longer lists until nearly all of those are found.
 
 Vectors travel in single precision, each with a scale of its own, so a very large one
 takes nothing from the others; the scores returned come from the original vectors.
@@ -257,15 +257,15 @@ def _scan(points: DataFrame, starts: DataFrame, k: int, probes: int) -> DataFram
                   .withColumn("_place", F.row_number().over(nearest)).where(F.col("_place") <= k).select("query", "id"))
 
 
-def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, expand: int = 60, width: int = 400, recall: float = 0.95,
+def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int = 10, expand: int = 64, width: int = 128, recall: float = 0.95,
                  probes: int = 200) -> DataFrame:
     """Greedy search: (query, id) with the nearest points found for each query, four times ``k`` at most.
 
     ``starts`` has query, target (the query's vector, packed like those of ``points``)
-    and id (the point to start from).  Each query keeps a list of the ``width`` nearest points seen.  A round visits the
-    ``expand`` nearest of them not yet visited and measures their neighbours.  After two rounds, the search goes on until the
-    share ``recall`` of the ``k`` nearest points of ``probes`` queries is found.  Where nothing is left to visit before, the
-    lists get twice as long and their points are visited again.
+    and id (the point to start from).  Each query keeps a list of the ``width`` nearest points seen.  A round visits up to
+    ``expand`` of them that it hasn't visited and measures their neighbours; a query is done when it has visited its whole list.
+    If the share ``recall`` of the ``k`` nearest points of ``probes`` queries isn't found by then, all lists get
+    twice as long and are visited again.
     """
     vectors = points.select("id", "vector")
     links = _both_ways(graph, 24, 0).groupBy("centre").agg(F.collect_set("id").alias("others")).checkpoint()
@@ -280,14 +280,11 @@ def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int
                  pa.array([np.float64(0).tobytes()] * n, pa.binary()), pa.array([b"\0"] * n, pa.binary())], names=["query", "target", "near", "far", "visited"])
 
     beams = starts.select("query", "target", "id").mapInArrow(start, _BEAM).checkpoint()
-    turn = 0
     while True:
         ahead = beams.select("query", "near", "visited").mapInArrow(_next_steps(expand), "query long, id long").checkpoint()
-        best = _unpack(beams.select(F.col("query").alias("id"), F.expr(f"substring(near, 1, {8 * 4 * k})").alias("near"))).toDF("query", "id")
-        if turn >= 2 and (not wanted or best.join(right, ["query", "id"]).count() >= recall * wanted):
-            return best
         if ahead.isEmpty():
-            if width >= total:
+            best = _unpack(beams.select(F.col("query").alias("id"), F.expr(f"substring(near, 1, {8 * 4 * k})").alias("near"))).toDF("query", "id")
+            if width >= total or best.join(right, ["query", "id"]).count() >= recall * wanted:
                 return best
             width *= 2
             beams = beams.withColumn("visited", F.expr("cast(repeat('\\0', int(length(near) / 8)) as binary)"))
@@ -295,7 +292,6 @@ def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int
         offered = (ahead.join(links, F.col("id") == F.col("centre")).select("query", F.explode("others").alias("id")).distinct()
                         .join(vectors, "id").select(F.col("query").alias("asked"), "id", "vector"))
         beams = beams.groupBy("query").cogroup(offered.groupBy("asked")).applyInArrow(_visit(expand, width), _BEAM).checkpoint()
-        turn += 1
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
