@@ -16,10 +16,11 @@ tables travel to the blocks, not tokens to the counts, so a task holds one block
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loomix.llm.word_hash import hash_words, mix, text_blocks
@@ -47,6 +48,18 @@ def _joined(column: pa.ChunkedArray, kind: type) -> np.ndarray:
     return np.concatenate(parts) if parts else np.zeros(0, kind)
 
 
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark remove the shuffle files of each write as soon as it is done, instead of when the driver happens to collect garbage."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row for each block of texts."""
     for block in text_blocks(batches):
@@ -68,6 +81,12 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 _BLOCK = "doc_ids array<long>, held binary, ends binary, words binary, tokens binary, learned long"
 
 
+def _parts(contexts: np.ndarray, followers: np.ndarray, frequent: dict[int, float]) -> np.ndarray:
+    """An id for the context of each pair, or for the part of it that the follower belongs to."""
+    part = np.where(np.isin(contexts, np.array(list(frequent), np.uint64)), mix(followers) % np.uint64(_PARTS), np.uint64(0))
+    return mix(contexts + part)
+
+
 class _Block:
     """A block's tokens, its distinct pairs by group of contexts, and its words by group."""
 
@@ -81,9 +100,7 @@ class _Block:
         self.contexts, self.followers = codes // len(self.words), codes % len(self.words)
         self.n_pairs = np.bincount(self.pair[self.learned], minlength=len(codes))
         self.n_words = np.bincount(self.tokens[self.learned], minlength=len(self.words))
-        part = np.where(np.isin(self.words, np.array(list(frequent), np.uint64))[self.contexts], mix(self.words)[self.followers] % np.uint64(_PARTS), np.uint64(0))
-        self.context_ids = mix(self.words[self.contexts] + part) if len(codes) else self.words[:0]
-        self.pair_group = (self.context_ids % np.uint64(groups)).astype(np.int32)
+        self.pair_group = (_parts(self.words[self.contexts], self.words[self.followers], frequent) % np.uint64(groups)).astype(np.int32)
         self.pair_order = np.argsort(self.pair_group, kind="stable")
         self.word_group = (mix(self.words) % np.uint64(groups)).astype(np.int32)
         self.word_order = np.argsort(self.word_group, kind="stable")
@@ -133,10 +150,10 @@ def _dealt_pairs(groups: int, frequent: dict[int, float]):
                 order = block.pair_order
                 filled, parts = _cut(block.pair_group[order])
                 words, n = block.words, block.n_pairs[order].astype(np.uint32)
-                columns = block.context_ids[order], words[block.contexts[order]], words[block.followers[order]], n
+                columns = words[block.contexts[order]], words[block.followers[order]], n
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(filled, pa.int32()), pa.array([key] * len(filled), pa.int64()), *(pa.array([pack(c[p]) for p in parts], pa.binary()) for c in columns)],
-                    names=["group", "block", "part", "context", "word", "n"])
+                    names=["group", "block", "context", "word", "n"])
     return emit
 
 
@@ -179,7 +196,8 @@ def _sample(groups: int, frequent: dict[int, float], discount: float, strength:
 
     def sample(table: pa.Table) -> pa.Table:
         table = table.sort_by("block")
-        part, context, word = (_joined(table.column(c), np.uint64) for c in ("part", "context", "word"))
+        context, word = (_joined(table.column(c), np.uint64) for c in ("context", "word"))
+        part = _parts(context, word, frequent)
         n = _joined(table.column("n"), np.uint32).astype(np.int64)
         order = np.lexsort((word, part))
         new = np.ones(len(order), bool)
@@ -204,7 +222,7 @@ def _sample(groups: int, frequent: dict[int, float], discount: float, strength:
             if turn >= warm:
                 mean += tables / sweeps
         kept = (customers - discount * mean).astype(np.float32)[pair]
-        sizes = [int.from_bytes(x[:8], "little") // 8 for x in table.column("part").to_pylist()]
+        sizes = [int.from_bytes(x[:8], "little") // 8 for x in table.column("context").to_pylist()]
         ends = np.cumsum(sizes)
         replies = [pack(kept[b - size:b]) for size, b in zip(sizes, ends, strict=True)]
 
@@ -296,16 +314,17 @@ def score_texts(docs: DataFrame, held_out: Column, discount: float = 0.75, stren
     groups = min(4 * int(spark.conf.get("spark.sql.shuffle.partitions")), 1 + total // _GUESTS)
     read = blocks.select("block", "held", "ends", "words", "tokens")
     frequent = _frequent_contexts(read, total)
-    path = new_folder(spark, "seated")
-    (read.mapInArrow(_dealt_pairs(groups, frequent), "group int, block long, part binary, context binary, word binary, n binary")
-         .groupBy("group").applyInArrow(_sample(groups, frequent, discount, strength, warm, sweeps),
-                                        "group int, block long, kept binary, ids binary, as_context binary, as_word binary").write.parquet(path))
-    seated = spark.read.parquet(path)
-    path = new_folder(spark, "word-counts")
-    (read.mapInArrow(_dealt_words(groups, frequent), "group int, block long, ids binary, n binary")
-         .unionByName(seated.where("ids IS NOT NULL").drop("kept"), allowMissingColumns=True)
-         .groupBy("group").applyInArrow(_add_up(discount, strength, total), "group int, block long, counts binary, sums array<double>").write.parquet(path))
-    counted = spark.read.parquet(path)
+    with _shuffles_removed(spark):
+        path = new_folder(spark, "seated")
+        (read.mapInArrow(_dealt_pairs(groups, frequent), "group int, block long, context binary, word binary, n binary")
+             .groupBy("group").applyInArrow(_sample(groups, frequent, discount, strength, warm, sweeps),
+                                            "group int, block long, kept binary, ids binary, as_context binary, as_word binary").write.parquet(path))
+        seated = spark.read.parquet(path)
+        path = new_folder(spark, "word-counts")
+        (read.mapInArrow(_dealt_words(groups, frequent), "group int, block long, ids binary, n binary")
+             .unionByName(seated.where("ids IS NOT NULL").drop("kept"), allowMissingColumns=True)
+             .groupBy("group").applyInArrow(_add_up(discount, strength, total), "group int, block long, counts binary, sums array<double>").write.parquet(path))
+        counted = spark.read.parquet(path)
     known, guests, tables = counted.where("sums IS NOT NULL").agg(*[F.sum(F.col("sums")[i]) for i in range(3)]).first()
     replies = seated.where("kept IS NOT NULL").select("group", "block", "kept").unionByName(
         counted.where("counts IS NOT NULL").drop("sums"), allowMissingColumns=True)
