@@ -210,8 +210,10 @@ def _sample(groups: int, frequent: dict[int, float], discount: float, strength:
         names, name = np.unique(word[first], return_inverse=True)
         # of a frequent context this is one part of many; the others have as many tables for each follower
         here = np.bincount(room, customers > 0, minlength=len(rooms))[room]
-        rare = ~np.isin(context[first], np.array(list(frequent), np.uint64))
-        scale = np.where(rare, 1.0, [frequent.get(int(x), 1.0) for x in context[first]] / np.maximum(here, 1))
+        scale, known = np.ones(len(first)), np.array(sorted(frequent), np.uint64)
+        split = np.isin(context[first], known)
+        followers = np.array([frequent[int(x)] for x in known])
+        scale[split] = followers[np.searchsorted(known, context[first][split])] / np.maximum(here[split], 1)
         rng = np.random.default_rng([11, int(table.column("group")[0].as_py())])
         tables, mean = (customers > 0).astype(np.int64), np.zeros(len(first))
         for turn in range(warm + sweeps):
