@@ -12,7 +12,9 @@ To place sets that can link in one task, n-grams are also hashed into many small
 parts.  Two sets that are alike enough differ in fewer n-grams than there are
 parts, so one part at least is the same in both.  Sets connected by equal parts
 form a cluster, and each cluster has its own R-tree.  Large clusters are cut into
-blocks; every pair of blocks is searched, so no link is lost.
+blocks with a tree each.  What is linked within a block is then stood for by one set, until
+those sets fit a block.  Only sets that are still apart from their cluster's largest group
+are compared with the other blocks, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loomix.llm.components import connected_components
@@ -64,17 +66,24 @@ def set_ids(values: np.ndarray, at: np.ndarray) -> np.ndarray:
     return out
 
 
-def _sets(n: int):
+def _counted(values: np.ndarray, least: float) -> np.ndarray:
+    """Which n-grams are counted: a fixed share of all hashes, three times what alike sets can differ in."""
+    return (values >> np.uint64(16) & np.uint64(0xFFFF)) < min(1.0, 3 * (1 - least)) * 0x10000
+
+
+def _sets(n: int, least: float):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             values, at = shingle_sets(block.column("text"), n)
-            yield pa.RecordBatch.from_arrays([block.column("doc_id"), block.column("uid"), pa.array(np.diff(at)), pa.array(set_ids(values, at))],
-                                             names=["doc_id", "uid", "n_shingles", "set_id"])
+            before = np.concatenate([[0], np.cumsum(_counted(values, least))])
+            yield pa.RecordBatch.from_arrays(
+                [block.column("doc_id"), block.column("uid"), pa.array(np.diff(at)), pa.array(np.diff(before[at])), pa.array(set_ids(values, at))],
+                names=["doc_id", "uid", "n_shingles", "n_counted", "set_id"])
     return make
 
 
-def _dealt_grams(n: int, groups: int):
-    """Each set's n-grams, dealt out by their hash.
+def _dealt_grams(n: int, least: float, groups: int):
+    """Each set's counted n-grams, dealt out by their hash.
 
     N-grams that several sets of a block have are counted here, and go out once, without a
     set; so a very common one comes from each block once.  The counts are dealt out by set.
@@ -86,7 +95,7 @@ def _dealt_grams(n: int, groups: int):
             ids, sizes = set_ids(values, at), np.diff(at)
             one_text = np.zeros(len(ids), bool)
             one_text[np.unique(ids, return_index=True)[1]] = True
-            inside = np.repeat(one_text, sizes)
+            inside = np.repeat(one_text, sizes) & _counted(values, least)
             gram, owner = values[inside], np.repeat(ids, sizes)[inside]
             order = np.argsort(gram)
             gram, owner = gram[order], owner[order]
@@ -113,18 +122,34 @@ def _dealt_grams(n: int, groups: int):
     return emit
 
 
-def _shared_grams(table: pa.Table) -> pa.Table:
-    """How many n-grams of each set other sets have, too; never too few."""
-    gram = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint32)
-    owner = np.frombuffer(b"".join(table.column("sets").to_pylist()), np.int64)
+def _shared_grams(groups: int):
+    """How many counted n-grams of each set other sets have, too; never too few.  Packed, and dealt out by set."""
+
+    def count(table: pa.Table) -> pa.Table:
+        gram = np.frombuffer(b"".join(table.column("grams").to_pylist()), np.uint32)
+        owner = np.frombuffer(b"".join(table.column("sets").to_pylist()), np.int64)
+        counted = np.frombuffer(b"".join(table.column("counted").to_pylist()), np.int64).reshape(-1, 2)
+        order = np.lexsort((owner, gram))
+        gram, owner = gram[order], owner[order]
+        first = np.flatnonzero(np.diff(gram.astype(np.int64), prepend=-1))
+        last = np.append(first, len(gram))[1:] - 1
+        shared = np.repeat((owner[first] != owner[last]) | (owner[first] == -1), last - first + 1) & (owner != -1)
+        found = np.concatenate([np.stack(np.unique(owner[shared], return_counts=True), axis=1), counted])
+        place = found[:, 0] % groups
+        order = np.argsort(place, kind="stable")
+        place, found = place[order], found[order]
+        cuts = np.flatnonzero(np.diff(place, prepend=-1, append=-1)) if len(place) else np.zeros(1, np.int64)
+        return pa.table({"place": pa.array(place[cuts[:-1]], pa.int64()),
+                         "counted": pa.array([found[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())})
+    return count
+
+
+def _counts_of_sets(table: pa.Table) -> pa.Table:
+    """The sum of each set's counts."""
     counted = np.frombuffer(b"".join(table.column("counted").to_pylist()), np.int64).reshape(-1, 2)
-    order = np.lexsort((owner, gram))
-    gram, owner = gram[order], owner[order]
-    first = np.flatnonzero(np.diff(gram.astype(np.int64), prepend=-1))
-    last = np.append(first[1:], len(gram)) - 1
-    shared = np.repeat((owner[first] != owner[last]) | (owner[first] == -1), last - first + 1) & (owner != -1)
-    ids, counts = np.unique(owner[shared], return_counts=True)
-    return pa.table({"set_id": np.concatenate([ids, counted[:, 0]]), "shared": np.concatenate([counts, counted[:, 1]]).astype(np.int64)})
+    counted = counted[np.argsort(counted[:, 0], kind="stable")]
+    first = np.flatnonzero(np.concatenate([[True], np.diff(counted[:, 0]) != 0]))
+    return pa.table({"set_id": counted[first, 0], "shared": np.add.reduceat(counted[:, 1], first)})
 
 
 def parts_of_band(band: int, least: float) -> int:
@@ -217,17 +242,17 @@ class CountTree:
         return (self.leaves[i] for i in among)
 
 
-def link_sets(sets: list[np.ndarray], least: float, left: int | None = None) -> list[tuple[int, int]]:
+def link_sets(sets: list[np.ndarray], least: float, left: int | None = None, known: np.ndarray | None = None) -> list[tuple[int, int]]:
     """Links that connect all sets whose Jaccard similarity is at least ``least``.
 
     Pairs that earlier links connect already aren't compared, so near copies cost
-    about one comparison each.  With ``left``, only pairs of one of the first ``left`` sets
-    with one of the others are looked for.
+    about one comparison each; ``known`` has equal values for sets that are connected beforehand.
+    With ``left``, only pairs of one of the first ``left`` sets with one of the others are looked for.
     """
     share = least / (1 + least)
     sizes = np.array([len(x) for x in sets])
     points = np.stack([np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=_AXES) for x in sets]).astype(np.int32)
-    group = np.arange(len(sets))
+    group = np.arange(len(sets)) if known is None else np.unique(known, return_inverse=True)[1]
     start = left or 0
     tree, links = CountTree(points[start:], sizes[start:]), []
     for i in range(left or len(sets)):
@@ -250,8 +275,7 @@ def _grams(n: int):
         for block in text_blocks(batches):
             values, at = shingle_sets(block.column("text"), n)
             grams = pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary())
-            yield pa.RecordBatch.from_arrays([block.column("cluster"), block.column("blocks"), block.column("set_id"), grams],
-                                             names=["cluster", "blocks", "set_id", "grams"])
+            yield pa.RecordBatch.from_arrays([block.column("set_id"), grams], names=["set_id", "grams"])
     return make
 
 
@@ -260,55 +284,96 @@ def _links_of_blocks(least: float):
         table = table.sort_by([("cluster", "ascending"), ("one", "ascending"), ("two", "ascending"), ("side", "ascending"), ("set_id", "ascending")])
         key = np.stack([table.column(c).to_numpy() for c in ("cluster", "one", "two")], axis=1)
         cuts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1), [True]])) if len(key) else []
-        ids, side = table.column("set_id").to_numpy(), table.column("side").to_numpy()
+        ids, side, known = (table.column(c).to_numpy() for c in ("set_id", "side", "label"))
         grams = [np.frombuffer(x, np.uint64) for x in table.column("grams").to_pylist()]
         found = [np.zeros((0, 2), np.int64)]
         for a, b in zip(cuts, cuts[1:], strict=False):
             left = None if key[a, 1] == key[a, 2] else int((side[a:b] == 0).sum())
             if b - a > 1 and left != 0 and left != b - a:
-                found += [ids[a + np.array(links)] for links in [link_sets(grams[a:b], least, left)] if links]
+                found += [ids[a + np.array(links)] for links in [link_sets(grams[a:b], least, left, known[a:b])] if links]
         pairs = np.concatenate(found)
         return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
     return search
 
 
+def _links_of_clusters(texts: DataFrame, clusters: DataFrame, words: int, least: float, block: int, groups: int) -> DataFrame:
+    """Links (a, b) that connect all alike sets of each cluster.
+
+    ``texts`` has set_id and text, ``clusters`` set_id and cluster.
+    """
+    grams = texts.select("set_id", "text").mapInArrow(_grams(words), "set_id long, grams binary")
+
+    def search(placed: DataFrame) -> DataFrame:
+        """``placed``: set_id, label, cluster, and the two blocks (one, two) that are compared, with the set's side."""
+        return (grams.join(placed, "set_id").withColumn("group", F.pmod(F.xxhash64("cluster", "one", "two"), F.lit(groups)))
+                     .groupBy("group").applyInArrow(_links_of_blocks(least), "a long, b long").checkpoint())
+
+    def block_of(blocks: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(blocks)).cast("int")
+
+    def labelled(sets: DataFrame, links: DataFrame) -> DataFrame:
+        named = connected_components(links).withColumnsRenamed({"node": "set_id", "component": "label"})
+        return sets.select("set_id", "cluster").join(named, "set_id", "left").withColumn("label", F.coalesce("label", "set_id"))
+
+    links, heads, large, left = None, clusters, None, None
+    while True:
+        blocks = heads.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+        heads = heads.join(blocks, "cluster").select("set_id", "cluster", "blocks").checkpoint()
+        own = block_of("blocks")
+        found = search(heads.select("set_id", F.col("set_id").alias("label"), "cluster", own.alias("one"), own.alias("two"), F.lit(0).alias("side")))
+        links = found if links is None else links.unionByName(found)
+        heads = heads.where("blocks > 1")
+        large = heads if large is None else large
+        before, left = left, heads.count()
+        if not left or (before and left > before / 2):
+            break
+        heads = labelled(heads, links).where("label = set_id")
+    if large.isEmpty():
+        return links
+
+    named = labelled(large, links).checkpoint()
+    sizes = named.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
+    parts = (sizes.groupBy("cluster").agg(F.max(F.struct("n", "label")).alias("most"), F.sum("n").alias("n")).where("n > most.n")
+                  .select("cluster", F.col("most.label").alias("largest"), F.ceil(F.col("most.n") / (4 * block)).cast("int").alias("inner"),
+                          F.ceil((F.col("n") - F.col("most.n")) / (4 * block)).cast("int").alias("outer")))
+    inside = F.col("label") == F.col("largest")
+    apart = (named.join(parts, "cluster")
+                  .withColumn("own", F.when(inside, block_of("inner")).otherwise(F.col("inner") + block_of("outer")))
+                  .withColumn("other", F.explode(F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1))))
+    return links.unionByName(search(apart.select("set_id", "label", "cluster", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
+                                                 (F.col("own") > F.col("other")).cast("int").alias("side"))))
+
+
 def _linked_sets(docs: DataFrame, words: int, least: float, block: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set (doc_id, uid, n_shingles, set_id), each set's owner, and the component of each set that links."""
     spark = docs.sparkSession
     work_dir(spark)
     groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("uid"))
-    sets = rows.mapInArrow(_sets(words), "doc_id long, uid long, n_shingles long, set_id long").checkpoint()
+    sets = rows.mapInArrow(_sets(words, least), "doc_id long, uid long, n_shingles long, n_counted long, set_id long").checkpoint()
     owners = sets.where("set_id >= 0").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.min("uid").alias("uid"), F.max("n_shingles").alias("size"))
-    shared = (rows.select("text").mapInArrow(_dealt_grams(words, groups), "group int, grams binary, sets binary, counted binary")
-                  .groupBy("group").applyInArrow(_shared_grams, "set_id long, shared long")
-                  .groupBy("set_id").agg(F.sum("shared").alias("shared")))
-    likely = shared.join(owners, "set_id").where(F.col("shared") >= F.col("size") * least - 1e-6).select("set_id", "uid").checkpoint()
+        F.min("doc_id").alias("doc_id"), F.min("uid").alias("uid"), F.max("n_shingles").alias("size"), F.max("n_counted").alias("counted"))
+    shared = (rows.select("text").mapInArrow(_dealt_grams(words, least, groups), "group int, grams binary, sets binary, counted binary")
+                  .groupBy("group").applyInArrow(_shared_grams(groups), "place long, counted binary")
+                  .groupBy("place").applyInArrow(_counts_of_sets, "set_id long, shared long"))
+    alone = F.col("counted") - F.coalesce("shared", F.lit(0))  # n-grams that no other set has
+    likely = owners.join(shared, "set_id", "left").where(alone <= F.col("size") * (1 - least) + 1e-6).select("set_id", "uid").checkpoint()
     texts = rows.join(likely, "uid").select("set_id", "text").checkpoint()  # one text of each set that may link
 
     same = (texts.select("text").mapInArrow(_equal_parts(words, least, groups), "group int, marks binary, sets binary")
                  .groupBy("group").applyInArrow(_neighbours_by_part, "a long, b long"))
     clusters = connected_components(same).withColumnsRenamed({"node": "set_id", "component": "cluster"})
-    blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    texts = texts.join(clusters.join(blocks, "cluster"), "set_id").select("cluster", "blocks", "set_id", "text")
-    points = (texts.mapInArrow(_grams(words), "cluster long, blocks int, set_id long, grams binary")
-                   .withColumn("own", F.pmod("set_id", "blocks").cast("int"))
-                   .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .select("cluster", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"),
-                           (F.col("own") > F.col("other")).cast("int").alias("side"), "set_id", "grams"))
-    links = (points.withColumn("group", F.pmod(F.xxhash64("cluster", "one", "two"), F.lit(groups)))
-                   .groupBy("group").applyInArrow(_links_of_blocks(least), "a long, b long"))
+    links = _links_of_clusters(texts, clusters, words, least, block, groups)
     return sets, owners, connected_components(links).withColumnsRenamed({"node": "set_id"})
 
 
-def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 4000) -> DataFrame:
+def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 1000) -> DataFrame:
     """Connect documents whose sets of ``words``-word n-grams have a Jaccard similarity of at least ``least``.
 
     Words are runs without ASCII white space, with A-Z lower-cased.  A text with
     fewer words has one n-gram, all of them.  ``docs`` needs doc_id (integer) and
-    text; other columns are ignored.  ``block`` is the most sets of a cluster that
-    a task searches at once against as many others.
+    text; other columns are ignored.  ``block`` is about the most sets of a cluster that
+    a task links at once; sets left apart are compared in blocks of four times as many.
 
     Returns one row per input row: doc_id, n_shingles and component_id, the smallest
     doc_id that links lead to, its own included.  Null and empty texts and those
@@ -324,7 +389,7 @@ def link_documents(docs: DataFrame, words: int = 5, least: float = 0.8, block: i
                 .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def keep_one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 4000) -> DataFrame:
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8, block: int = 1000) -> DataFrame:
     """One row of each group that ``link_documents`` connects, with all columns of ``docs``.
 
     The row with the smallest doc_id stays (null last), of several the one with the smallest

@@ -122,11 +122,21 @@ def test_near_copies_match_brute_force(spark, n, least, block):
 
 def test_counts_of_shared_grams_are_dealt_out_by_set():
     texts = pa.array([f"a b c d{i} e{i} f{i}" for i in range(800)])
-    batch = next(_dealt_grams(3, 16)(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])))
+    batch = next(_dealt_grams(3, 0.5, 16)(iter([pa.RecordBatch.from_arrays([texts], names=["text"])])))
     sizes = [len(x) // 16 for x in batch.column("counted").to_pylist()]
     assert sum(sizes) == 800 and max(sizes) <= 100
 
 
+def test_a_cluster_of_many_blocks_is_linked_like_a_small_one(spark):
+    base = [f"v{i}" for i in range(80)]
+    rows = [(i, " ".join([*base[:i % 80], f"new{i}", *base[i % 80 + 1:]])) for i in range(240)]  # all alike
+    far = [*base[:40], *(f"x{i}" for i in range(12)), *base[52:]]  # shares much with them, but not enough
+    rows += [(1000 + i, " ".join([*far[:i], f"far{i}", *far[i + 1:]])) for i in range(0, 80, 4)]
+    found = by_id(link_documents(frame(spark, rows), 1, 0.9, block=20))
+    assert {k: (r.n_shingles, r.component_id) for k, r in found.items()} == near_groups(rows, 1, 0.9)
+    assert {r.component_id for r in found.values()} == {0, 1000}
+
+
 def test_one_row_of_each_group_stays_when_ids_repeat(spark):
     text = [" ".join(f"{name}{i}" for i in range(40)) for name in "abc"]
     rows = [(1, text[0]), (2, text[0]), (2, text[1]), (3, text[2]), (3, text[2]), (4, ""), (4, ""), (None, text[1])]
