@@ -58,12 +58,15 @@ def index_texts(docs: DataFrame, bucket_entries: int | None = None) -> DataFrame
     plain = docs.select("doc_id", F.coalesce(F.char_length("text"), F.lit(0)).alias("points"), without_spaces("text").alias("plain"))
     plain = plain.withColumn("slot", F.xxhash64("plain"))
     rows = plain.select("doc_id", "points", "slot", F.sha2("plain", 256).alias("text_sha256")).checkpoint()
-    slots = rows.groupBy("slot").agg(F.count(F.lit(1)).alias("rows"))
+    met = new_folder(spark, "shared-slots")  # a table of known size: while it is small, texts are looked up in it where they are
+    rows.groupBy("slot").agg(F.count(F.lit(1)).alias("rows")).where("rows > 1").select("slot").write.parquet(met)
 
     best = F.max(F.struct("points", F.bitwise_not("doc_id").alias("id")))  # the smaller id has the larger complement
-    shared = plain.join(slots.where("rows > 1").select("slot"), "slot", "left_semi")
-    chained = (shared.groupBy("slot", "plain").agg(F.count(F.lit(1)).alias("group_size"), best.alias("best"))
-                     .select("slot", F.sha2("plain", 256).alias("text_sha256"), F.bitwise_not("best.id").alias("keep_id"), "group_size"))
+    shared = plain.join(spark.read.parquet(met), "slot", "left_semi")
+    # Grouping by another column than the join's makes tasks combine equal texts before they are sent on.
+    chained = (shared.groupBy(F.bitwise_not("slot").alias("other"), "plain").agg(F.count(F.lit(1)).alias("group_size"), best.alias("best"))
+                     .select(F.bitwise_not("other").alias("slot"), F.sha2("plain", 256).alias("text_sha256"),
+                             F.bitwise_not("best.id").alias("keep_id"), "group_size"))
     entries = chained.checkpoint()
 
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
