@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loomix.session import work_dir
+from loomix.session import stored, work_dir
 
 _RANGE = 4000  # points searched in full for the first neighbours
 
@@ -193,7 +193,7 @@ def build_graph(points: DataFrame, k: int = 24, settled: float = 0.05) -> DataFr
     while moving:
         around = _both_ways(graph, k, turn)
         offers = _together(around.join(vectors, "id").select("centre", "id", "vector"), "centre").mapInArrow(_local_join(k // 4), _LIST)
-        graph = _together(graph.unionByName(offers), "id").mapInArrow(_merge(k), _LIST).checkpoint()
+        graph = stored(_together(graph.unionByName(offers), "id").mapInArrow(_merge(k), _LIST), "graph")
         fresh, total = graph.agg(F.sum("fresh"), F.sum(F.length("near") / 8)).first()
         turn, moving = turn + 1, (fresh or 0) > settled * (total or 0)
     return graph
@@ -279,7 +279,7 @@ def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int
                 [batch.column("query"), batch.column("target"), pa.array([np.int64(x).tobytes() for x in batch.column("id").to_pylist()], pa.binary()),
                  pa.array([np.float64(0).tobytes()] * n, pa.binary()), pa.array([b"\0"] * n, pa.binary())], names=["query", "target", "near", "far", "visited"])
 
-    beams = starts.select("query", "target", "id").mapInArrow(start, _BEAM).checkpoint()
+    beams = stored(starts.select("query", "target", "id").mapInArrow(start, _BEAM), "beams")
     while True:
         ahead = beams.select("query", "near", "visited").mapInArrow(_next_steps(expand), "query long, id long").checkpoint()
         if ahead.isEmpty():
@@ -291,7 +291,7 @@ def search_graph(graph: DataFrame, points: DataFrame, starts: DataFrame, k: int
             continue
         offered = (ahead.join(links, F.col("id") == F.col("centre")).select("query", F.explode("others").alias("id")).distinct()
                         .join(vectors, "id").select(F.col("query").alias("asked"), "id", "vector"))
-        beams = beams.groupBy("query").cogroup(offered.groupBy("asked")).applyInArrow(_visit(expand, width), _BEAM).checkpoint()
+        beams = stored(beams.groupBy("query").cogroup(offered.groupBy("asked")).applyInArrow(_visit(expand, width), _BEAM), "beams")
 
 
 def nearest_neighbours(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a job relies on; applied only where the session leaves them open.
 JOB_DEFAULTS = {
@@ -78,3 +78,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path that does not exist yet, under the shared work folder."""
     return os.path.join(work_dir(spark), f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def stored(df: DataFrame, label: str = "rows") -> DataFrame:
+    """The rows, written to the shared work folder and read back: a lineage cut for loops that join a table with what came of it.
+
+    Spark then takes the size of the table from its files.  A checkpoint keeps the estimate made from the inputs, and a
+    join multiplies those: in such a loop the number gets twice as long each round, until it fills the driver's memory.
+    """
+    path = new_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -1,4 +1,5 @@
 import math
+import re
 
 import numpy as np
 import pytest
@@ -58,3 +59,11 @@ def test_copies_ties_and_odd_vectors(spark):
 def test_few_rows(spark, rows):
     docs = table(spark, [(5, [1.0]), *rows]).where("vec_id != 5")
     assert [(r.query_id, r.vec_id, r.score) for r in nearest_neighbours(docs).collect()] == ([(0, 1, 1.0)] if len(rows) == 2 else [])
+
+
+def test_size_estimates_stay_small_in_a_long_search(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(1500, 8)).astype(np.float32))]
+    estimate = nearest_neighbours(table(spark, rows))._jdf.queryExecution().optimizedPlan().stats().simpleString()
+    digits = re.search(r"E\+(\d+)", estimate)
+    assert digits is None or int(digits[1]) < 200
