@@ -31,8 +31,10 @@ def identify_language(docs: DataFrame, per_label: int = 500, carry: bool = False
     """
     model = fit(docs, docs.select("doc_id", F.col("lang").alias("label")), per_label)
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    kept = ["doc_id", "readable", *(["row"] if carry else [])]
-    rows = docs.select("doc_id", "text", readable.alias("readable"), F.struct(*docs.columns).alias("row")).select(*kept, "text")
+    # carried columns travel side by side, so that the text goes to Python once
+    own = {name: name if name in ("doc_id", "text") else f"carried_{name}" for name in docs.columns} if carry else {}
+    kept = list(dict.fromkeys(["doc_id", "readable", *own.values()]))
+    rows = docs.select("doc_id", "text", readable.alias("readable"), *(F.col(name).alias(new) for name, new in own.items() if new != name))
     if model is None:
         scored = rows.select(F.lit(False).alias("readable"), *(c for c in kept if c != "readable"),
                              F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("unsure"))
@@ -41,4 +43,5 @@ def identify_language(docs: DataFrame, per_label: int = 500, carry: bool = False
     return scored.select("doc_id", (fold_of("doc_id") == 2).alias("held_out"),
                          F.when(F.col("readable"), F.col("lang_pred")).otherwise(F.lit("und")).alias("lang_pred"),
                          F.when(F.col("readable"), F.col("score")).otherwise(F.lit(0.0)).alias("score"),
-                         (~F.col("readable") | F.col("unsure")).alias("rejected"), *kept[2:])
+                         (~F.col("readable") | F.col("unsure")).alias("rejected"),
+                         *([F.struct(*(F.col(new).alias(name) for name, new in own.items())).alias("row")] if carry else []))

@@ -8,10 +8,11 @@ each set, the few others that may overlap enough; those are compared exactly.
 Most sets can be left out beforehand: one with too many n-grams that no other set has
 can't be alike enough to any.
 
-To place sets that can link in one task, n-grams are also hashed into many small
-parts.  Two sets that are alike enough differ in fewer n-grams than there are
-parts, so one part at least is the same in both.  Sets connected by equal parts
-form a cluster, and each cluster has its own R-tree.  Large clusters are cut into
+To place sets that can link in one task, each set names its rarest n-grams, one more
+than it can have apart from a set that is alike enough.  With one order of n-grams for all
+sets, two such sets name at least one n-gram in common.  Sets connected that way
+form a cluster, and each cluster has its own R-tree.  Phrases that many texts have seldom connect
+anything, so clusters don't grow together in a large corpus.  Large clusters are cut into
 blocks with a tree each.  What is linked within a block is then stood for by one set, until
 those sets fit a block.  Only sets that are still apart from their cluster's largest group
 are compared with the other blocks, so no link between groups is lost.
@@ -19,7 +20,6 @@ are compared with the other blocks, so no link between groups is lost.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,9 +31,10 @@ from loomix.llm.components import connected_components
 from loomix.llm.word_hash import hash_words, mix, runs, text_blocks
 from loomix.session import work_dir
 
-_BAND = 1.5  # sets of a band are at most this much larger than its smallest
 _AXES = 32
 _LEAF = 32
+_SLOT_BITS = 21  # of the table that tells rare n-grams from common ones
+_FILTER = 1 << 18  # 64-bit words of a row filter
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -152,40 +153,45 @@ def _counts_of_sets(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": counted[first, 0], "shared": np.add.reduceat(counted[:, 1], first)})
 
 
-def parts_of_band(band: int, least: float) -> int:
-    """Parts for sets whose smaller one is in ``band``: more than they can differ in, and one in ten to spare for empty parts."""
-    differ = math.floor(_BAND ** (band + 1) * (1 - least) / least + 1e-9)
-    return differ + 2 + differ // 10
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
 
-def _equal_parts(n: int, least: float, groups: int):
-    """Each set's parts, dealt out by their hash."""
+def _gram_counts(texts: DataFrame, n: int) -> np.ndarray:
+    """About how common n-grams are: occurrences in ``texts`` by slot, a table of fixed size."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << _SLOT_BITS, np.int64)
+        for block in text_blocks(batches):
+            total += np.bincount(_slots(shingle_sets(block.column("text"), n)[0]), minlength=len(total))
+        pieces = total.astype(np.uint32).reshape(64, -1)
+        filled = np.flatnonzero(pieces.any(axis=1))
+        yield pa.RecordBatch.from_arrays([pa.array(filled.astype(np.int32)), pa.array([pieces[i].tobytes() for i in filled], pa.binary())],
+                                         names=["piece", "counts"])
+
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(x, np.uint32).astype(np.int64) for x in table.column("counts").to_pylist())
+        return pa.table({"piece": table.column("piece")[:1], "counts": [np.minimum(total, 0xFFFFFFFF).astype(np.uint32).tobytes()]})
+
+    found = (texts.select("text").mapInArrow(count, "piece int, counts binary").groupBy("piece").applyInArrow(add, "piece int, counts binary"))
+    out = np.zeros((64, (1 << _SLOT_BITS) // 64), np.uint32)
+    for row in found.collect():  # 64 rows at most
+        out[row["piece"]] = np.frombuffer(row["counts"], np.uint32)
+    return out.ravel()
+
+
+def _rare_grams(n: int, least: float, groups: int, common: np.ndarray):
+    """Each set's rarest n-grams, one more than it can have apart from an alike set, dealt out by their hash."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             values, at = shingle_sets(block.column("text"), n)
             ids, sizes = set_ids(values, at), np.diff(at)
-            distinct = np.unique(ids, return_index=True)[1]
-            distinct = distinct[sizes[distinct] > 0]
-            marks, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
-            spread = mix(values ^ np.uint64(0x5851F42D4C957F2D))
-            for i in distinct:
-                own = spread[at[i]:at[i + 1]]
-                band = int(math.log(len(own)) / math.log(_BAND) + 1e-9)
-                lowest = int(math.log(max(1.0, len(own) * least)) / math.log(_BAND) + 1e-9)  # of a smaller partner
-                for b in range(lowest, band + 1):
-                    parts = parts_of_band(b, least)
-                    part = (own % np.uint64(parts)).astype(np.int64)
-                    order = np.argsort(part, kind="stable")
-                    filled, first = np.unique(part[order], return_index=True)
-                    mark = np.add.reduceat(mix(own)[order], first)
-                    if parts - len(filled) > parts_of_band(b, least) - 1 - math.floor(_BAND ** (b + 1) * (1 - least) / least + 1e-9):
-                        # so many empty parts that all equal ones may be empty: those count as equal parts, too
-                        empty = np.setdiff1d(np.arange(parts), filled)
-                        filled, mark = np.append(filled, empty), np.append(mark, np.zeros(len(empty), np.uint64))
-                    marks.append(mix(mark + mix(filled.astype(np.uint64) + np.uint64(b << 40))))
-                    owners.append(np.full(len(filled), ids[i]))
-            mark, owner = np.concatenate(marks), np.concatenate(owners)
+            owner = np.repeat(np.arange(len(ids)), sizes)
+            order = np.lexsort((values, common[_slots(values)], owner))  # one order of all n-grams for all sets
+            place = np.arange(len(values)) - np.repeat(at[:-1], sizes)
+            first = place < np.repeat(sizes - np.ceil(sizes * least - 1e-9) + 1, sizes)
+            mark, owner = values[order][first], ids[owner[first]]
             group = (mark % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
             group, mark, owner = group[order], mark[order], owner[order]
@@ -197,8 +203,8 @@ def _equal_parts(n: int, least: float, groups: int):
     return emit
 
 
-def _neighbours_by_part(table: pa.Table) -> pa.Table:
-    """Links from each set to the smallest set id that has the same part."""
+def _neighbours_by_gram(table: pa.Table) -> pa.Table:
+    """Links from each set to the smallest set id that has the same rare n-gram."""
     mark = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint64)
     owner = np.frombuffer(b"".join(table.column("sets").to_pylist()), np.int64)
     order = np.lexsort((owner, mark))
@@ -344,6 +350,19 @@ def _links_of_clusters(texts: DataFrame, clusters: DataFrame, words: int, least:
                                                  (F.col("own") > F.col("other")).cast("int").alias("side"))))
 
 
+def _may_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` with ``listed``: true for each row whose uid is among ``keys``, and for few others.
+
+    The uids are hashed into bits, a table of fixed size that every task gets.  So the texts of
+    rows that have no match needn't be shuffled to find that out.
+    """
+    place = F.expr(f"uid & {_FILTER - 1}")
+    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(uid, 40) & 63))")
+    bits = keys.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    joined = rows.join(F.broadcast(bits), place == F.col("_place"), "left")
+    return joined.select(*rows.columns, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)).alias("listed"))
+
+
 def _linked_sets(docs: DataFrame, words: int, least: float, block: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set (doc_id, uid, n_shingles, set_id), each set's owner, and the component of each set that links."""
     spark = docs.sparkSession
@@ -358,10 +377,11 @@ def _linked_sets(docs: DataFrame, words: int, least: float, block: int) -> tuple
                   .groupBy("place").applyInArrow(_counts_of_sets, "set_id long, shared long"))
     alone = F.col("counted") - F.coalesce("shared", F.lit(0))  # n-grams that no other set has
     likely = owners.join(shared, "set_id", "left").where(alone <= F.col("size") * (1 - least) + 1e-6).select("set_id", "uid").checkpoint()
-    texts = rows.join(likely, "uid").select("set_id", "text").checkpoint()  # one text of each set that may link
+    texts = _may_match(rows, likely).where("listed").join(likely, "uid").select("set_id", "text").checkpoint()  # one text of each set that may link
 
-    same = (texts.select("text").mapInArrow(_equal_parts(words, least, groups), "group int, marks binary, sets binary")
-                 .groupBy("group").applyInArrow(_neighbours_by_part, "a long, b long"))
+    rare = _rare_grams(words, least, groups, _gram_counts(texts, words))
+    same = (texts.select("text").mapInArrow(rare, "group int, marks binary, sets binary")
+                 .groupBy("group").applyInArrow(_neighbours_by_gram, "a long, b long"))
     clusters = connected_components(same).withColumnsRenamed({"node": "set_id", "component": "cluster"})
     links = _links_of_clusters(texts, clusters, words, least, block, groups)
     return sets, owners, connected_components(links).withColumnsRenamed({"node": "set_id"})
@@ -405,8 +425,10 @@ def keep_one_of_each_group(docs: DataFrame, words: int = 5, least: float = 0.8,
     judged = sets.groupBy("uid").agg(F.count(F.lit(1)).alias("n")).join(kept, "uid", "left").where("stays IS NULL OR n > 1").checkpoint()
     repeated = judged.where("stays").select("uid")
     keyed = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("uid"))
-    left = keyed.join(judged.select("uid"), "uid", "left_anti").select("row.*")
+    told = _may_match(keyed, judged)
+    left = told.where("NOT listed").select("row.*").unionByName(
+        told.where("listed").join(judged.select("uid"), "uid", "left_anti").select("row.*"))
     if repeated.isEmpty():
         return left
-    once = keyed.join(repeated, "uid", "left_semi").groupBy("uid").agg(F.min("row").alias("row"))
+    once = _may_match(keyed, repeated).where("listed").join(repeated, "uid", "left_semi").groupBy("uid").agg(F.min("row").alias("row"))
     return left.unionByName(once.select("row.*"))

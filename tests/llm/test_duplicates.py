@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from loomix.llm import shingle_links
 from loomix.llm.components import connected_components
 from loomix.llm.exact_copies import index_texts, local_depths
 from loomix.llm.repeated_lines import remove_repeated_lines
@@ -161,3 +162,22 @@ def test_a_text_of_very_many_repeated_lines(spark):
     found = by_id(remove_repeated_lines(table))
     assert found[1].text.split("\n") == lines[:5000] and found[1].n_removed == 35_000
     assert found[2].text == "new\nend"
+
+
+def test_common_phrases_dont_join_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    phrases = [" ".join(f"common{i}x{j}" for j in range(8)) for i in range(20)]
+    rows = []
+    for i in range(60):  # made-up texts: pairs of near copies, each with some phrases that many have
+        parts = [f"{' '.join(f'own{i}x{k}x{j}' for j in range(6))} {phrases[rng.integers(20)]}" for k in range(10)]
+        rows += [(2 * i, " ".join(parts)), (2 * i + 1, " ".join(parts) + f" end{i}")]
+    sizes, link = [], shingle_links._links_of_clusters
+
+    def seen(texts, clusters, *rest):
+        sizes.extend(r["count"] for r in clusters.groupBy("cluster").count().collect())
+        return link(texts, clusters, *rest)
+
+    monkeypatch.setattr(shingle_links, "_links_of_clusters", seen)
+    found = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=5, least=0.8).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found) and len(found) == 120
+    assert sizes == [2] * 60
