@@ -62,18 +62,22 @@ def panes_to_windows(pane_counts: DataFrame, size: str, slide: str, keys: tuple[
                      value: str = "cnt") -> DataFrame:
     """Sliding-window counts assembled from tumbling pane counts (pane length = slide).
 
-    Each pane belongs to size / slide consecutive windows, so a pane row is
-    copied that many times and summed per (window, key); the copies are made
-    on pre-aggregated pane rows, not on raw records.
+    Each pane belongs to size / slide consecutive windows.  Time is cut into spans of twice as many
+    windows, and a pane goes to the one or two spans whose windows hold it; the windows are
+    summed there, so the rows that are shuffled are the panes, not their copies for each window.
     """
     size_s, slide_s = _seconds(size), _seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     k = size_s // slide_s
-    start = F.col("window_start").cast("long")
-    shifted = pane_counts.select(
-        *keys, value, F.explode(F.sequence(F.lit(0), F.lit(k - 1))).alias("_i"), start.alias("_p"))
-    ws = (F.col("_p") - F.col("_i") * F.lit(slide_s))
-    return (shifted.groupBy(ws.alias("_ws"), *keys).agg(F.sum(value).alias(value))
-                   .select(F.timestamp_seconds("_ws").alias("window_start"),
-                           F.timestamp_seconds(F.col("_ws") + F.lit(size_s)).alias("window_end"), *keys, value))
+    pane = F.floor(F.col("window_start").cast("long") / slide_s)
+    spans = F.array_distinct(F.array(F.floor((pane - (k - 1)) / (2 * k)), F.floor(pane / (2 * k))))
+    placed = pane_counts.select(*keys, F.struct(pane.alias("at"), F.col(value).cast("long").alias("n")).alias("_pane"), F.explode(spans).alias("_span"))
+    windows = F.expr(f"""filter(transform(sequence(_span * {2 * k}, _span * {2 * k} + {2 * k - 1}),
+        w -> struct(w AS at, aggregate(filter(_panes, p -> p.at >= w AND p.at < w + {k}), CAST(NULL AS BIGINT), (a, p) -> coalesce(a + p.n, a, p.n)) AS n)),
+        w -> exists(_panes, p -> p.at >= w.at AND p.at < w.at + {k}))""")
+    start = F.col("_window.at") * slide_s
+    return (placed.groupBy("_span", *keys).agg(F.collect_list("_pane").alias("_panes"))
+                  .select(*keys, F.explode(windows).alias("_window"))
+                  .select(F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size_s).alias("window_end"),
+                          *keys, F.col("_window.n").alias(value)))

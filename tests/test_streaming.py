@@ -220,3 +220,24 @@ def test_registered_consumer_goes_on_from_where_it_stopped(spark, tmp_path):
     assert consumed() == [(0, o) for o in range(5, 10)]
     deliver(range(10, 13))
     assert consumed() == [(0, o) for o in range(5, 13)] + [(1, o) for o in range(10, 13)]
+
+
+def shuffled_rows(plan):
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    children = plan.children()
+    own = plan.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+    return own + sum(shuffled_rows(children.apply(i)) for i in range(children.size()))
+
+
+def test_panes_are_not_shuffled_once_for_each_window(spark):
+    from loomix.streaming.transforms import panes_to_windows
+
+    panes = spark.range(-50, 50).selectExpr("timestamp_seconds(id * 2000) AS window_start", "'w' AS word", "id + 60 AS cnt")
+    windows = panes_to_windows(panes, "120 seconds", "10 seconds")
+    got = sorted((int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.word, r.cnt) for r in windows.collect())
+    assert got == [(i * 2000 - 10 * k, i * 2000 - 10 * k + 120, "w", i + 60) for i in range(-50, 50) for k in range(11, -1, -1)]
+    assert 0 < shuffled_rows(windows._jdf.queryExecution().executedPlan()) <= 200
