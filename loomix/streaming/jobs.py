@@ -108,12 +108,16 @@ def _previous(root: str, batch: DataFrame, batch_id: int, schema: str) -> DataFr
     return latest_per_window(published.join(windows, "window_start", "left_semi")).drop("day")
 
 
-def _merge_counts(batch: DataFrame, previous: DataFrame | None) -> DataFrame:
-    """Current counts of touched windows: previous counts overridden by the batch's new totals."""
+def _merge_counts(batch: DataFrame, previous: DataFrame | None, own: bool = False) -> DataFrame:
+    """Current counts of touched windows: previous counts overridden by the batch's new totals.
+
+    With ``own``, the batch has only the counts of its own records, and they are added.
+    """
     rows = batch.select(*WINDOW_KEY, "cnt")
     if previous is None:
         return rows
-    return rows.unionByName(previous.select(*WINDOW_KEY, "cnt")).groupBy(*WINDOW_KEY).agg(F.max("cnt").alias("cnt"))
+    current = F.sum("cnt") if own else F.max("cnt")
+    return rows.unionByName(previous.select(*WINDOW_KEY, "cnt")).groupBy(*WINDOW_KEY).agg(current.alias("cnt"))
 
 
 def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint: str, size: str,
@@ -132,18 +136,23 @@ def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint
     Counts never decrease, so a window's new top k lies within its previous
     top k plus the words the batch changed, and its new message is its
     previous message updated by those words: both are maintained from their
-    own last publication, never from the full changelog.  ``publish`` gets each batch's
+    own last publication, never from the full changelog.  A message has all counts of its
+    window, so a job that only publishes messages (without a watermark) adds each batch's
+    counts to them and keeps no state.  ``publish`` gets each batch's
     messages (key, payload), for example to send them to a topic
     (``sources.files.publish_kafka``); a retried batch sends them again.
     """
     kwargs = {"tokenizer": tokenizer} if tokenizer else {}
-    counts = windowed_word_counts(records, size, slide, watermark=watermark, **kwargs)
+    stateless = bool(message_root) and not (changes_root or top_root or watermark)
+    counts = records if stateless else windowed_word_counts(records, size, slide, watermark=watermark, **kwargs)
     write_changes = parquet_batches(changes_root) if changes_root else None
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         if not (top_root or message_root):
             write_changes(batch, batch_id)
             return
+        if stateless:
+            batch = windowed_word_counts(batch, size, slide, **kwargs)
         batch = batch.persist()  # read for the windows touched and for their new counts
         if write_changes:
             write_changes(batch, batch_id)
@@ -156,7 +165,7 @@ def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint
                 previous = (previous.select("window_start", "window_end", F.explode(
                     F.from_json("payload", "array<map<string,bigint>>")).alias("m"))
                     .select("window_start", "window_end", F.explode("m").alias("word", "cnt")))
-            messages = window_messages(_merge_counts(batch, previous))
+            messages = window_messages(_merge_counts(batch, previous, own=stateless))
             _publish(messages, message_root, batch_id, MESSAGES)
             if publish:
                 sent = read_log(batch.sparkSession, message_root, MESSAGES, batch_id).where(F.col("batch_id") == batch_id)

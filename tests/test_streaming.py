@@ -241,3 +241,15 @@ def test_panes_are_not_shuffled_once_for_each_window(spark):
     got = sorted((int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.word, r.cnt) for r in windows.collect())
     assert got == [(i * 2000 - 10 * k, i * 2000 - 10 * k + 120, "w", i + 60) for i in range(-50, 50) for k in range(11, -1, -1)]
     assert 0 < shuffled_rows(windows._jdf.queryExecution().executedPlan()) <= 200
+
+
+def test_messages_are_kept_up_without_state(spark, tmp_path):
+    import datetime as dt
+    import json
+    table, msg, ck, t0 = str(tmp_path / "records"), str(tmp_path / "messages"), str(tmp_path / "checkpoint"), dt.datetime(2026, 3, 1)
+    for offset, value in enumerate(["a b a", "b c", ""]):
+        spark.createDataFrame([("t", 0, offset, None, value, t0)], SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        jobs.run(jobs.windowed_word_count(spark.readStream.schema(SCHEMA).parquet(table), None, ck, "1 second", message_root=msg))
+    published = {r.batch_id: {k: n for m in json.loads(r.payload) for k, n in m.items()} for r in read_log(spark, msg, jobs.MESSAGES).collect()}
+    assert published == {0: {"a": 2, "b": 1}, 1: {"a": 2, "b": 2, "c": 1}}
+    assert not os.path.exists(os.path.join(ck, "state"))
