@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 
 from loomix.functions.text import from_line, space_hyphen_tokens
 from loomix.operators.offsets import start_positions
-from loomix.session import new_folder, prefer_disk_backed_state
-from loomix.sources.tables import read_table, stream_table
+from loomix.session import new_folder, prefer_disk_backed_state, tasks_by_size
+from loomix.sources.tables import read_table, stream_table, table_bytes
 from loomix.streaming import jobs
 from loomix.streaming.landed_log import live_files, read_log
-from loomix.streaming.sinks import compact_changelog, read_batches, read_last_batch
+from loomix.streaming.sinks import read_batches, read_current, read_last_batch
 from loomix.streaming.transforms import panes_to_windows
 
 
@@ -64,14 +64,15 @@ def _windowed(spark: SparkSession, folder: str, label: str, size: str, slide: st
     writer = jobs.windowed_word_count(_records(spark, folder, batch_bytes), None if (top or messages) else changes,
                                       os.path.join(root, "checkpoint"), size, slide, tokenizer=tokenizer,
                                       top_root=top_root if top else None, message_root=msg_root if messages else None, publish=publish)
-    jobs.run(writer)
+    with tasks_by_size(spark, table_bytes(spark, folder, "stream_records")):
+        jobs.run(writer)
     return changes, top_root, msg_root
 
 
 def stream_tumbling_word_count(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:
     """Token counts per tumbling event-time window, tokens split at spaces and hyphens, late rows included."""
     changes, _, _ = _windowed(spark, folder, "tumbling-words", size, tokenizer=space_hyphen_tokens)
-    return compact_changelog(read_batches(spark, changes), jobs.WINDOW_KEY)
+    return read_current(spark, changes, jobs.WINDOW_KEY)
 
 
 def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120 seconds",
@@ -82,7 +83,7 @@ def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120
     the sum of its twelve panes, assembled when the result is read.
     """
     changes, _, _ = _windowed(spark, folder, "sliding-words", slide)
-    panes = compact_changelog(read_batches(spark, changes), jobs.WINDOW_KEY)
+    panes = read_current(spark, changes, jobs.WINDOW_KEY)
     return panes_to_windows(panes, size, slide)
 
 

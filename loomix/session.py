@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +49,36 @@ def prefer_disk_backed_state(spark: SparkSession) -> None:
     if current is None or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_STATE)
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        spark.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")  # one limit for all partitions of an executor
+
+
+TASK_BYTES = 16 << 20  # of files, for a task that makes many counts of each record
+
+
+@contextmanager
+def tasks_by_size(spark: SparkSession, size: int) -> Iterator[None]:
+    """For queries started within: what a task holds in memory doesn't grow with an input of ``size`` bytes.
+
+    Tasks read files in pieces of ``TASK_BYTES`` at most, and shuffles and streaming state have a
+    partition for each ``TASK_BYTES``, or as many as the session names if those are more.
+    """
+    limits = {"spark.sql.files.maxPartitionBytes": lambda now: min(now, TASK_BYTES),
+              "spark.sql.shuffle.partitions": lambda now: max(now, -(-size // TASK_BYTES))}
+    before = {key: spark.conf.get(key) for key in limits}
+    try:
+        for key, limit in limits.items():
+            spark.conf.set(key, str(limit(_bytes(before[key]))))
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def _bytes(text: str) -> int:
+    """A size as Spark writes it: "134217728b", "16m", "1GB"."""
+    number = text.lower().rstrip("bkmgtp")
+    unit = text.lower()[len(number):][:1]
+    return int(number) << 10 * " kmgtp".index(unit if unit and unit != "b" else " ")
 
 
 def use_utc(spark: SparkSession) -> None:

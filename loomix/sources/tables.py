@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(folder: str, name: str) -> str:
@@ -16,6 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """The size of a table's files; nothing of what they hold is read."""
+    return spark.read.format("binaryFile").load(table_path(folder, name)).agg(F.sum("length")).first()[0] or 0
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
                  max_bytes_per_trigger: int | None = None) -> DataFrame:
     """Read a table as a file stream: every file of the table is picked up once.

@@ -73,3 +73,9 @@ def compact_changelog(changes: DataFrame, keys: list[str], value: str = "cnt") -
     """Current value per key from update-mode rows: the value written by the newest batch."""
     newest = F.max_by(F.col(value), F.col("batch_id")).alias(value)
     return changes.groupBy(*keys).agg(newest)
+
+
+def read_current(spark: SparkSession, root: str, keys: list[str], value: str = "cnt") -> DataFrame:
+    """Current value per key of a changelog in ``root``; one batch has each key once, so it is read as it is."""
+    changes = read_batches(spark, root)
+    return changes.select(*keys, value) if len(batch_ids(spark, root)) == 1 else compact_changelog(changes, keys, value)

@@ -253,3 +253,18 @@ def test_messages_are_kept_up_without_state(spark, tmp_path):
     published = {r.batch_id: {k: n for m in json.loads(r.payload) for k, n in m.items()} for r in read_log(spark, msg, jobs.MESSAGES).collect()}
     assert published == {0: {"a": 2, "b": 1}, 1: {"a": 2, "b": 2, "c": 1}}
     assert not os.path.exists(os.path.join(ck, "state"))
+
+
+@pytest.mark.parametrize("job", [sj.stream_tumbling_word_count, sj.stream_window_top5, sj.stream_window_top5_changes])
+def test_tasks_of_window_counts_dont_grow_with_the_table(spark, tmp_path, monkeypatch, job):
+    import datetime as dt
+    t0, root = dt.datetime(2026, 3, 1), str(tmp_path / "job")
+    table = str(tmp_path / "stream_records.parquet")
+    spark.createDataFrame([("t", 0, i, None, "a b", t0 + dt.timedelta(seconds=i)) for i in range(100)], SCHEMA).coalesce(1).write.parquet(table)
+    size = sum(f.stat().st_size for f in os.scandir(table) if f.name.startswith("part-"))
+    monkeypatch.setattr("loomix.session.TASK_BYTES", size // 12 + 1)
+    monkeypatch.setattr(sj, "new_folder", lambda *_: root)
+    before = spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.files.maxPartitionBytes")
+    assert job(spark, str(tmp_path)).agg(F.sum("cnt")).first()[0] == 200
+    assert sum(name.isdigit() for name in os.listdir(os.path.join(root, "checkpoint", "state", "0"))) == 12
+    assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.files.maxPartitionBytes")) == before
