@@ -21,6 +21,7 @@ from loomix.llm.word_hash import hash_words, text_blocks, text_buffers
 
 BUCKET_BITS = 16
 GRAMS = (2, 3, 4)
+_BLOCK = 1 << 20  # bytes of text at a time: their features take up to 40 times as much memory
 
 
 def _letters(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,7 @@ def _features(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 def _bags(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as its distinct buckets and their shares."""
-    for block in text_blocks(batches):
+    for block in text_blocks(batches, size=_BLOCK):
         kinds = list(_features(block.column("text")))
         buckets, shares = [], []
         for i in range(block.num_rows):
@@ -168,7 +169,7 @@ def apply_model(docs: DataFrame, model: SubwordModel, columns: list[str], pick:
     """Score every whole text: ``pick(model, probabilities)`` makes the columns of ``schema`` that follow ``columns``."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_BLOCK):
             made = pick(model, model.probabilities(block.column("text")))
             yield pa.RecordBatch.from_arrays([*(block.column(c) for c in columns), *made.values()], names=[*columns, *made])
 

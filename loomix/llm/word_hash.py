@@ -108,15 +108,15 @@ def hash_words(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nda
 _UP, _DOWN = powers(_BASE, _HASH_BYTES), powers(_BASE_INVERSE, _HASH_BYTES)
 
 
-def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``TEXT_BYTES`` of text (or one row)."""
+def text_blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text (or one row)."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         ends = np.cumsum(sizes, dtype=np.int64)
         i = 0
         while i < batch.num_rows:
             before = ends[i - 1] if i else 0
-            j = max(i + 1, int(np.searchsorted(ends, before + TEXT_BYTES, "right")))
+            j = max(i + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(i, j - i)
             i = j
 

@@ -1,5 +1,6 @@
 import os
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from loomix.llm import jobs
 from loomix.llm.language import identify_language
 from loomix.llm.quality import score_quality
-from loomix.llm.subword_classifier import _features
+from loomix.llm.subword_classifier import SubwordModel, _features, apply_model
 from tests.llm.rows import frame
 
 
@@ -44,3 +45,11 @@ def test_without_labels(spark, rows):
 def test_ngrams_are_of_characters_not_bytes():
     sizes = [at.tolist() for _, at in _features(pa.array(["абвг", "日本", "abc"]))]
     assert sizes == [[0, 1, 2, 3], [0, 3, 4, 6], [0, 2, 2, 3], [0, 1, 1, 1]]
+
+
+def test_few_texts_are_scored_at_a_time(spark):
+    """Features take many times the memory of the texts they come from."""
+    texts = spark.range(0, 400, 1, 1).selectExpr("id AS doc_id", "repeat('ab cd ', 2000) AS text")  # 12 kB each
+    model = SubwordModel(["x", "y"], np.zeros((2, 1 << 16), np.float32), np.zeros(2))
+    scored = apply_model(texts, model, ["doc_id"], lambda _, chances: {"together": pa.array([len(chances)] * len(chances))}, "together long")
+    assert scored.selectExpr("count(*)", "max(together) * 12000 <= 1024 * 1024").first() == (400, True)
