@@ -30,13 +30,16 @@ def read_csv(spark: SparkSession, path: str, schema: str, header: bool) -> DataF
                  .option("nullValue", "\u0000").csv(path))
 
 
-def write_parquet_files(df: DataFrame, target: str, n_files: int, mode: str = "errorifexists") -> None:
+def write_parquet_files(df: DataFrame, target: str, n_files: int, mode: str = "errorifexists", shuffle: bool = True) -> None:
     """Exactly ``n_files`` Parquet data files (for a non-empty input): a final shuffle into n partitions.
 
-    ``repartition`` rather than ``coalesce``: the upstream work keeps its full
-    parallelism and only the last write runs in n tasks.
+    The upstream work keeps its full parallelism and only the last write runs in n tasks.  One file
+    can be written without ``shuffle``: its task then also does the upstream work, which suits a
+    table that is only copied, as its compressed columns are smaller than shuffled rows.
     """
-    df.repartition(n_files).write.mode(mode).parquet(target)
+    if not shuffle and n_files != 1:
+        raise ValueError("several files need a shuffle")
+    (df.repartition(n_files) if shuffle else df.coalesce(1)).write.mode(mode).parquet(target)
 
 
 def append_parquet(df: DataFrame, target: str) -> None:

@@ -27,7 +27,7 @@ ACCESS_TABLE_COLUMNS = [f for f in ACCESS_TEXT_FIELDS if f != "host_ip_type"] +
 def text_lines_compact(spark: SparkSession, folder: str, n_files: int = 1, target: str | None = None) -> DataFrame:
     """Rewrite the text-line table as exactly ``n_files`` Parquet files in a new folder; read it back."""
     target = target or new_folder(spark, "text-lines-compact")
-    write_parquet_files(read_table(spark, folder, "text_lines"), target, n_files)
+    write_parquet_files(read_table(spark, folder, "text_lines"), target, n_files, shuffle=n_files > 1)
     return spark.read.parquet(target)
 
 

@@ -65,3 +65,17 @@ def test_link_refresh_twice_keeps_one_copy(spark, odd):
     a = oj.link_table_refresh(spark, odd, db="refresh_check").count()
     b = oj.link_table_refresh(spark, odd, db="refresh_check").count()
     assert a == b == spark.read.parquet(f"{odd}/link_log.parquet").count()
+
+
+def test_one_file_is_written_without_a_shuffle(spark, tmp_path):
+    lines = spark.range(1000).selectExpr("'f' AS path", "id AS line_no", "concat('line ', id) AS line")
+    lines.repartition(5).write.parquet(str(tmp_path / "text_lines.parquet"))
+    spark.sparkContext.setJobGroup("compact", "one file")
+    try:
+        written = oj.text_lines_compact(spark, str(tmp_path), target=str(tmp_path / "out"))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    assert {len(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup("compact")} == {1}
+    assert len(written.inputFiles()) == 1
+    assert sorted(written.collect()) == sorted(lines.collect())
