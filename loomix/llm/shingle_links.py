@@ -10,9 +10,10 @@ can't be alike enough to any.
 
 To place sets that can link in one task, each set names its rarest n-grams, one more
 than it can have apart from a set that is alike enough.  With one order of n-grams for all
-sets, two such sets name at least one n-gram in common.  Sets connected that way
-form a cluster, and each cluster has its own R-tree.  Phrases that many texts have seldom connect
-anything, so clusters don't grow together in a large corpus.  Large clusters are cut into
+sets, two such sets name at least one n-gram in common.  Sets that do, and whose counts
+per group don't tell them apart, form a cluster, and each cluster has its own R-tree.  Phrases
+that many texts have seldom connect anything, nor do long texts with one rare phrase in common,
+so clusters don't grow together in a large corpus.  Large clusters are cut into
 blocks with a tree each.  What is linked within a block is then stood for by one set, until
 those sets fit a block.  Only sets that are still apart from their cluster's largest group
 are compared with the other blocks, so no link between groups is lost.
@@ -35,6 +36,11 @@ _AXES = 32
 _LEAF = 32
 _SLOT_BITS = 21  # of the table that tells rare n-grams from common ones
 _FILTER = 1 << 18  # 64-bit words of a row filter
+_TEXT_BYTES = 2 << 20  # of text that is hashed at a time
+_GROUP = 1 << 20  # n-grams that are sorted at a time
+_FEW = 8  # sets with an n-gram in common, of which all pairs are compared at once
+_CROWD = 10_000  # and so many that they are put in one cluster without comparing them
+_MARK = np.dtype([("gram", "<u4"), ("set", "<i8"), ("size", "<u4"), ("counts", "u1", _AXES)])
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,7 +80,7 @@ def _counted(values: np.ndarray, least: float) -> np.ndarray:
 
 def _sets(n: int, least: float):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_TEXT_BYTES):
             values, at = shingle_sets(block.column("text"), n)
             before = np.concatenate([[0], np.cumsum(_counted(values, least))])
             yield pa.RecordBatch.from_arrays(
@@ -91,7 +97,7 @@ def _dealt_grams(n: int, least: float, groups: int):
     """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_TEXT_BYTES):
             values, at = shingle_sets(block.column("text"), n)
             ids, sizes = set_ids(values, at), np.diff(at)
             one_text = np.zeros(len(ids), bool)
@@ -153,6 +159,11 @@ def _counts_of_sets(table: pa.Table) -> pa.Table:
     return pa.table({"set_id": counted[first, 0], "shared": np.add.reduceat(counted[:, 1], first)})
 
 
+def _axis(values: np.ndarray) -> np.ndarray:
+    """The coordinate that counts each n-gram."""
+    return (values >> np.uint64(59)).astype(np.int64)
+
+
 def _slots(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(64 - _SLOT_BITS)).astype(np.int64)
 
@@ -162,7 +173,7 @@ def _gram_counts(texts: DataFrame, n: int) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << _SLOT_BITS, np.int64)
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_TEXT_BYTES):
             total += np.bincount(_slots(shingle_sets(block.column("text"), n)[0]), minlength=len(total))
         pieces = total.astype(np.uint32).reshape(64, -1)
         filled = np.flatnonzero(pieces.any(axis=1))
@@ -181,39 +192,66 @@ def _gram_counts(texts: DataFrame, n: int) -> np.ndarray:
 
 
 def _rare_grams(n: int, least: float, groups: int, common: np.ndarray):
-    """Each set's rarest n-grams, one more than it can have apart from an alike set, dealt out by their hash."""
+    """Each set's rarest n-grams, one more than it can have apart from an alike set, dealt out by their hash.
+
+    Each comes with the set's size and its counts per axis, modulo 256.
+    """
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_TEXT_BYTES):
             values, at = shingle_sets(block.column("text"), n)
             ids, sizes = set_ids(values, at), np.diff(at)
             owner = np.repeat(np.arange(len(ids)), sizes)
+            counts = np.bincount(owner * _AXES + _axis(values), minlength=len(ids) * _AXES).reshape(-1, _AXES).astype(np.uint8)
             order = np.lexsort((values, common[_slots(values)], owner))  # one order of all n-grams for all sets
             place = np.arange(len(values)) - np.repeat(at[:-1], sizes)
             first = place < np.repeat(sizes - np.ceil(sizes * least - 1e-9) + 1, sizes)
-            mark, owner = values[order][first], ids[owner[first]]
-            group = (mark % np.uint64(groups)).astype(np.int32)
+            gram, owner = values[order][first], owner[first]
+            group = (gram % np.uint64(groups)).astype(np.int32)
             order = np.argsort(group, kind="stable")
-            group, mark, owner = group[order], mark[order], owner[order]
+            group, gram, owner = group[order], gram[order], owner[order]
+            marks = np.empty(len(gram), _MARK)
+            marks["gram"], marks["set"], marks["size"], marks["counts"] = gram >> np.uint64(32), ids[owner], sizes[owner], counts[owner]
             cuts = np.flatnonzero(np.diff(group, prepend=-1, append=-1)) if len(group) else np.zeros(1, np.int64)
-            pairs = list(zip(cuts, cuts[1:], strict=False))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(group[cuts[:-1]], pa.int32()), pa.array([mark[a:b].tobytes() for a, b in pairs], pa.binary()),
-                 pa.array([owner[a:b].tobytes() for a, b in pairs], pa.binary())], names=["group", "marks", "sets"])
+                [pa.array(group[cuts[:-1]], pa.int32()), pa.array([marks[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary())],
+                names=["group", "marks"])
     return emit
 
 
-def _neighbours_by_gram(table: pa.Table) -> pa.Table:
-    """Links from each set to the smallest set id that has the same rare n-gram."""
-    mark = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint64)
-    owner = np.frombuffer(b"".join(table.column("sets").to_pylist()), np.int64)
-    order = np.lexsort((owner, mark))
-    mark, owner = mark[order], owner[order]
-    new = np.ones(len(mark), bool)
-    new[1:] = mark[1:] != mark[:-1]
-    first = owner[np.flatnonzero(new)][np.cumsum(new) - 1] if len(mark) else owner
-    pairs = np.unique(np.stack([owner, first], axis=1)[owner != first], axis=0)
-    return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+def _neighbours_by_gram(least: float):
+    """Links that connect all sets that have a rare n-gram in common and may be alike by their counts."""
+
+    def may_be_alike(one: np.ndarray, two: np.ndarray) -> np.ndarray:
+        apart = np.abs((one["counts"] - two["counts"]).view(np.int8).astype(np.int16)).sum(axis=-1)  # never more than the n-grams that one of them lacks
+        return apart <= (1 - least) / (1 + least) * (one["size"].astype(np.int64) + two["size"]) + 1e-6
+
+    def link(table: pa.Table) -> pa.Table:
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), _MARK)
+        marks = marks[np.lexsort((marks["set"], marks["gram"]))]
+        gram, ids = marks["gram"], marks["set"]
+        first = np.flatnonzero(np.diff(gram.astype(np.int64), prepend=-1))
+        many = np.diff(first, append=len(marks))
+        found = [np.zeros((0, 2), np.int64)]
+        few = np.repeat(many <= _FEW, many)
+        for step in range(1, _FEW):
+            i = np.flatnonzero(few[step:] & (gram[step:] == gram[:-step]))
+            i = i[may_be_alike(marks[i], marks[i + step])]
+            found.append(np.stack([ids[i + step], ids[i]], axis=1))
+        for a, n in zip(first[many > _FEW], many[many > _FEW], strict=True):
+            left, todo = np.arange(a + 1, a + n), [a]
+            while len(left):
+                if not todo:
+                    todo, left = [left[0]], left[1:]
+                i = todo.pop()
+                near = may_be_alike(marks[i], marks[left]) if n <= _CROWD else np.ones(len(left), bool)
+                found.append(np.stack([ids[left[near]], np.full(near.sum(), ids[i])], axis=1))
+                todo += left[near].tolist()
+                left = left[~near]
+        pairs = np.concatenate(found)
+        pairs = np.unique(pairs[pairs[:, 0] != pairs[:, 1]], axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+    return link
 
 
 class CountTree:
@@ -257,7 +295,7 @@ def link_sets(sets: list[np.ndarray], least: float, left: int | None = None, kno
     """
     share = least / (1 + least)
     sizes = np.array([len(x) for x in sets])
-    points = np.stack([np.bincount((x >> np.uint64(59)).astype(np.int64), minlength=_AXES) for x in sets]).astype(np.int32)
+    points = np.stack([np.bincount(_axis(x), minlength=_AXES) for x in sets]).astype(np.int32)
     group = np.arange(len(sets)) if known is None else np.unique(known, return_inverse=True)[1]
     start = left or 0
     tree, links = CountTree(points[start:], sizes[start:]), []
@@ -278,7 +316,7 @@ def link_sets(sets: list[np.ndarray], least: float, left: int | None = None, kno
 
 def _grams(n: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, size=_TEXT_BYTES):
             values, at = shingle_sets(block.column("text"), n)
             grams = pa.array([values[a:b].tobytes() for a, b in zip(at, at[1:], strict=False)], pa.binary())
             yield pa.RecordBatch.from_arrays([block.column("set_id"), grams], names=["set_id", "grams"])
@@ -307,10 +345,10 @@ def _links_of_clusters(texts: DataFrame, clusters: DataFrame, words: int, least:
 
     ``texts`` has set_id and text, ``clusters`` set_id and cluster.
     """
-    grams = texts.select("set_id", "text").mapInArrow(_grams(words), "set_id long, grams binary")
-
     def search(placed: DataFrame) -> DataFrame:
         """``placed``: set_id, label, cluster, and the two blocks (one, two) that are compared, with the set's side."""
+        few = _may_match(texts, placed, "set_id").where("listed").select("set_id", "text")
+        grams = few.mapInArrow(_grams(words), "set_id long, grams binary")
         return (grams.join(placed, "set_id").withColumn("group", F.pmod(F.xxhash64("cluster", "one", "two"), F.lit(groups)))
                      .groupBy("group").applyInArrow(_links_of_blocks(least), "a long, b long").checkpoint())
 
@@ -350,40 +388,48 @@ def _links_of_clusters(texts: DataFrame, clusters: DataFrame, words: int, least:
                                                  (F.col("own") > F.col("other")).cast("int").alias("side"))))
 
 
-def _may_match(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """``rows`` with ``listed``: true for each row whose uid is among ``keys``, and for few others.
+def _may_match(rows: DataFrame, keys: DataFrame, key: str = "uid") -> DataFrame:
+    """``rows`` with ``listed``: true for each row whose ``key``, a hash, is among ``keys``, and for few others.
 
-    The uids are hashed into bits, a table of fixed size that every task gets.  So the texts of
+    The keys are hashed into bits, a table of fixed size that every task gets.  So the texts of
     rows that have no match needn't be shuffled to find that out.
     """
-    place = F.expr(f"uid & {_FILTER - 1}")
-    bit = F.expr("shiftleft(1L, int(shiftrightunsigned(uid, 40) & 63))")
+    place = F.expr(f"{key} & {_FILTER - 1}")
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned({key}, 40) & 63))")
     bits = keys.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
     joined = rows.join(F.broadcast(bits), place == F.col("_place"), "left")
     return joined.select(*rows.columns, F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False)).alias("listed"))
 
 
+def _groups(sets: DataFrame, grams: Column) -> int:
+    """How many groups n-grams are dealt out to.
+
+    Every task has a row for every group, so there are no more than memory needs, however many partitions a shuffle has.
+    """
+    return 1 + int(sets.agg(F.sum(grams)).first()[0] or 0) // _GROUP
+
+
 def _linked_sets(docs: DataFrame, words: int, least: float, block: int) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Each row's set (doc_id, uid, n_shingles, set_id), each set's owner, and the component of each set that links."""
     spark = docs.sparkSession
     work_dir(spark)
-    groups = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("uid"))
     sets = rows.mapInArrow(_sets(words, least), "doc_id long, uid long, n_shingles long, n_counted long, set_id long").checkpoint()
     owners = sets.where("set_id >= 0").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("uid").alias("uid"), F.max("n_shingles").alias("size"), F.max("n_counted").alias("counted"))
+    groups = _groups(sets, F.col("n_counted"))
     shared = (rows.select("text").mapInArrow(_dealt_grams(words, least, groups), "group int, grams binary, sets binary, counted binary")
                   .groupBy("group").applyInArrow(_shared_grams(groups), "place long, counted binary")
                   .groupBy("place").applyInArrow(_counts_of_sets, "set_id long, shared long"))
     alone = F.col("counted") - F.coalesce("shared", F.lit(0))  # n-grams that no other set has
-    likely = owners.join(shared, "set_id", "left").where(alone <= F.col("size") * (1 - least) + 1e-6).select("set_id", "uid").checkpoint()
+    likely = owners.join(shared, "set_id", "left").where(alone <= F.col("size") * (1 - least) + 1e-6).select("set_id", "uid", "size").checkpoint()
     texts = _may_match(rows, likely).where("listed").join(likely, "uid").select("set_id", "text").checkpoint()  # one text of each set that may link
 
-    rare = _rare_grams(words, least, groups, _gram_counts(texts, words))
-    same = (texts.select("text").mapInArrow(rare, "group int, marks binary, sets binary")
-                 .groupBy("group").applyInArrow(_neighbours_by_gram, "a long, b long"))
+    rare = _rare_grams(words, least, _groups(likely, 4 * (F.col("size") * (1 - least) + 1)), _gram_counts(texts, words))  # a mark is as long as four n-grams
+    same = (texts.select("text").mapInArrow(rare, "group int, marks binary")
+                 .groupBy("group").applyInArrow(_neighbours_by_gram(least), "a long, b long"))
     clusters = connected_components(same).withColumnsRenamed({"node": "set_id", "component": "cluster"})
-    links = _links_of_clusters(texts, clusters, words, least, block, groups)
+    links = _links_of_clusters(texts, clusters, words, least, block, 4 * int(spark.conf.get("spark.sql.shuffle.partitions")))
     return sets, owners, connected_components(links).withColumnsRenamed({"node": "set_id"})
 
 

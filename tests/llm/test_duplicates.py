@@ -164,13 +164,8 @@ def test_a_text_of_very_many_repeated_lines(spark):
     assert found[2].text == "new\nend"
 
 
-def test_common_phrases_dont_join_clusters(spark, monkeypatch):
-    rng = np.random.default_rng(4)
-    phrases = [" ".join(f"common{i}x{j}" for j in range(8)) for i in range(20)]
-    rows = []
-    for i in range(60):  # made-up texts: pairs of near copies, each with some phrases that many have
-        parts = [f"{' '.join(f'own{i}x{k}x{j}' for j in range(6))} {phrases[rng.integers(20)]}" for k in range(10)]
-        rows += [(2 * i, " ".join(parts)), (2 * i + 1, " ".join(parts) + f" end{i}")]
+def cluster_sizes(monkeypatch):
+    """A list that gets the size of each cluster that is searched."""
     sizes, link = [], shingle_links._links_of_clusters
 
     def seen(texts, clusters, *rest):
@@ -178,6 +173,40 @@ def test_common_phrases_dont_join_clusters(spark, monkeypatch):
         return link(texts, clusters, *rest)
 
     monkeypatch.setattr(shingle_links, "_links_of_clusters", seen)
+    return sizes
+
+
+def test_common_phrases_dont_join_clusters(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    phrases = [" ".join(f"common{i}x{j}" for j in range(8)) for i in range(20)]
+    rows = []
+    for i in range(60):  # made-up texts: pairs of near copies, each with some phrases that many have
+        parts = [f"{' '.join(f'own{i}x{k}x{j}' for j in range(6))} {phrases[rng.integers(20)]}" for k in range(10)]
+        rows += [(2 * i, " ".join(parts)), (2 * i + 1, " ".join(parts) + f" end{i}")]
+    sizes = cluster_sizes(monkeypatch)
     found = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=5, least=0.8).collect()
     assert all(r.component_id == r.doc_id // 2 * 2 for r in found) and len(found) == 120
     assert sizes == [2] * 60
+
+
+def test_a_rare_phrase_in_common_doesnt_join_clusters(spark, monkeypatch):
+    rows = []
+    for i in range(40):  # made-up texts: two near copies each, with half of their phrases from the texts before and after
+        parts = [" ".join(f"part{k}x{j}" for j in range(8)) for k in range(10 * i, 10 * i + 20)]
+        rows += [(2 * i, " ".join(parts)), (2 * i + 1, " ".join(parts) + f" end{i}")]
+    sizes = cluster_sizes(monkeypatch)
+    found = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), words=3, least=0.9).collect()
+    assert all(r.component_id == r.doc_id // 2 * 2 for r in found) and len(found) == 80
+    assert sizes == [2] * 40
+
+
+def test_few_ngrams_are_dealt_to_few_groups_whatever_the_shuffles_have(spark, monkeypatch):
+    groups, deal = [], shingle_links._dealt_grams
+    monkeypatch.setattr(shingle_links, "_dealt_grams", lambda n, least, into: groups.append(into) or deal(n, least, into))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "64")
+    try:
+        link_documents(frame(spark, documents(n=8)))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert groups == [1]
