@@ -61,11 +61,13 @@ def _windowed(spark: SparkSession, folder: str, label: str, size: str, slide: st
               root: str | None = None, batch_bytes: int | None = None) -> tuple[str, str, str]:
     root = root or new_folder(spark, label)
     changes, top_root, msg_root = (os.path.join(root, n) for n in ("changes", "top", "messages"))
-    writer = jobs.windowed_word_count(_records(spark, folder, batch_bytes), None if (top or messages) else changes,
-                                      os.path.join(root, "checkpoint"), size, slide, tokenizer=tokenizer,
-                                      top_root=top_root if top else None, message_root=msg_root if messages else None, publish=publish)
     with tasks_by_size(spark, table_bytes(spark, folder, "stream_records")):
-        jobs.run(writer)
+        # dealt out before their words are counted: one task reads a whole row group, however large, and records are few beside their words
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        records = _records(spark, folder, batch_bytes).select("ts", "value").repartition(tasks, "ts", "value")
+        jobs.run(jobs.windowed_word_count(records, None if (top or messages) else changes,
+                                          os.path.join(root, "checkpoint"), size, slide, tokenizer=tokenizer,
+                                          top_root=top_root if top else None, message_root=msg_root if messages else None, publish=publish))
     return changes, top_root, msg_root
 
 

@@ -52,7 +52,7 @@ def prefer_disk_backed_state(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage", "true")  # one limit for all partitions of an executor
 
 
-TASK_BYTES = 16 << 20  # of files, for a task that makes many counts of each record
+TASK_BYTES = 8 << 20  # of files, for a task that makes many counts of each record
 
 
 @contextmanager

@@ -268,3 +268,15 @@ def test_tasks_of_window_counts_dont_grow_with_the_table(spark, tmp_path, monkey
     assert job(spark, str(tmp_path)).agg(F.sum("cnt")).first()[0] == 200
     assert sum(name.isdigit() for name in os.listdir(os.path.join(root, "checkpoint", "state", "0"))) == 12
     assert (spark.conf.get("spark.sql.shuffle.partitions"), spark.conf.get("spark.sql.files.maxPartitionBytes")) == before
+
+
+@pytest.mark.parametrize("job", [sj.stream_tumbling_word_count, sj.stream_window_top5])
+def test_words_of_one_row_group_are_counted_by_many_tasks(spark, tmp_path, monkeypatch, job):
+    import datetime as dt
+    t0, table = dt.datetime(2026, 3, 1), str(tmp_path / "stream_records.parquet")
+    spark.createDataFrame([("t", 0, i, None, "a b", t0 + dt.timedelta(seconds=i)) for i in range(400)], SCHEMA).coalesce(1).write.parquet(table)
+    # each record has one word, the number of the task that splits it
+    monkeypatch.setattr(sj, "space_hyphen_tokens", lambda _: F.array(F.spark_partition_id().cast("string")))
+    records = {r["word"]: r["n"] for r in job(spark, str(tmp_path)).groupBy("word").agg(F.sum("cnt").alias("n")).collect()}
+    assert sum(records.values()) == 400
+    assert len(records) == int(spark.conf.get("spark.sql.shuffle.partitions")) and max(records.values()) < 100
