Sliding word counts (stream_sliding_word_count): sort panes once instead of collecting them in lists

Symptom: Adding up the 10-second panes of each 2-minute window spilled to disk, before the shuffle and again after it.
Evidence: On 1,306,515 records with a 1,600 MB heap and 4 cores, the two list-building aggregations spilled 250 MB and 188 MB to disk; a word's panes rarely meet before the shuffle, so the first one sorted them for little.
Fix: Panes are shuffled as plain rows, to a number of tasks that grows with the table, and sorted there once; each pane adds up the windows in which it is the last one, from the few panes before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3408 -> 2913 s, shuffle 4.58 -> 4.03 GB, spill 1.47 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 41 -> 13 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 12711 -> 11520 s, shuffle 23.69 -> 21.46 GB, spill 4.86 -> 0.00 GB, read 4.22 -> 4.22 GB, longest task 51 -> 50 s, peak JVM execution memory of a task 403 -> 470 MB; with hot keys, at 1 GB of input CPU 3416 -> 3054 s, shuffle 4.58 -> 4.03 GB, spill 1.47 -> 0.00 GB, read 0.90 -> 0.90 GB, longest task 48 -> 14 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -82,11 +82,14 @@ def stream_sliding_word_count(spark: SparkSession, folder: str, size: str = "120
     """Word counts over 2-minute event-time windows starting every 10 seconds.
 
     The stream keeps state per 10-second pane only; each 2-minute window is
-    the sum of its twelve panes, assembled when the result is read.
+    the sum of its twelve panes, assembled when the result is read, by tasks
+    whose number grows with the table.
     """
     changes, _, _ = _windowed(spark, folder, "sliding-words", slide)
     panes = read_current(spark, changes, jobs.WINDOW_KEY)
-    return panes_to_windows(panes, size, slide)
+    with tasks_by_size(spark, table_bytes(spark, folder, "stream_records")):
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return panes_to_windows(panes, size, slide, tasks=tasks)
 
 
 def stream_window_top5(spark: SparkSession, folder: str, size: str = "5 seconds") -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loomix.functions.text import space_tokens
@@ -59,25 +59,32 @@ def _seconds(duration: str) -> int:
 
 
 def panes_to_windows(pane_counts: DataFrame, size: str, slide: str, keys: tuple[str, ...] = ("word",),
-                     value: str = "cnt") -> DataFrame:
+                     value: str = "cnt", tasks: int | None = None) -> DataFrame:
     """Sliding-window counts assembled from tumbling pane counts (pane length = slide).
 
-    Each pane belongs to size / slide consecutive windows.  Time is cut into spans of twice as many
-    windows, and a pane goes to the one or two spans whose windows hold it; the windows are
-    summed there, so the rows that are shuffled are the panes, not their copies for each window.
+    Each pane belongs to size / slide consecutive windows.  Time is cut into spans of many windows, and a pane
+    goes to the one or two spans whose windows hold it, so the rows that are shuffled are the panes, not their copies
+    for each window, and a frequent word is spread over many tasks.  There, panes are only sorted: each adds up the
+    windows in which it is the last one, from the few panes before it.  ``tasks`` sets how many tasks share the panes.
     """
     size_s, slide_s = _seconds(size), _seconds(slide)
     if size_s % slide_s:
         raise ValueError("window size must be a multiple of the slide")
     k = size_s // slide_s
+    span = 16 * k  # windows; the first k - 1 panes of a span go to the one before, too
     pane = F.floor(F.col("window_start").cast("long") / slide_s)
-    spans = F.array_distinct(F.array(F.floor((pane - (k - 1)) / (2 * k)), F.floor(pane / (2 * k))))
-    placed = pane_counts.select(*keys, F.struct(pane.alias("at"), F.col(value).cast("long").alias("n")).alias("_pane"), F.explode(spans).alias("_span"))
-    windows = F.expr(f"""filter(transform(sequence(_span * {2 * k}, _span * {2 * k} + {2 * k - 1}),
-        w -> struct(w AS at, aggregate(filter(_panes, p -> p.at >= w AND p.at < w + {k}), CAST(NULL AS BIGINT), (a, p) -> coalesce(a + p.n, a, p.n)) AS n)),
-        w -> exists(_panes, p -> p.at >= w.at AND p.at < w.at + {k}))""")
+    spans = F.array_distinct(F.array(F.floor((pane - (k - 1)) / span), F.floor(pane / span)))
+    placed = pane_counts.select(*keys, pane.alias("_at"), F.col(value).cast("long").alias("_n"), F.explode(spans).alias("_span"))
+    if tasks:
+        placed = placed.repartition(tasks, "_span", *keys)
+    in_time = Window.partitionBy("_span", *keys).orderBy("_at")
+    recent = placed.select(
+        *keys, F.collect_list(F.struct(F.col("_at").alias("at"), F.col("_n").alias("n"))).over(in_time.rangeBetween(1 - k, 0)).alias("_panes"),
+        F.greatest(F.col("_at") - (k - 1), F.col("_span") * span).alias("_first"),
+        F.least("_at", F.lead("_at").over(in_time) - k, F.col("_span") * span + (span - 1)).alias("_last"))
+    windows = F.expr("""transform(sequence(_first, _last), w -> struct(w AS at,
+        aggregate(filter(_panes, p -> p.at >= w), CAST(NULL AS BIGINT), (a, p) -> coalesce(a + p.n, a, p.n)) AS n))""")
     start = F.col("_window.at") * slide_s
-    return (placed.groupBy("_span", *keys).agg(F.collect_list("_pane").alias("_panes"))
-                  .select(*keys, F.explode(windows).alias("_window"))
+    return (recent.where("_first <= _last").select(*keys, F.explode(windows).alias("_window"))
                   .select(F.timestamp_seconds(start).alias("window_start"), F.timestamp_seconds(start + size_s).alias("window_end"),
                           *keys, F.col("_window.n").alias(value)))

@@ -243,6 +243,24 @@ def test_panes_are_not_shuffled_once_for_each_window(spark):
     assert 0 < shuffled_rows(windows._jdf.queryExecution().executedPlan()) <= 200
 
 
+def test_panes_are_sorted_once_and_shared_by_tasks(spark):
+    """Nulls are left out of sums, repeated panes are added, and a word without a text is a word of its own."""
+    from loomix.streaming.transforms import panes_to_windows
+
+    panes = [(at, word, n) for word in ("a", "b", None) for at, n in ((-7, 4), (0, 1), (0, 2), (1, None), (3, 5), (31, 7), (33, None), (50, 0))]
+    table = spark.createDataFrame(panes, "at bigint, word string, cnt bigint").selectExpr("timestamp_seconds(at * 10) AS window_start", "word", "cnt")
+    windows = panes_to_windows(table, "30 seconds", "10 seconds", tasks=5)
+    want = {}
+    for at, word, n in panes:
+        for start in range(at - 2, at + 1):
+            want.setdefault((start * 10, start * 10 + 30, word), []).append(n)
+    want = {key: sum(n for n in ns if n is not None) if any(n is not None for n in ns) else None for key, ns in want.items()}
+    got = windows.collect()
+    assert {(int(r.window_start.timestamp()), int(r.window_end.timestamp()), r.word): r.cnt for r in got} == want and len(got) == len(want)
+    plan = windows._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" not in plan and windows.rdd.getNumPartitions() == 5
+
+
 def test_messages_are_kept_up_without_state(spark, tmp_path):
     import datetime as dt
     import json
