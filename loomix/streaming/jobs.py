@@ -158,7 +158,9 @@ def windowed_word_count(records: DataFrame, changes_root: str | None, checkpoint
             write_changes(batch, batch_id)
         if top_root:
             previous = _previous(top_root, batch, batch_id, TOP)
-            _publish(window_top_k(_merge_counts(batch, previous), top_k), top_root, batch_id, TOP)
+            top = window_top_k(_merge_counts(batch, previous), top_k).persist()  # read for its days and to be written
+            _publish(top, top_root, batch_id, TOP)
+            top.unpersist()
         if message_root:
             previous = _previous(message_root, batch, batch_id, MESSAGES)
             if previous is not None:

@@ -261,6 +261,25 @@ def test_panes_are_sorted_once_and_shared_by_tasks(spark):
     assert "ObjectHashAggregate" not in plan and windows.rdd.getNumPartitions() == 5
 
 
+def test_top_words_are_ranked_once_for_each_batch(spark, tmp_path, monkeypatch):
+    import datetime as dt
+    made, rank, t0 = spark.sparkContext.accumulator(0), jobs.window_top_k, dt.datetime(2026, 3, 1)
+    table, top, ck = (str(tmp_path / name) for name in ("records", "top", "checkpoint"))
+
+    def counted(ts):
+        made.add(1)
+        return ts
+
+    seen = F.udf(counted, "timestamp").asNondeterministic()
+    monkeypatch.setattr(jobs, "window_top_k", lambda counts, k: rank(counts, k).withColumn("window_start", seen("window_start")))
+    for offset, value in enumerate(["a b a", "b b c", None]):
+        spark.createDataFrame([("t", 0, offset, None, value, t0)], SCHEMA).coalesce(1).write.mode("append").parquet(table)
+        jobs.run(jobs.windowed_word_count(spark.readStream.schema(SCHEMA).parquet(table), None, ck, "5 seconds", top_root=top))
+    published = sorted((r.batch_id, r.rank, r.word, r.cnt) for r in read_log(spark, top, jobs.TOP).collect())
+    assert published == [(0, 1, "a", 2), (0, 2, "b", 1), (1, 1, "b", 3), (1, 2, "a", 2), (1, 3, "c", 1)]
+    assert made.value == len(published)
+
+
 def test_messages_are_kept_up_without_state(spark, tmp_path):
     import datetime as dt
     import json
